@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, line_reports, modeling, profiling, quality, reports
+from tillroll.operators import cleaning, line_reports, loading, modeling, profiling, quality, reports
+from tillroll.plans import load_job
 from tillroll.session import scratch_dir
 from tillroll.sources.tables import read_invoice_lines, read_landed_warehouse
-from tillroll.specs import WarehouseTables
+from tillroll.sources.warehouse import ParquetWarehouse
+from tillroll.specs import TABLE_NAMES, WarehouseTables
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +27,11 @@ def _model(spark: SparkSession, tables_dir: str) -> WarehouseTables:
     return modeling.model_sales(_lines(spark, tables_dir))
 
 
+def _model_once(spark: SparkSession, tables_dir: str) -> WarehouseTables:
+    """The modelled batch, checkpointed: for jobs that read it many times."""
+    return load_job.model_lines_once(_lines(spark, tables_dir))
+
+
 def _wh(spark: SparkSession, tables_dir: str) -> WarehouseTables:
     return read_landed_warehouse(spark, tables_dir)
 
@@ -213,3 +220,94 @@ def late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_customer_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_reports.stale_customer_countries(_wh(spark, tables_dir).customers, _lines(spark, tables_dir))
+
+
+# --- incremental loading -------------------------------------------------------
+
+
+def _fresh_warehouse(spark: SparkSession, tables_dir: str, label: str) -> tuple[ParquetWarehouse, str]:
+    """A new warehouse under the checkpoint root holding a copy of the landed tables."""
+    work = scratch_dir(spark, label)
+    store = ParquetWarehouse(spark, f"{work}/warehouse")
+    store.copy_from(_wh(spark, tables_dir))
+    return store, work
+
+
+def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.high_water_mark(_wh(spark, tables_dir).orders)
+
+
+def new_customers_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.new_customers_delta(build_customers(spark, tables_dir), _wh(spark, tables_dir).customers)
+
+
+def new_products_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.new_products_delta(build_products(spark, tables_dir), _wh(spark, tables_dir).products)
+
+
+def new_orders_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.new_orders_delta(build_orders(spark, tables_dir), _wh(spark, tables_dir).orders)
+
+
+def new_order_items_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.new_order_items_delta(build_order_items(spark, tables_dir), _wh(spark, tables_dir).order_items)
+
+
+def late_orders_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.late_orders_skipped(_model(spark, tables_dir), _wh(spark, tables_dir).orders)
+
+
+def load_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    plan = loading.plan_load(
+        spark, load_job.with_batch(_model_once(spark, tables_dir)), _wh(spark, tables_dir), [load_job.SINGLE_BATCH], cascade=False
+    )
+    return loading.plan_violations(plan).drop(loading.BATCH)
+
+
+def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, work = _fresh_warehouse(spark, tables_dir, "warehouse-load")
+    return load_job.validated_load(spark, store, _model_once(spark, tables_dir), work)
+
+
+def warehouse_load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, work = _fresh_warehouse(spark, tables_dir, "quarantine-load")
+    return load_job.quarantine_load(spark, store, _model_once(spark, tables_dir), work)
+
+
+def revenue_by_country_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, work = _fresh_warehouse(spark, tables_dir, "quarantine-load")
+    load_job.quarantine_load(spark, store, _model_once(spark, tables_dir), work)
+    return reports.revenue_by_country(store.tables())
+
+
+def replay_load_is_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, work = _fresh_warehouse(spark, tables_dir, "replay-load")
+    batch = _model_once(spark, tables_dir)
+    first = {r["table_name"]: r["inserted_rows"] for r in load_job.quarantine_load(spark, store, batch, work).collect()}
+    second = {r["table_name"]: r["inserted_rows"] for r in load_job.quarantine_load(spark, store, batch, work).collect()}
+    rows = [(n, first[n], second[n]) for n in TABLE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, first_inserted bigint, second_inserted bigint")
+
+
+def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A load stopped after customers and products, then run again from the start."""
+    store, work = _fresh_warehouse(spark, tables_dir, "resumed-load")
+    batch = _model_once(spark, tables_dir)
+    load_job.quarantine_load(spark, store, batch, work, tables=("customers", "products"))
+    load_job.quarantine_load(spark, store, batch, work)
+    return reports.table_row_counts(store.tables())
+
+
+def load_extracts_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, work = _fresh_warehouse(spark, tables_dir, "daily-load")
+    raw = read_invoice_lines(spark, tables_dir)
+    return load_job.load_extracts_in_order(spark, store, raw, work, f"{work}/progress")
+
+
+def ensure_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run table creation on a warehouse already holding the landed tables."""
+    store, _ = _fresh_warehouse(spark, tables_dir, "ensure-tables")
+    created = store.ensure_tables()
+    counts = {r["table_name"]: r["row_count"] for r in reports.table_row_counts(store.tables()).collect()}
+    rows = [(n, created[n], counts[n]) for n in TABLE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, created boolean, row_count bigint")
