@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, line_reports, loading, modeling, profiling, quality, reports
-from tillroll.plans import load_job
+from tillroll.plans import load_job, transform_job
 from tillroll.session import scratch_dir
 from tillroll.sources.tables import read_invoice_lines, read_landed_warehouse
+from tillroll.sources.jdbc_warehouse import DERBY_DRIVER, JdbcWarehouse, embedded_derby_url
 from tillroll.sources.warehouse import ParquetWarehouse
 from tillroll.specs import TABLE_NAMES, WarehouseTables
 
@@ -311,3 +312,25 @@ def ensure_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = {r["table_name"]: r["row_count"] for r in reports.table_row_counts(store.tables()).collect()}
     rows = [(n, created[n], counts[n]) for n in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, created boolean, row_count bigint")
+
+
+# --- staging -------------------------------------------------------------------
+
+
+def stage_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staging = f"{scratch_dir(spark, 'staged')}/processed"
+    return transform_job.stage_warehouse_tables(spark, read_invoice_lines(spark, tables_dir), staging)
+
+
+def staged_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staging = f"{scratch_dir(spark, 'staged-csv')}/processed"
+    return transform_job.staged_round_trip(spark, _model_once(spark, tables_dir), staging)
+
+
+def warehouse_load_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated load into an embedded in-memory Derby database private to this process."""
+    work = scratch_dir(spark, "database-load")
+    name = work.rsplit("/", 1)[-1].replace("-", "_")
+    store = JdbcWarehouse(spark, embedded_derby_url(name), work, driver=DERBY_DRIVER)
+    store.copy_from(_wh(spark, tables_dir))
+    return load_job.validated_load(spark, store, _model_once(spark, tables_dir), work)

@@ -121,6 +121,7 @@ def publish(
     counts = _staged_counts(spark, stage_dir)
     done = finished_batches(spark, progress_dir)
     quarantine = f"{store.root}/{QUARANTINE}"
+    # ``store`` is a ParquetWarehouse or a JdbcWarehouse: both publish a staged folder.
     for b in batches:
         if b in done:
             continue
@@ -203,7 +204,7 @@ def _per_table(spark: SparkSession, report: DataFrame) -> DataFrame:
     return spark.createDataFrame(data, "table_name string, inserted_rows bigint, quarantined_rows bigint")
 
 
-def validated_load(spark: SparkSession, store: ParquetWarehouse, batch: WarehouseTables, work_dir: str) -> DataFrame:
+def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir: str) -> DataFrame:
     """All-or-nothing load of one batch: validate every new row, write only if none breaks a rule.
 
     Violating rows are written to ``<work_dir>/violations`` by table and rule.
