@@ -72,7 +72,7 @@ def prepare_raw(raw: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _annotated(raw: DataFrame) -> DataFrame:
+def annotate_lines(raw: DataFrame) -> DataFrame:
     """Raw lines with their typed values and the first rule each one fails (null if none)."""
     df = prepare_raw(raw)
     customer_id = parse_customer_id("CustomerID")
@@ -117,7 +117,12 @@ def clean_invoice_lines(raw: DataFrame) -> DataFrame:
     ``d/M/yyyy H:mm[:ss]``, cancellations (invoice starting with ``C``) and
     lines whose quantity or price, rounded to cents, is not above zero.
     """
-    df = _kept(_annotated(raw), rejected=False)
+    return clean_invoice_lines_from(annotate_lines(raw))
+
+
+def clean_invoice_lines_from(annotated: DataFrame) -> DataFrame:
+    """The clean lines of already annotated raw lines."""
+    df = _kept(annotated, rejected=False)
     return df.select(
         F.col("InvoiceNo").alias("invoice_no"),
         F.col("StockCode").alias("stock_code"),
@@ -133,7 +138,12 @@ def clean_invoice_lines(raw: DataFrame) -> DataFrame:
 
 def rejected_lines_full(raw: DataFrame) -> DataFrame:
     """Every line cleaning drops, with all raw columns (missing values as null) and its reason."""
-    df = _kept(_annotated(raw), rejected=True)
+    return rejected_lines_from(annotate_lines(raw))
+
+
+def rejected_lines_from(annotated: DataFrame) -> DataFrame:
+    """The rejected lines, with raw columns and reason, of already annotated raw lines."""
+    df = _kept(annotated, rejected=True)
     keep = [c for c in (*RAW_COLUMNS, *LINEAGE_COLUMNS) if c in df.columns]
     return df.select(*keep, "reason")
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, line_reports, loading, modeling, profiling, quality, reports
 from tillroll.plans import load_job, transform_job
 from tillroll.session import scratch_dir
-from tillroll.sources.tables import read_invoice_lines, read_landed_warehouse
+from tillroll.sources.tables import read_invoice_lines, read_landed_warehouse, read_table_stream
+from tillroll.streaming import jobs as stream_jobs
 from tillroll.sources.jdbc_warehouse import DERBY_DRIVER, JdbcWarehouse, embedded_derby_url
 from tillroll.sources.warehouse import ParquetWarehouse
 from tillroll.specs import TABLE_NAMES, WarehouseTables
@@ -334,3 +335,48 @@ def warehouse_load_to_database(spark: SparkSession, tables_dir: str) -> DataFram
     store = JdbcWarehouse(spark, embedded_derby_url(name), work, driver=DERBY_DRIVER)
     store.copy_from(_wh(spark, tables_dir))
     return load_job.validated_load(spark, store, _model_once(spark, tables_dir), work)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+
+def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table_stream(spark, tables_dir, "invoice_lines")
+
+
+def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "stream-clean-lines")
+    stream_jobs.stream_clean_lines(_line_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
+    return stream_jobs.read_clean_lines(spark, f"{work}/out")
+
+
+def stream_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "stream-order-items")
+    stream_jobs.stream_order_items(_line_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
+    return stream_jobs.read_order_items(spark, f"{work}/out")
+
+
+def stream_products_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "stream-products")
+    stream_jobs.stream_products_latest(_line_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
+    return stream_jobs.read_products_latest(spark, f"{work}/out")
+
+
+def stream_order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "stream-order-headers")
+    stream_jobs.stream_order_headers(_line_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
+    return stream_jobs.read_order_headers(spark, f"{work}/out")
+
+
+def stream_monthly_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "stream-monthly-orders")
+    stream_jobs.stream_monthly_order_count(_line_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint")
+    return stream_jobs.read_monthly_order_count(spark, f"{work}/out")
+
+
+def stream_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, work = _fresh_warehouse(spark, tables_dir, "stream-load")
+    stream_jobs.stream_warehouse_load(
+        _line_stream(spark, tables_dir), store, f"{work}/work", f"{work}/progress", f"{work}/checkpoint"
+    )
+    return stream_jobs.read_load_report(spark, f"{work}/progress")

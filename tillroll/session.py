@@ -54,3 +54,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tillroll/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by Pandas-based operators).
+
+    Zips the installed package and adds it with ``addPyFile``, as
+    ``--py-files`` would; done once per Spark context.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    # The archive is built on the driver and distributed by Spark itself.
+    local = tempfile.mkdtemp(prefix="tillroll-package-")
+    archive = shutil.make_archive(os.path.join(local, "tillroll"), "zip", os.path.dirname(package_dir), "tillroll")
+    sc.addPyFile(archive)
+    log.info("shipped %s to Python workers", archive)
+    _SHIPPED.add(id(sc))

@@ -36,3 +36,24 @@ def read_landed_warehouse(spark: SparkSession, folder: str, prefix: str = WAREHO
         df = read_table(spark, folder, prefix + spec.name)
         frames.append(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields]))
     return WarehouseTables(*frames)
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landed table read as a stream of arriving files.
+
+    New files matching ``<name>.parquet`` in ``folder`` are picked up as they
+    land; ``files_per_batch`` caps how many go into one micro-batch.
+    """
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(folder)
+
+
+def read_folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Every Parquet file landing in ``folder``, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(folder)
