@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, line_reports, loading, modeling, profiling, quality, reports
+from tillroll.operators import (
+    baskets,
+    cleaning,
+    customer_models,
+    estimates,
+    line_reports,
+    loading,
+    modeling,
+    profiling,
+    quality,
+    reports,
+)
 from tillroll.plans import load_job, transform_job
 from tillroll.session import scratch_dir
 from tillroll.sources.tables import read_invoice_lines, read_landed_warehouse, read_table_stream
@@ -380,3 +391,52 @@ def stream_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         _line_stream(spark, tables_dir), store, f"{work}/work", f"{work}/progress", f"{work}/checkpoint"
     )
     return stream_jobs.read_load_report(spark, f"{work}/progress")
+
+
+# --- estimates, baskets and models ----------------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(_wh(spark, tables_dir).orders)
+
+
+def approx_distinct_products_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_products_by_country(_wh(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(_wh(spark, tables_dir))
+
+
+def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_heavy_products(_wh(spark, tables_dir).order_items)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_wh(spark, tables_dir).order_items)
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.association_rules(_wh(spark, tables_dir).order_items)
+
+
+def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_pair_counts(_wh(spark, tables_dir).order_items)
+
+
+def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_models.customer_rfm_segments(_wh(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _wh(spark, tables_dir)
+    return customer_models.product_demand_forecast(wh.orders, wh.order_items)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _wh(spark, tables_dir)
+    return customer_models.product_recommendations(wh.orders, wh.order_items)
+
+
+def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_models.repeat_purchase_model(spark, _wh(spark, tables_dir))
