@@ -80,15 +80,15 @@ def build_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.run_quality_gate(spark, _model(spark, tables_dir))
+    return quality.run_quality_gate(spark, _model_once(spark, tables_dir))
 
 
 def profile_modelled_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_modelled_tables(_model(spark, tables_dir))
+    return profiling.profile_modelled_tables(_model_once(spark, tables_dir))
 
 
 def preview_modelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.preview_modelled_rows(_model(spark, tables_dir))
+    return profiling.preview_modelled_rows(_model_once(spark, tables_dir))
 
 
 def raw_extract_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
