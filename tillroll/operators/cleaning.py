@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
+    UNICODE_WHITESPACE,
     missing_to_null,
     parse_customer_id,
     parse_day_first_timestamp,
@@ -18,7 +19,7 @@ from tillroll.functions import (
     parse_whole_number,
     strip_whitespace,
 )
-from tillroll.specs import LINEAGE_COLUMNS, RAW_COLUMNS, REQUIRED_RAW_COLUMNS
+from tillroll.specs import LINEAGE_COLUMNS, MISSING_TOKENS, RAW_COLUMNS, REQUIRED_RAW_COLUMNS
 
 # Rejection reasons, in the order the rules are applied.
 MISSING_CUSTOMER = "missing_customer"
@@ -156,3 +157,54 @@ def rejected_invoice_lines(raw: DataFrame) -> DataFrame:
 def write_rejected_lines(raw: DataFrame, path: str) -> None:
     """Write every rejected line, all raw columns plus its reason, to a quarantine folder."""
     rejected_lines_full(raw).write.mode("overwrite").parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect over the landed ``invoice_lines`` table)
+# stating what cleaning returns; the tests compare the Spark plans with it.
+# ---------------------------------------------------------------------------
+
+_MISSING_SQL = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+
+
+def _nullified(column: str, alias: str) -> str:
+    return f'CASE WHEN "{column}" IN ({_MISSING_SQL}) THEN NULL ELSE "{column}" END AS {alias}'
+
+
+_DAY_FIRST_SQL = r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?"
+
+ANNOTATED_LINES_SQL = f"""
+WITH raw AS (
+  SELECT {_nullified("InvoiceNo", "inv")}, {_nullified("StockCode", "code")},
+         {_nullified("Description", "descr")}, {_nullified("Quantity", "qty")},
+         {_nullified("InvoiceDate", "dt")}, {_nullified("UnitPrice", "price")},
+         {_nullified("CustomerID", "cust")}, {_nullified("Country", "ctry")}, src_file, src_line
+  FROM invoice_lines
+), typed AS (
+  SELECT *,
+    TRY_CAST(trunc(TRY_CAST(cust AS DECIMAL(38,18))) AS BIGINT) AS customer_id,
+    CASE WHEN regexp_full_match(dt, '{_DAY_FIRST_SQL}')
+         THEN try_strptime(dt, ['%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S']) END AS invoice_date,
+    CASE WHEN TRY_CAST(qty AS DECIMAL(38,18)) = trunc(TRY_CAST(qty AS DECIMAL(38,18)))
+          AND abs(TRY_CAST(qty AS DECIMAL(38,18))) <= 2147483647
+         THEN CAST(TRY_CAST(qty AS DECIMAL(38,18)) AS INTEGER) END AS quantity,
+    CASE WHEN isfinite(TRY_CAST(price AS DOUBLE))
+         THEN TRY_CAST(round_even(TRY_CAST(price AS DOUBLE) * 100, 0) / 100 AS DECIMAL(10,2)) END AS unit_price
+  FROM raw
+)
+SELECT *,
+  CASE WHEN customer_id IS NULL THEN 'missing_customer'
+       WHEN invoice_date IS NULL THEN 'bad_date'
+       WHEN inv IS NULL OR starts_with(inv, 'C') THEN 'cancelled_or_no_invoice'
+       WHEN NOT coalesce(quantity > 0 AND unit_price > 0, false) THEN 'bad_quantity_or_price'
+  END AS reason
+FROM typed
+"""
+
+CLEAN_INVOICE_LINES_SQL = f"""
+SELECT inv AS invoice_no, code AS stock_code, trim(descr, '{UNICODE_WHITESPACE}') AS description,
+       quantity, invoice_date, unit_price, customer_id, ctry AS country, src_file, src_line
+FROM ({ANNOTATED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+REJECTED_INVOICE_LINES_SQL = f"SELECT src_file, src_line, reason FROM ({ANNOTATED_LINES_SQL}) WHERE reason IS NOT NULL"

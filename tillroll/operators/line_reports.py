@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import file_day, month_start
-from tillroll.operators.modeling import build_customers, build_products
+from tillroll.operators.cleaning import CLEAN_INVOICE_LINES_SQL
+from tillroll.operators.modeling import BUILD_CUSTOMERS_SQL, BUILD_PRODUCTS_SQL, build_customers, build_products
 
 MONEY = "decimal(18,2)"
 
@@ -56,3 +57,35 @@ def stale_customer_countries(stored_customers: DataFrame, lines: DataFrame) -> D
         .where(~F.col("stored_country").eqNullSafe(F.col("latest_country")))
         .select("customer_id", "stored_country", "latest_country")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the line reports.
+# ---------------------------------------------------------------------------
+
+CATALOG_VS_LINE_PRICE_REVENUE_SQL = f"""
+WITH clean AS ({CLEAN_INVOICE_LINES_SQL}), products AS ({BUILD_PRODUCTS_SQL})
+SELECT CAST(date_trunc('month', l.invoice_date) AS DATE) AS month_start,
+       CAST(SUM(l.quantity * l.unit_price) AS DECIMAL(18,2)) AS line_value,
+       CAST(SUM(l.quantity * p.unit_price) AS DECIMAL(18,2)) AS catalog_value
+FROM clean l JOIN products p ON p.stock_code = l.stock_code
+GROUP BY 1
+"""
+
+LATE_ARRIVALS_BY_FILE_SQL = f"""
+WITH lagged AS (
+  SELECT src_file,
+         date_diff('day', CAST(invoice_date AS DATE),
+                   CAST(try_strptime(regexp_extract(src_file, '(\\d{{8}})\\.csv$', 1), '%Y%m%d') AS DATE)) AS lag
+  FROM ({CLEAN_INVOICE_LINES_SQL})
+)
+SELECT src_file, COUNT(*) AS lines, COUNT(*) FILTER (WHERE lag > 0) AS late_lines,
+       CAST(coalesce(max(greatest(lag, 0)), 0) AS INTEGER) AS max_days_late
+FROM lagged GROUP BY src_file
+"""
+
+STALE_CUSTOMER_COUNTRIES_SQL = f"""
+SELECT DISTINCT w.customer_id, w.country AS stored_country, b.country AS latest_country
+FROM wh_customers w JOIN ({BUILD_CUSTOMERS_SQL}) b ON b.customer_id = w.customer_id
+WHERE w.country IS DISTINCT FROM b.country
+"""

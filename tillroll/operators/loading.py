@@ -26,6 +26,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.modeling import (
+    BUILD_CUSTOMERS_SQL,
+    BUILD_ORDER_ITEMS_SQL,
+    BUILD_ORDERS_SQL,
+    BUILD_PRODUCTS_SQL,
+)
 from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
 log = logging.getLogger(__name__)
@@ -288,6 +294,7 @@ def plan_load(
     target: WarehouseTables,
     batches: list[str],
     cascade: bool = True,
+    materialize=None,
 ) -> LoadPlan:
     """Decide the new rows of every batch and whether each is inserted or set aside.
 
@@ -296,25 +303,25 @@ def plan_load(
     row whose parent exists only among set-aside rows is set aside too
     (quarantining load); without it, any new parent satisfies a reference
     (validation before an all-or-nothing load).
+
+    ``materialize(name, df)``, when given, stores each table's plan (for
+    example as a written table) before the tables that depend on it use it,
+    so no part of the plan is computed twice.
     """
-    customers = _plan_customers(batch.customers, target.customers)
-    products = _plan_products(batch.products, target.products)
+
+    def shape(df: DataFrame, name: str) -> DataFrame:
+        out = df.select(BATCH, *SPECS_BY_NAME[name].columns, "inserted", "rules")
+        return materialize(name, out) if materialize else out
+
+    customers = shape(_plan_customers(batch.customers, target.customers), "customers")
+    products = shape(_plan_products(batch.products, target.products), "products")
     cust_avail = _availability(customers, target.customers, "customer_id", cascade)
-    orders, order_events = _plan_orders(spark, batch.orders, target.orders, cust_avail, batches)
+    orders_plan, order_events = _plan_orders(spark, batch.orders, target.orders, cust_avail, batches)
+    orders = shape(orders_plan, "orders")
     prod_avail = _availability(products, target.products, "stock_code", cascade)
     orders_avail = _availability(orders, target.orders, "invoice_no", cascade)
-    items = _plan_items(batch.order_items, target.order_items, orders_avail, prod_avail)
-
-    def shape(df: DataFrame, name: str) -> DataFrame:
-        return df.select(BATCH, *SPECS_BY_NAME[name].columns, "inserted", "rules")
-
-    return LoadPlan(
-        shape(customers, "customers"),
-        shape(products, "products"),
-        shape(orders, "orders"),
-        shape(items, "order_items"),
-        (order_events,),
-    )
+    items = shape(_plan_items(batch.order_items, target.order_items, orders_avail, prod_avail), "order_items")
+    return LoadPlan(customers, products, orders, items, (order_events,))
 
 
 def row_key(name: str) -> Column:
@@ -370,3 +377,40 @@ def batch_counts(plan: LoadPlan) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the watermark and the single-batch deltas.
+# ---------------------------------------------------------------------------
+
+HIGH_WATER_MARK_SQL = "SELECT coalesce(max(invoice_date), TIMESTAMP '1900-01-01 00:00:00') AS watermark FROM wh_orders"
+
+NEW_CUSTOMERS_DELTA_SQL = f"""
+SELECT b.* FROM ({BUILD_CUSTOMERS_SQL}) b
+WHERE NOT EXISTS (SELECT 1 FROM wh_customers w WHERE w.customer_id = b.customer_id)
+"""
+
+NEW_PRODUCTS_DELTA_SQL = f"""
+SELECT b.* FROM ({BUILD_PRODUCTS_SQL}) b
+WHERE NOT EXISTS (SELECT 1 FROM wh_products w WHERE w.stock_code = b.stock_code)
+"""
+
+NEW_ORDERS_DELTA_SQL = f"""
+SELECT b.* FROM ({BUILD_ORDERS_SQL}) b WHERE b.invoice_date > ({HIGH_WATER_MARK_SQL})
+"""
+
+NEW_ORDER_ITEMS_DELTA_SQL = f"""
+SELECT b.* FROM ({BUILD_ORDER_ITEMS_SQL}) b
+WHERE NOT EXISTS (
+  SELECT 1 FROM wh_order_items w WHERE w.invoice_no = b.invoice_no AND w.stock_code = b.stock_code
+)
+"""
+
+LATE_ORDERS_SKIPPED_SQL = f"""
+WITH items AS ({BUILD_ORDER_ITEMS_SQL})
+SELECT b.invoice_no, b.customer_id, b.invoice_date,
+       (SELECT COUNT(*) FROM items i WHERE i.invoice_no = b.invoice_no) AS items_left
+FROM ({BUILD_ORDERS_SQL}) b
+WHERE b.invoice_date <= ({HIGH_WATER_MARK_SQL})
+  AND NOT EXISTS (SELECT 1 FROM wh_orders w WHERE w.invoice_no = b.invoice_no)
+"""

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from tillroll.specs import LINE_ORDER, WarehouseTables
 
 
@@ -71,3 +72,38 @@ def model_sales(lines: DataFrame, by: Sequence[str] = ()) -> WarehouseTables:
         build_orders(lines, by),
         build_order_items(lines, by),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect over ``invoice_lines``) for the four builders.
+# ---------------------------------------------------------------------------
+
+_ORDER_SQL = "ORDER BY invoice_date, src_file, src_line"
+
+BUILD_CUSTOMERS_SQL = f"""
+SELECT customer_id, last(country {_ORDER_SQL}) FILTER (WHERE country IS NOT NULL) AS country
+FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY customer_id
+"""
+
+BUILD_PRODUCTS_SQL = f"""
+SELECT stock_code,
+       nullif(last(description {_ORDER_SQL}) FILTER (WHERE description IS NOT NULL), '') AS description,
+       last(unit_price {_ORDER_SQL}) AS unit_price
+FROM ({CLEAN_INVOICE_LINES_SQL}) WHERE stock_code IS NOT NULL GROUP BY stock_code
+"""
+
+BUILD_ORDERS_SQL = f"""
+SELECT invoice_no, first(customer_id {_ORDER_SQL}) AS customer_id, min(invoice_date) AS invoice_date
+FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY invoice_no
+"""
+
+BUILD_ORDER_ITEMS_SQL = f"""
+SELECT invoice_no, stock_code, CAST(sum(quantity) AS INTEGER) AS quantity
+FROM ({CLEAN_INVOICE_LINES_SQL}) WHERE stock_code IS NOT NULL GROUP BY invoice_no, stock_code
+"""
+
+# The modelled tables as views, for reference SQL that builds on them.
+MODELLED_TABLES_SQL = f"""
+WITH customers AS ({BUILD_CUSTOMERS_SQL}), products AS ({BUILD_PRODUCTS_SQL}),
+     orders AS ({BUILD_ORDERS_SQL}), order_items AS ({BUILD_ORDER_ITEMS_SQL})
+"""

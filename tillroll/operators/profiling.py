@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.modeling import MODELLED_TABLES_SQL
 from tillroll.specs import MISSING_TOKENS, SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
 
@@ -71,3 +72,45 @@ def preview_modelled_rows(tables: WarehouseTables, n: int = 3) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the profiles.
+# ---------------------------------------------------------------------------
+
+_TEXT_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country", "src_file")
+_MISSING_LIST = ", ".join(f"'{t}'" for t in MISSING_TOKENS)
+
+RAW_EXTRACT_PROFILE_SQL = (
+    "WITH counts AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE \"{c}\" IS NULL OR \"{c}\" IN ({_MISSING_LIST})) AS null_count FROM invoice_lines"
+        for c in _TEXT_COLUMNS
+    )
+    + " UNION ALL SELECT 'src_line', COUNT(*) FILTER (WHERE src_line IS NULL) FROM invoice_lines)"
+    + " SELECT column_name, null_count, (SELECT COUNT(*) FROM invoice_lines) AS row_count,"
+    + " CAST(row_number() OVER (ORDER BY null_count DESC, column_name) AS INTEGER) AS rank FROM counts"
+)
+
+PROFILE_MODELLED_TABLES_SQL = f"""
+{MODELLED_TABLES_SQL}
+SELECT 'customers' AS table_name, COUNT(*) AS row_count, 2 AS column_count FROM customers
+UNION ALL SELECT 'products', COUNT(*), 3 FROM products
+UNION ALL SELECT 'orders', COUNT(*), 3 FROM orders
+UNION ALL SELECT 'order_items', COUNT(*), 3 FROM order_items
+"""
+
+PREVIEW_MODELLED_ROWS_SQL = f"""
+{MODELLED_TABLES_SQL}
+SELECT * FROM (
+  SELECT 'customers' AS table_name, CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS position,
+         CAST(customer_id AS VARCHAR) AS row_key FROM customers
+  UNION ALL
+  SELECT 'products', CAST(row_number() OVER (ORDER BY stock_code) AS INTEGER), stock_code FROM products
+  UNION ALL
+  SELECT 'orders', CAST(row_number() OVER (ORDER BY invoice_no) AS INTEGER), invoice_no FROM orders
+  UNION ALL
+  SELECT 'order_items', CAST(row_number() OVER (ORDER BY invoice_no, stock_code) AS INTEGER),
+         invoice_no || '|' || stock_code FROM order_items
+) WHERE position <= 3
+"""

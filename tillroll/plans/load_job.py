@@ -15,7 +15,6 @@ import json
 import logging
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.operators.loading import BATCH
 from tillroll.operators.modeling import model_sales
 from tillroll.sources import files
+from tillroll.session import scratch_dir
 from tillroll.sources.warehouse import ParquetWarehouse
 from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
@@ -40,38 +40,52 @@ def with_batch(tables: WarehouseTables, batch_id: str = SINGLE_BATCH) -> Warehou
     return WarehouseTables(*[df.withColumn(BATCH, F.lit(batch_id)) for df in tables])
 
 
-def materialize(tables: WarehouseTables) -> WarehouseTables:
-    """Checkpoint modelled tables so the many jobs of a load read them, not the raw extract.
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table: computed once, lineage cut.
 
-    Writes to the session's checkpoint directory (shared on a cluster) and
-    cuts the lineage, so a lost executor does not restart cleaning.
+    The folder is on the shared scratch area, so the result survives the loss
+    of any executor; later jobs read only the columns they use.
     """
-    return WarehouseTables(*[df.checkpoint(eager=True) for df in tables])
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def model_lines_once(lines: DataFrame, by=()) -> WarehouseTables:
-    """Model clean lines into the four tables, scanning and cleaning the extract only once."""
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return materialize(model_sales(lines, by=by))
-    finally:
-        lines.unpersist()
+    """Model clean lines into the four tables, cleaning the extract only once.
+
+    The clean lines are written once; each table is aggregated from that
+    written copy and written in turn.
+    """
+    folder = scratch_dir(lines.sparkSession, "modelled")
+    written = write_and_read(lines, f"{folder}/lines")
+    tables = model_sales(written, by=by)
+    return WarehouseTables(*[write_and_read(df, f"{folder}/{n}") for n, df in zip(TABLE_NAMES, tables)])
+
+
+def _plan_writer(folder: str):
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return write_and_read(df, f"{folder}/plan/{name}")
+
+    return write
 
 
-def _stage(plan: loading.LoadPlan, stage_dir: str) -> None:
-    """Write inserted rows per table and set-aside rows, partitioned by batch.
+def _by_batch(df: DataFrame, many_batches: bool, *key: str) -> DataFrame:
+    """Spread rows for a write partitioned by batch.
 
-    Range partitioning on (batch, key) keeps each batch's rows in few files
-    while splitting a large batch across many tasks.
+    With many batches, range partitioning on (batch, key) keeps each batch in
+    few files while a large batch still spreads over many tasks.
     """
+    return df.repartitionByRange(BATCH, *key) if many_batches else df
+
+
+def _stage(plan: loading.LoadPlan, stage_dir: str, many_batches: bool) -> None:
+    """Write inserted rows per table and set-aside rows, partitioned by batch."""
     for name, df in plan.by_name().items():
-        key = SPECS_BY_NAME[name].key
         rows = df.where(F.col("inserted")).select(BATCH, *SPECS_BY_NAME[name].columns)
-        rows.repartitionByRange(BATCH, *key).write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_dir}/{name}")
-    q = loading.quarantine_rows(plan)
-    q.repartitionByRange(BATCH, "table_name", "row_key").write.mode("overwrite").partitionBy(BATCH).parquet(
-        f"{stage_dir}/{QUARANTINE}"
-    )
+        rows = _by_batch(rows, many_batches, *SPECS_BY_NAME[name].key)
+        rows.write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_dir}/{name}")
+    q = _by_batch(loading.quarantine_rows(plan), many_batches, "table_name", "row_key")
+    q.write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_dir}/{QUARANTINE}")
 
 
 def _staged_counts(spark: SparkSession, stage_dir: str) -> dict[tuple[str, str], list[int]]:
@@ -169,9 +183,9 @@ def load_batches(
     if todo:
         first = todo[0]
         pending = WarehouseTables(*[df.where(F.col(BATCH) >= F.lit(first)) for df in batch])
-        plan = loading.plan_load(spark, pending, store.tables(), todo, cascade=True)
         stage_dir = f"{work_dir}/stage-{uuid.uuid4().hex[:8]}"
-        _stage(plan, stage_dir)
+        plan = loading.plan_load(spark, pending, store.tables(), todo, cascade=True, materialize=_plan_writer(stage_dir))
+        _stage(plan, stage_dir, len(todo) > 1)
         plan.release()
         publish(spark, store, stage_dir, todo, progress_dir, load_tag, tables)
     return read_progress(spark, progress_dir)
@@ -211,9 +225,11 @@ def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir:
     Returns ``(table_name, inserted_rows, violations)``.
     """
     store.ensure_tables()
-    plan = loading.plan_load(spark, with_batch(batch), store.tables(), [SINGLE_BATCH], cascade=False)
     stage_dir = f"{work_dir}/stage-{uuid.uuid4().hex[:8]}"
-    _stage(plan, stage_dir)
+    plan = loading.plan_load(
+        spark, with_batch(batch), store.tables(), [SINGLE_BATCH], cascade=False, materialize=_plan_writer(stage_dir)
+    )
+    _stage(plan, stage_dir, False)
     violations = loading.plan_violations(plan)
     violations.drop(BATCH).write.mode("overwrite").parquet(f"{work_dir}/violations")
     plan.release()

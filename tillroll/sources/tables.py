@@ -24,9 +24,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_over_cores(df: DataFrame, *key: str) -> DataFrame:
+    """Hash-partition a scan that has fewer partitions than the cluster has cores.
+
+    Parsing raw text is CPU-bound; an extract landed as one or two large row
+    groups would otherwise be cleaned by one or two tasks. Hashing on the
+    line identity keeps the split deterministic when a task is retried. A
+    large input already has many partitions and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *key)
+    return df
+
+
 def read_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw extract lines (all text, plus ``src_file`` and ``src_line``)."""
-    return read_table(spark, folder, INVOICE_LINES)
+    return spread_over_cores(read_table(spark, folder, INVOICE_LINES), "src_file", "src_line")
 
 
 def read_landed_warehouse(spark: SparkSession, folder: str, prefix: str = WAREHOUSE_PREFIX) -> WarehouseTables:
