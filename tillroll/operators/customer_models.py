@@ -104,6 +104,24 @@ def product_demand_forecast(orders: DataFrame, order_items: DataFrame, months: i
     )
 
 
+_INT_MAX = 2**31 - 1
+
+
+def _user_ids(customers: DataFrame) -> DataFrame:
+    """An int id per customer for ALS: the customer number itself when every one fits an int.
+
+    Otherwise a dense index assigned by ``zipWithIndex``, which numbers rows
+    partition by partition without moving them to one task.
+    """
+    bounds = customers.agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).first()
+    if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= _INT_MAX):
+        return customers.select("customer_id", F.col("customer_id").cast("int").alias("user"))
+    indexed = customers.rdd.map(lambda r: r[0]).zipWithIndex()
+    return customers.sparkSession.createDataFrame(indexed, "customer_id bigint, user bigint").select(
+        "customer_id", F.col("user").cast("int").alias("user")
+    )
+
+
 def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Top ``k`` products per customer from implicit-feedback ALS on units bought."""
     bought = (
@@ -115,10 +133,9 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int =
         .agg(F.sum("quantity").cast("double").alias("units"))
     )
     indexer = StringIndexer(inputCol="stock_code", outputCol="item").fit(bought)
-    customers = bought.select("customer_id").distinct()
-    ids = customers.withColumn("user", F.dense_rank().over(Window.orderBy("customer_id")) - 1)
+    ids = _user_ids(bought.select("customer_id").distinct())
     ratings = indexer.transform(bought).join(ids, "customer_id").select(
-        F.col("user").cast("int"), F.col("item").cast("int"), "units"
+        "user", F.col("item").cast("int").alias("item"), "units"
     )
     als = ALS(
         userCol="user", itemCol="item", ratingCol="units", implicitPrefs=True, rank=10, maxIter=10,
@@ -126,26 +143,58 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int =
     )
     model = als.fit(ratings)
     recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "r"))
+    ranked = recs.select(
+        "user", (F.col("pos") + 1).alias("rank"), F.col("r.item").cast("double").alias("item"), F.col("r.rating").alias("score")
+    )
     labels = IndexToString(inputCol="item", outputCol="stock_code", labels=indexer.labels)
-    out = labels.transform(recs.select("user", (F.col("pos") + 1).alias("rank"), F.col("r.item").cast("double").alias("item"), F.col("r.rating").alias("score")))
-    return out.join(ids, "user").select("customer_id", "rank", "stock_code", F.col("score").cast("double"))
+    return labels.transform(ranked).join(ids, "user").select("customer_id", "rank", "stock_code", F.col("score").cast("double"))
+
+
+def _days_between(later: Column, earlier: Column) -> Column:
+    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / 86_400_000_000.0
 
 
 def _repeat_features(wh: WarehouseTables) -> DataFrame:
-    orders = _customer_orders(wh)
-    w = Window.partitionBy("customer_id").orderBy("invoice_date", "invoice_no")
-    nxt = F.lead("invoice_date").over(w)
-    prev = F.lag("invoice_date").over(w)
-    days = lambda a, b: (F.unix_timestamp(a.cast("timestamp")) - F.unix_timestamp(b.cast("timestamp"))) / 86400.0
-    return orders.select(
+    """Per customer order: value, prior orders, days since the previous order, and the label.
+
+    Previous and next orders are found within (customer, day) buckets and
+    then across days from a per-(customer, day) summary, so even a customer
+    holding a large share of all orders is split over many tasks.
+    """
+    orders = _customer_orders(wh).withColumn("day", F.to_date("invoice_date"))
+    in_day = Window.partitionBy("customer_id", "day").orderBy("invoice_date", "invoice_no")
+    local = orders.select(
+        "*",
+        F.lag("invoice_date").over(in_day).alias("prev_in_day"),
+        F.lead("invoice_date").over(in_day).alias("next_in_day"),
+        (F.row_number().over(in_day) - 1).alias("rank_in_day"),
+    )
+    days = orders.groupBy("customer_id", "day").agg(
+        F.min("invoice_date").alias("first_time"), F.max("invoice_date").alias("last_time"), F.count(F.lit(1)).alias("n")
+    )
+    # One row per customer and active day: bounded by the calendar, not by order volume.
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    days = days.select(
+        "customer_id",
+        "day",
+        F.lag("last_time").over(by_day).alias("prev_day_last"),
+        F.lead("first_time").over(by_day).alias("next_day_first"),
+        (F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1))).alias("orders_before_day"),
+    )
+    f = local.join(days, ["customer_id", "day"])
+    prev = F.coalesce("prev_in_day", "prev_day_last")
+    nxt = F.coalesce("next_in_day", "next_day_first")
+    return f.select(
         "customer_id",
         "invoice_no",
         "invoice_date",
         F.log1p(F.greatest(F.col("value"), F.lit(0.0))).alias("log_value"),
-        (F.row_number().over(w) - 1).cast("double").alias("prior_orders"),
-        F.coalesce(days(F.col("invoice_date"), prev), F.lit(365.0)).alias("days_since_prior"),
+        (F.coalesce("orders_before_day", F.lit(0)) + F.col("rank_in_day")).cast("double").alias("prior_orders"),
+        F.coalesce(_days_between(F.col("invoice_date"), prev), F.lit(365.0)).alias("days_since_prior"),
         F.month("invoice_date").cast("double").alias("month"),
-        F.when(nxt.isNotNull() & (days(nxt, F.col("invoice_date")) <= REPEAT_WINDOW_DAYS), 1.0).otherwise(0.0).alias("label"),
+        F.when(nxt.isNotNull() & (_days_between(nxt, F.col("invoice_date")) <= REPEAT_WINDOW_DAYS), 1.0)
+        .otherwise(0.0)
+        .alias("label"),
     )
 
 
