@@ -41,7 +41,7 @@ def _model(spark: SparkSession, tables_dir: str) -> WarehouseTables:
 
 
 def _model_once(spark: SparkSession, tables_dir: str) -> WarehouseTables:
-    """The modelled batch, checkpointed: for jobs that read it many times."""
+    """The modelled batch, written once: for jobs that use several tables or read them many times."""
     return load_job.model_lines_once(_lines(spark, tables_dir))
 
 
@@ -96,7 +96,7 @@ def raw_extract_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_country(_model(spark, tables_dir))
+    return reports.revenue_by_country(_model_once(spark, tables_dir))
 
 
 # --- reports on the stored warehouse -----------------------------------------
@@ -267,7 +267,7 @@ def new_order_items_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_orders_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loading.late_orders_skipped(_model(spark, tables_dir), _wh(spark, tables_dir).orders)
+    return loading.late_orders_skipped(_model_once(spark, tables_dir), _wh(spark, tables_dir).orders)
 
 
 def load_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

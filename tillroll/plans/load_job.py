@@ -15,6 +15,7 @@ import json
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +54,19 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 def model_lines_once(lines: DataFrame, by=()) -> WarehouseTables:
     """Model clean lines into the four tables, cleaning the extract only once.
 
-    The clean lines are written once; each table is aggregated from that
-    written copy and written in turn.
+    The clean lines stay cached while the four aggregates are computed (a lost
+    executor recomputes its share from the scan); each table is then written
+    to the shared scratch area, which cuts the lineage for the many jobs that
+    read it afterwards.
     """
-    folder = scratch_dir(lines.sparkSession, "modelled")
-    written = write_and_read(lines, f"{folder}/lines")
-    tables = model_sales(written, by=by)
-    return WarehouseTables(*[write_and_read(df, f"{folder}/{n}") for n, df in zip(TABLE_NAMES, tables)])
+    spark = lines.sparkSession
+    folder = scratch_dir(spark, "modelled")
+    cached = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = model_sales(cached, by=by)
+        return WarehouseTables(*[write_and_read(df, f"{folder}/{n}") for n, df in zip(TABLE_NAMES, tables)])
+    finally:
+        cached.unpersist()
 
 
 def _plan_writer(folder: str):
