@@ -4,7 +4,9 @@ UTF-8 with a header row and no index column. Fields holding the separator,
 a quote or a line break are quoted and quotes are doubled; leading and
 trailing spaces are kept (Spark's CSV writer trims them unless told not to);
 timestamps are written as ``yyyy-MM-dd HH:mm:ss``. Reading applies the fixed
-warehouse schema, so nothing is inferred.
+warehouse schema, so nothing is inferred. An empty string is written as
+``""`` but read back as null, like a missing value; modelled tables hold no
+empty strings (cleaning and modelling turn them into null).
 """
 
 from __future__ import annotations
