@@ -3,10 +3,12 @@
 Planning reads the warehouse it is about to change, so the plan is written
 to a staging area first (which also cuts its lineage); publishing then only
 renames fully written folders into new table segments, parents before
-children, one batch after another. After each batch a progress marker
-records its counts; a restarted load skips batches with a marker and plans
-the rest against the warehouse as it then stands, so it neither repeats nor
-skips rows.
+children. Every batch is planned on its own, in order; consecutive daily
+batches of one calendar month are published together as one commit group,
+which keeps files and renames few. After each group a progress marker
+records the counts of its batches; a restarted load skips recorded batches
+and plans the rest against the warehouse as it then stands, so it neither
+repeats nor skips rows.
 """
 
 from __future__ import annotations
@@ -76,84 +78,96 @@ def _plan_writer(folder: str):
     return write
 
 
-def _by_batch(df: DataFrame, many_batches: bool, *key: str) -> DataFrame:
-    """Spread rows for a write partitioned by batch.
+GROUP = "commit_group"
 
-    With many batches, range partitioning on (batch, key) keeps each batch in
-    few files while a large batch still spreads over many tasks.
+
+def commit_group(batch_id: str) -> str:
+    """Batches published together: the calendar month of a ``yyyyMMdd`` day, otherwise the batch itself."""
+    return batch_id[:6] if len(batch_id) == 8 and batch_id.isdigit() else batch_id
+
+
+def _group_column():
+    b = F.col(BATCH)
+    return F.when((F.length(b) == 8) & b.rlike("^[0-9]+$"), F.substring(b, 1, 6)).otherwise(b)
+
+
+def _by_group(df: DataFrame, many_batches: bool, *key: str) -> DataFrame:
+    """Spread rows for a write partitioned by commit group.
+
+    With many batches, range partitioning on (batch, key) keeps each group in
+    few files while a large group still spreads over many tasks.
     """
-    return df.repartitionByRange(BATCH, *key) if many_batches else df
+    df = df.repartitionByRange(BATCH, *key) if many_batches else df
+    return df.withColumn(GROUP, _group_column())
 
 
 def _stage(plan: loading.LoadPlan, stage_dir: str, many_batches: bool) -> None:
-    """Write inserted rows per table and set-aside rows, partitioned by batch."""
+    """Write inserted rows per table and set-aside rows, partitioned by commit group."""
     for name, df in plan.by_name().items():
         rows = df.where(F.col("inserted")).select(BATCH, *SPECS_BY_NAME[name].columns)
-        rows = _by_batch(rows, many_batches, *SPECS_BY_NAME[name].key)
-        rows.write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_dir}/{name}")
-    q = _by_batch(loading.quarantine_rows(plan), many_batches, "table_name", "row_key")
-    q.write.mode("overwrite").partitionBy(BATCH).parquet(f"{stage_dir}/{QUARANTINE}")
+        rows = _by_group(rows, many_batches, *SPECS_BY_NAME[name].key).drop(BATCH)
+        rows.write.mode("overwrite").partitionBy(GROUP).parquet(f"{stage_dir}/{name}")
+    q = _by_group(loading.quarantine_rows(plan), many_batches, "table_name", "row_key")
+    q.write.mode("overwrite").partitionBy(GROUP).parquet(f"{stage_dir}/{QUARANTINE}")
 
 
-def _staged_counts(spark: SparkSession, stage_dir: str) -> dict[tuple[str, str], list[int]]:
-    """Per (batch, table): [inserted, quarantined], read from the staged files (small: one per batch and table)."""
+def _plan_counts(plan: loading.LoadPlan) -> dict[tuple[str, str], list[int]]:
+    """Per (batch, table): [inserted, set aside]; at most four rows per batch reach the driver."""
     counts: dict[tuple[str, str], list[int]] = {}
-    for name in TABLE_NAMES:
-        df = spark.read.schema(f"{SPECS_BY_NAME[name].ddl}, {BATCH} string").parquet(f"{stage_dir}/{name}")
-        for r in df.groupBy(F.col(BATCH).alias("b")).count().collect():
-            counts.setdefault((r["b"], name), [0, 0])[0] = r["count"]
-    q = spark.read.schema(f"table_name string, {BATCH} string").parquet(f"{stage_dir}/{QUARANTINE}")
-    for r in q.groupBy(F.col(BATCH).alias("b"), "table_name").count().collect():
-        counts.setdefault((r["b"], r["table_name"]), [0, 0])[1] = r["count"]
+    for r in loading.batch_counts(plan).collect():
+        counts[(r[BATCH], r["table_name"])] = [r["inserted_rows"], r["quarantined_rows"]]
     return counts
 
 
-def _marker(progress_dir: str, batch_id: str) -> str:
-    return f"{progress_dir}/batch={batch_id}.json"
-
-
-def finished_batches(spark: SparkSession, progress_dir: str) -> set[str]:
-    names = files.list_names(spark, progress_dir)
-    return {n[len("batch=") : -len(".json")] for n in names if n.startswith("batch=") and n.endswith(".json")}
+def _marker(progress_dir: str, group: str, first_batch: str) -> str:
+    """One marker per publish; a resumed group gets a second marker rather than replacing the first."""
+    return f"{progress_dir}/group={group}-from={first_batch}.json"
 
 
 def read_progress(spark: SparkSession, progress_dir: str) -> DataFrame:
     """Counts recorded by finished batches, ``(batch, table_name, inserted_rows, quarantined_rows)``."""
-    if not finished_batches(spark, progress_dir):
+    if not any(n.endswith(".json") for n in files.list_names(spark, progress_dir)):
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).json(f"{progress_dir}/batch=*.json")
+    return spark.read.schema(REPORT_SCHEMA).json(f"{progress_dir}/*.json")
+
+
+def finished_batches(spark: SparkSession, progress_dir: str) -> set[str]:
+    """Batches recorded as finished (one small row per batch and table)."""
+    return {r[0] for r in read_progress(spark, progress_dir).select(BATCH).distinct().collect()}
 
 
 def publish(
     spark: SparkSession,
-    store: ParquetWarehouse,
+    store,
     stage_dir: str,
+    counts: dict[tuple[str, str], list[int]],
     batches: list[str],
     progress_dir: str,
     load_tag: str,
     tables: tuple[str, ...] = TABLE_NAMES,
 ) -> None:
-    """Publish staged rows batch by batch, parents first, recording each finished batch.
+    """Publish staged rows group by group in batch order, parents first, recording finished batches.
 
-    ``tables`` limits which tables are published, which is how an
-    interrupted load is reproduced; a batch is only marked finished when all
-    four tables were published.
+    ``store`` is a ParquetWarehouse or a JdbcWarehouse: both publish a staged
+    folder. ``tables`` limits which tables are published, which is how an
+    interrupted load is reproduced; batches are only recorded as finished
+    when all four tables of their group were published.
     """
-    counts = _staged_counts(spark, stage_dir)
-    done = finished_batches(spark, progress_dir)
     quarantine = f"{store.root}/{QUARANTINE}"
-    # ``store`` is a ParquetWarehouse or a JdbcWarehouse: both publish a staged folder.
+    groups: dict[str, list[str]] = {}
     for b in batches:
-        if b in done:
-            continue
-        segment = f"{load_tag}-{b}"
+        groups.setdefault(commit_group(b), []).append(b)
+    for group, members in groups.items():
+        # Same id when a crashed publish is retried (already published tables
+        # are skipped); a group resumed from a later batch gets a new one.
+        segment = f"{load_tag}-{group}-from-{members[0]}"
         for name in tables:
-            part = f"{stage_dir}/{name}/{BATCH}={b}"
+            part = f"{stage_dir}/{name}/{GROUP}={group}"
             if files.exists(spark, part):
                 store.publish(name, part, segment)
         if tables != TABLE_NAMES:
             continue
-        qpart = f"{stage_dir}/{QUARANTINE}/{BATCH}={b}"
+        qpart = f"{stage_dir}/{QUARANTINE}/{GROUP}={group}"
         if files.exists(spark, qpart) and not files.exists(spark, f"{quarantine}/seg={segment}"):
             files.rename(spark, qpart, f"{quarantine}/seg={segment}")
         lines = [
@@ -165,9 +179,10 @@ def publish(
                     "quarantined_rows": counts.get((b, name), [0, 0])[1],
                 }
             )
+            for b in members
             for name in TABLE_NAMES
         ]
-        files.write_text(spark, _marker(progress_dir, b), "\n".join(lines) + "\n")
+        files.write_text(spark, _marker(progress_dir, group, members[0]), "\n".join(lines) + "\n")
 
 
 def load_batches(
@@ -193,8 +208,9 @@ def load_batches(
         stage_dir = f"{work_dir}/stage-{uuid.uuid4().hex[:8]}"
         plan = loading.plan_load(spark, pending, store.tables(), todo, cascade=True, materialize=_plan_writer(stage_dir))
         _stage(plan, stage_dir, len(todo) > 1)
+        counts = _plan_counts(plan)
         plan.release()
-        publish(spark, store, stage_dir, todo, progress_dir, load_tag, tables)
+        publish(spark, store, stage_dir, counts, todo, progress_dir, load_tag, tables)
     return read_progress(spark, progress_dir)
 
 
@@ -239,16 +255,16 @@ def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir:
     _stage(plan, stage_dir, False)
     violations = loading.plan_violations(plan)
     violations.drop(BATCH).write.mode("overwrite").parquet(f"{work_dir}/violations")
+    counts = _plan_counts(plan)
     plan.release()
     by_table = {
         r["table_name"]: r["count"]
         for r in spark.read.parquet(f"{work_dir}/violations").groupBy("table_name").count().collect()
     }
-    counts = _staged_counts(spark, stage_dir)
     total = sum(by_table.values())
     if total == 0:
         tag = uuid.uuid4().hex[:8]
-        publish(spark, store, stage_dir, [SINGLE_BATCH], f"{work_dir}/progress-{tag}", tag)
+        publish(spark, store, stage_dir, counts, [SINGLE_BATCH], f"{work_dir}/progress-{tag}", tag)
     else:
         log.warning("load refused: %d violations %s", total, by_table)
     data = [
