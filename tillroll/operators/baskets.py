@@ -60,21 +60,32 @@ def association_rules(
     )
 
 
+def _codes_needed(n: int) -> int:
+    """Fewest codes whose pairs number at least ``n``: smallest k with k(k-1)/2 >= n."""
+    k = 2
+    while k * (k - 1) // 2 < n:
+        k += 1
+    return k
+
+
 def product_pair_counts(order_items: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` pairs of different codes on most baskets, ties by code_a then code_b.
 
-    Exact. Starting from a high cut-off ``t``, only codes on at least ``t``
-    baskets are paired within their baskets; once at least ``n`` pairs reach
-    ``t``, every pair that can rank in the top ``n`` (ties included) has been
-    counted. Otherwise ``t`` is halved and the count repeated.
+    Exact. A pair is on at most as many baskets as its rarer code, so at a
+    cut-off ``t`` only codes on at least ``t`` baskets are paired within their
+    baskets. ``n`` pairs can reach ``t`` only if enough codes do, which gives
+    the first cut-off: the support of the k-th most frequent code. Once at
+    least ``n`` pairs reach ``t``, every pair that can rank in the top ``n``
+    (ties included) has been counted; otherwise ``t`` is halved.
     """
+    spark = order_items.sparkSession
     items = basket_items(order_items).persist()
+    support = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets")).persist()
     try:
-        support = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets"))
-        top = support.orderBy(F.desc("baskets")).limit(1).collect()
-        if not top:
-            return order_items.sparkSession.createDataFrame([], "code_a string, code_b string, invoices bigint")
-        t = max(1, top[0]["baskets"] // 2)
+        top = support.orderBy(F.desc("baskets")).limit(_codes_needed(n)).collect()
+        if len(top) < 2:
+            return spark.createDataFrame([], "code_a string, code_b string, invoices bigint")
+        t = max(1, top[-1]["baskets"])
         while True:
             frequent = support.where(F.col("baskets") >= t).select("stock_code")
             kept = items.join(frequent, "stock_code")
@@ -86,10 +97,15 @@ def product_pair_counts(order_items: DataFrame, n: int = 100) -> DataFrame:
                 .groupBy("code_a", "code_b")
                 .agg(F.count(F.lit(1)).alias("invoices"))
                 .where(F.col("invoices") >= t)
+                .persist()
             )
             if t == 1 or pairs.count() >= n:
                 log.info("pair cut-off settled at %d baskets", t)
-                return pairs.orderBy(F.desc("invoices"), "code_a", "code_b").limit(n).checkpoint(eager=True)
+                best = pairs.orderBy(F.desc("invoices"), "code_a", "code_b").limit(n).collect()
+                pairs.unpersist()
+                return spark.createDataFrame(best, "code_a string, code_b string, invoices bigint")
+            pairs.unpersist()
             t = max(1, t // 2)
     finally:
+        support.unpersist()
         items.unpersist()
