@@ -245,7 +245,8 @@ def _plan_orders(
         )
 
     marks = {b: start for b in batches}
-    for step in range(len(batches) + 1):
+    # The first batch always sees the stored mark, so one batch needs no pass.
+    for step in range(len(batches) + 1 if len(batches) > 1 else 0):
         per_batch = insertions(marks).groupBy("ins_batch").agg(F.max("ins_date").alias("m")).collect()
         updated = _running_marks(batches, start, {r["ins_batch"]: r["m"] for r in per_batch})
         if updated == marks:
