@@ -31,6 +31,7 @@ from tillroll.operators.modeling import (
     BUILD_ORDER_ITEMS_SQL,
     BUILD_ORDERS_SQL,
     BUILD_PRODUCTS_SQL,
+    MODELLED_TABLES_SQL,
 )
 from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
@@ -415,3 +416,40 @@ FROM ({BUILD_ORDERS_SQL}) b
 WHERE b.invoice_date <= ({HIGH_WATER_MARK_SQL})
   AND NOT EXISTS (SELECT 1 FROM wh_orders w WHERE w.invoice_no = b.invoice_no)
 """
+
+# The modelled batch, the watermark and the four deltas, as DuckDB CTEs.
+LOAD_BATCH_CTES_SQL = f"""
+{MODELLED_TABLES_SQL},
+wm AS ({HIGH_WATER_MARK_SQL}),
+nc AS (SELECT * FROM customers b WHERE NOT EXISTS (SELECT 1 FROM wh_customers w WHERE w.customer_id = b.customer_id)),
+np AS (SELECT * FROM products b WHERE NOT EXISTS (SELECT 1 FROM wh_products w WHERE w.stock_code = b.stock_code)),
+no AS (SELECT * FROM orders b WHERE b.invoice_date > (SELECT watermark FROM wm)),
+ni AS (SELECT * FROM order_items b WHERE NOT EXISTS (
+  SELECT 1 FROM wh_order_items w WHERE w.invoice_no = b.invoice_no AND w.stock_code = b.stock_code))
+"""
+
+LOAD_VIOLATIONS_SQL = f"""
+{LOAD_BATCH_CTES_SQL},
+v AS (
+  SELECT 'customers' AS table_name, 'country_too_long' AS rule, CAST(customer_id AS VARCHAR) AS row_key
+  FROM nc WHERE length(country) > 100
+  UNION ALL SELECT 'products', 'key_too_long', stock_code FROM np WHERE length(stock_code) > 50
+  UNION ALL SELECT 'products', 'description_too_long', stock_code FROM np WHERE length(description) > 255
+  UNION ALL SELECT 'orders', 'order_key_exists', invoice_no FROM no
+    WHERE EXISTS (SELECT 1 FROM wh_orders w WHERE w.invoice_no = no.invoice_no)
+  UNION ALL SELECT 'orders', 'order_customer_missing', invoice_no FROM no
+    WHERE customer_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM wh_customers w WHERE w.customer_id = no.customer_id)
+      AND NOT EXISTS (SELECT 1 FROM nc WHERE nc.customer_id = no.customer_id)
+  UNION ALL SELECT 'orders', 'key_too_long', invoice_no FROM no WHERE length(invoice_no) > 50
+  UNION ALL SELECT 'order_items', 'item_order_missing', invoice_no || '|' || stock_code FROM ni
+    WHERE NOT EXISTS (SELECT 1 FROM wh_orders w WHERE w.invoice_no = ni.invoice_no)
+      AND NOT EXISTS (SELECT 1 FROM no WHERE no.invoice_no = ni.invoice_no)
+  UNION ALL SELECT 'order_items', 'item_product_missing', invoice_no || '|' || stock_code FROM ni
+    WHERE NOT EXISTS (SELECT 1 FROM wh_products w WHERE w.stock_code = ni.stock_code)
+      AND NOT EXISTS (SELECT 1 FROM np WHERE np.stock_code = ni.stock_code)
+  UNION ALL SELECT 'order_items', 'key_too_long', invoice_no || '|' || stock_code FROM ni
+    WHERE length(invoice_no) > 50 OR length(stock_code) > 50
+)
+SELECT table_name, rule, row_key FROM v
+"""

@@ -306,3 +306,80 @@ def load_extracts_in_order(
     return report.select(
         F.to_date(BATCH, "yyyyMMdd").alias("batch_day"), "table_name", "inserted_rows", "quarantined_rows"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for loading one modelled batch into the
+# landed warehouse tables; the tests compare the load jobs with it.
+# ---------------------------------------------------------------------------
+
+_VALID_NEW_ROWS_SQL = f"""
+{loading.LOAD_BATCH_CTES_SQL},
+vc AS (SELECT * FROM nc WHERE country IS NULL OR length(country) <= 100),
+vp AS (SELECT * FROM np WHERE length(stock_code) <= 50 AND (description IS NULL OR length(description) <= 255)),
+vo AS (SELECT * FROM no
+  WHERE NOT EXISTS (SELECT 1 FROM wh_orders w WHERE w.invoice_no = no.invoice_no)
+    AND (customer_id IS NULL
+         OR EXISTS (SELECT 1 FROM wh_customers w WHERE w.customer_id = no.customer_id)
+         OR EXISTS (SELECT 1 FROM vc WHERE vc.customer_id = no.customer_id))
+    AND length(invoice_no) <= 50),
+vi AS (SELECT * FROM ni
+  WHERE (EXISTS (SELECT 1 FROM wh_orders w WHERE w.invoice_no = ni.invoice_no)
+         OR EXISTS (SELECT 1 FROM vo WHERE vo.invoice_no = ni.invoice_no))
+    AND (EXISTS (SELECT 1 FROM wh_products w WHERE w.stock_code = ni.stock_code)
+         OR EXISTS (SELECT 1 FROM vp WHERE vp.stock_code = ni.stock_code))
+    AND length(invoice_no) <= 50 AND length(stock_code) <= 50)
+"""
+
+WAREHOUSE_LOAD_QUARANTINE_SQL = f"""
+{_VALID_NEW_ROWS_SQL}
+SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM vc) AS inserted_rows,
+       (SELECT COUNT(*) FROM nc) - (SELECT COUNT(*) FROM vc) AS quarantined_rows
+UNION ALL SELECT 'products', (SELECT COUNT(*) FROM vp), (SELECT COUNT(*) FROM np) - (SELECT COUNT(*) FROM vp)
+UNION ALL SELECT 'orders', (SELECT COUNT(*) FROM vo), (SELECT COUNT(*) FROM no) - (SELECT COUNT(*) FROM vo)
+UNION ALL SELECT 'order_items', (SELECT COUNT(*) FROM vi), (SELECT COUNT(*) FROM ni) - (SELECT COUNT(*) FROM vi)
+"""
+
+WAREHOUSE_LOAD_SQL = f"""
+WITH v AS ({loading.LOAD_VIOLATIONS_SQL}),
+new_rows AS ({loading.LOAD_BATCH_CTES_SQL}
+  SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM nc) AS n
+  UNION ALL SELECT 'products', (SELECT COUNT(*) FROM np)
+  UNION ALL SELECT 'orders', (SELECT COUNT(*) FROM no)
+  UNION ALL SELECT 'order_items', (SELECT COUNT(*) FROM ni))
+SELECT table_name,
+       CASE WHEN (SELECT COUNT(*) FROM v) > 0 THEN 0 ELSE n END AS inserted_rows,
+       (SELECT COUNT(*) FROM v WHERE v.table_name = new_rows.table_name) AS violations
+FROM new_rows
+"""
+
+REPLAY_LOAD_IS_NOOP_SQL = f"""
+SELECT table_name, inserted_rows AS first_inserted, 0 AS second_inserted FROM ({WAREHOUSE_LOAD_QUARANTINE_SQL})
+"""
+
+RESUME_INTERRUPTED_LOAD_SQL = f"""
+WITH q AS ({WAREHOUSE_LOAD_QUARANTINE_SQL}),
+stored AS (
+  SELECT 'customers' AS table_name, COUNT(*) AS n FROM wh_customers
+  UNION ALL SELECT 'products', COUNT(*) FROM wh_products
+  UNION ALL SELECT 'orders', COUNT(*) FROM wh_orders
+  UNION ALL SELECT 'order_items', COUNT(*) FROM wh_order_items
+)
+SELECT s.table_name, s.n + q.inserted_rows AS row_count FROM stored s JOIN q USING (table_name)
+"""
+
+REVENUE_BY_COUNTRY_AFTER_LOAD_SQL = f"""
+{_VALID_NEW_ROWS_SQL},
+ac AS (SELECT customer_id, country FROM wh_customers UNION ALL SELECT customer_id, country FROM vc),
+ap AS (SELECT stock_code, unit_price FROM wh_products UNION ALL SELECT stock_code, unit_price FROM vp),
+ao AS (SELECT invoice_no, customer_id FROM wh_orders UNION ALL SELECT invoice_no, customer_id FROM vo),
+ai AS (SELECT invoice_no, stock_code, quantity FROM wh_order_items
+       UNION ALL SELECT invoice_no, stock_code, quantity FROM vi)
+SELECT c.country, CAST(SUM(oi.quantity * p.unit_price) AS DECIMAL(18,2)) AS revenue
+FROM ao o JOIN ac c ON c.customer_id = o.customer_id
+JOIN ai oi ON oi.invoice_no = o.invoice_no
+JOIN ap p ON p.stock_code = oi.stock_code
+GROUP BY c.country
+ORDER BY revenue DESC NULLS LAST, c.country ASC NULLS FIRST
+LIMIT 20
+"""
