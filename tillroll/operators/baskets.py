@@ -109,3 +109,17 @@ def product_pair_counts(order_items: DataFrame, n: int = 100) -> DataFrame:
     finally:
         support.unpersist()
         items.unpersist()
+
+
+# Reference SQL (DuckDB dialect) for the exact top pairs.
+PRODUCT_PAIR_COUNTS_SQL = """
+WITH b AS (
+  SELECT DISTINCT invoice_no, stock_code FROM wh_order_items
+  WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL
+)
+SELECT x.stock_code AS code_a, y.stock_code AS code_b, COUNT(*) AS invoices
+FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code < y.stock_code
+GROUP BY 1, 2
+ORDER BY invoices DESC, code_a, code_b
+LIMIT 100
+"""

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.modeling import MODELLED_TABLES_SQL
 from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
 
@@ -226,3 +227,26 @@ UNION ALL SELECT 'orphan_items_products', ({ORPHAN_ITEMS_PRODUCTS_SQL})
 UNION ALL SELECT 'non_positive_qty', ({NON_POSITIVE_QTY_SQL})
 UNION ALL SELECT 'non_positive_price', ({NON_POSITIVE_PRICE_SQL})
 """
+
+QUALITY_GATE_SQL = f"""
+{MODELLED_TABLES_SQL}
+SELECT 1 AS position, 'customers_key_not_null' AS rule, (SELECT COUNT(*) FROM customers WHERE customer_id IS NULL) AS violations
+UNION ALL SELECT 2, 'customers_key_unique',
+  (SELECT coalesce(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM customers GROUP BY customer_id HAVING COUNT(*) > 1))
+UNION ALL SELECT 3, 'products_key_not_null', (SELECT COUNT(*) FROM products WHERE stock_code IS NULL)
+UNION ALL SELECT 4, 'products_key_unique',
+  (SELECT coalesce(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM products GROUP BY stock_code HAVING COUNT(*) > 1))
+UNION ALL SELECT 5, 'orders_key_not_null', (SELECT COUNT(*) FROM orders WHERE invoice_no IS NULL)
+UNION ALL SELECT 6, 'orders_key_unique',
+  (SELECT coalesce(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM orders GROUP BY invoice_no HAVING COUNT(*) > 1))
+UNION ALL SELECT 7, 'order_items_key_not_null',
+  (SELECT COUNT(*) FROM order_items WHERE invoice_no IS NULL OR stock_code IS NULL)
+UNION ALL SELECT 8, 'order_items_key_unique',
+  (SELECT coalesce(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM order_items GROUP BY invoice_no, stock_code HAVING COUNT(*) > 1))
+UNION ALL SELECT 9, 'orders_customer_exists',
+  (SELECT COUNT(*) FROM orders o WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id))
+UNION ALL SELECT 10, 'order_items_order_exists',
+  (SELECT COUNT(*) FROM order_items i WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.invoice_no = i.invoice_no))
+UNION ALL SELECT 11, 'order_items_product_exists',
+  (SELECT COUNT(*) FROM order_items i WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.stock_code = i.stock_code))
+"""

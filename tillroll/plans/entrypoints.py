@@ -36,10 +36,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_invoice_lines(read_invoice_lines(spark, tables_dir))
 
 
-def _model(spark: SparkSession, tables_dir: str) -> WarehouseTables:
-    return modeling.model_sales(_lines(spark, tables_dir))
-
-
 def _model_once(spark: SparkSession, tables_dir: str) -> WarehouseTables:
     """The modelled batch, written once: for jobs that use several tables or read them many times."""
     return load_job.model_lines_once(_lines(spark, tables_dir))
@@ -440,3 +436,13 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_models.repeat_purchase_model(spark, _wh(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect): a warehouse already holding the landed
+# tables keeps them, and no table is created.
+ENSURE_WAREHOUSE_TABLES_SQL = """
+SELECT 'customers' AS table_name, false AS created, COUNT(*) AS row_count FROM wh_customers
+UNION ALL SELECT 'products', false, COUNT(*) FROM wh_products
+UNION ALL SELECT 'orders', false, COUNT(*) FROM wh_orders
+UNION ALL SELECT 'order_items', false, COUNT(*) FROM wh_order_items
+"""

@@ -211,6 +211,7 @@ def load_batches(
         counts = _plan_counts(plan)
         plan.release()
         publish(spark, store, stage_dir, counts, todo, progress_dir, load_tag, tables)
+        files.delete_own(spark, stage_dir)
     return read_progress(spark, progress_dir)
 
 
@@ -267,6 +268,7 @@ def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir:
         publish(spark, store, stage_dir, counts, [SINGLE_BATCH], f"{work_dir}/progress-{tag}", tag)
     else:
         log.warning("load refused: %d violations %s", total, by_table)
+    files.delete_own(spark, stage_dir)
     data = [
         (n, 0 if total else counts.get((SINGLE_BATCH, n), [0, 0])[0], int(by_table.get(n, 0))) for n in TABLE_NAMES
     ]

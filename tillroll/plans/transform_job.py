@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import profiling, quality
+from tillroll.operators.profiling import PROFILE_MODELLED_TABLES_SQL
 from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.plans.load_job import model_lines_once
 from tillroll.sources.staged_csv import read_staged_tables, write_staged_tables
@@ -57,3 +58,12 @@ def staged_round_trip(spark: SparkSession, tables: WarehouseTables, staging_dir:
         mismatched = before.exceptAll(after).unionAll(after.exceptAll(before)).count()
         rows.append((name, written, mismatched))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, mismatched_rows bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): staging writes every modelled row, and the
+# round trip loses none.
+# ---------------------------------------------------------------------------
+
+STAGE_WAREHOUSE_TABLES_SQL = f"SELECT table_name, row_count FROM ({PROFILE_MODELLED_TABLES_SQL})"
+STAGED_CSV_ROUND_TRIP_SQL = f"SELECT table_name, row_count, 0 AS mismatched_rows FROM ({PROFILE_MODELLED_TABLES_SQL})"
