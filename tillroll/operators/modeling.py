@@ -65,7 +65,7 @@ def build_order_items(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def model_sales(lines: DataFrame, by: Sequence[str] = ()) -> WarehouseTables:
-    """All four tables from the same clean lines."""
+    """All four tables from the same clean lines, as four separate aggregations."""
     return WarehouseTables(
         build_customers(lines, by),
         build_products(lines, by),
@@ -74,6 +74,59 @@ def model_sales(lines: DataFrame, by: Sequence[str] = ()) -> WarehouseTables:
     )
 
 
+# Grouping keys of the four tables, and the grouping id each gets when the
+# sets are taken over (customer_id, stock_code, invoice_no).
+_TABLE_GROUPS = {
+    "customers": (["customer_id"], 3),
+    "products": (["stock_code"], 5),
+    "orders": (["invoice_no"], 6),
+    "order_items": (["invoice_no", "stock_code"], 4),
+}
+
+
+def model_in_one_pass(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All four tables from one aggregation over grouping sets, tagged by ``table_name``.
+
+    The lines are read and cleaned once; Spark expands each line into its
+    four groups and combines them on the map side before the single shuffle.
+    Every aggregate is computed for every set and the split keeps the ones
+    each table needs (``split_tables``).
+    """
+    key = line_order()
+    sets = [[*by, *cols] for cols, _ in _TABLE_GROUPS.values()]
+    gid = F.grouping("customer_id") * 4 + F.grouping("stock_code") * 2 + F.grouping("invoice_no")
+    table = F.lit(None).cast("string")
+    for name, (_, g) in _TABLE_GROUPS.items():
+        table = F.when(gid == g, F.lit(name)).otherwise(table)
+    return lines.groupingSets(sets, *by, "customer_id", "stock_code", "invoice_no").agg(
+        table.alias("table_name"),
+        _last_non_null("country").alias("country"),
+        _last_non_null("description").alias("description"),
+        F.max_by("unit_price", key).alias("unit_price"),
+        F.min_by("customer_id", key).alias("first_customer"),
+        F.min("invoice_date").alias("invoice_date"),
+        F.sum("quantity").alias("quantity"),
+    )
+
+
+def split_tables(all_tables: DataFrame, by: Sequence[str] = ()) -> WarehouseTables:
+    """The four tables out of ``model_in_one_pass``; rows without a stock code make no product or item."""
+
+    def part(name: str) -> DataFrame:
+        return all_tables.where(F.col("table_name") == name)
+
+    return WarehouseTables(
+        part("customers").select(*by, "customer_id", "country"),
+        part("products")
+        .where(F.col("stock_code").isNotNull())
+        .select(*by, "stock_code", F.nullif("description", F.lit("")).alias("description"), "unit_price"),
+        part("orders").select(*by, "invoice_no", F.col("first_customer").alias("customer_id"), "invoice_date"),
+        part("order_items")
+        .where(F.col("stock_code").isNotNull())
+        .select(*by, "invoice_no", "stock_code", F.col("quantity").cast("int").alias("quantity")),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect over ``invoice_lines``) for the four builders.
 # ---------------------------------------------------------------------------

@@ -17,7 +17,6 @@ import json
 import logging
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from tillroll.functions import file_day
 from tillroll.operators import loading
 from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.operators.loading import BATCH
-from tillroll.operators.modeling import model_sales
+from tillroll.operators.modeling import model_in_one_pass, split_tables
 from tillroll.sources import files
 from tillroll.session import scratch_dir
 from tillroll.sources.warehouse import ParquetWarehouse
@@ -54,21 +53,17 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def model_lines_once(lines: DataFrame, by=()) -> WarehouseTables:
-    """Model clean lines into the four tables, cleaning the extract only once.
+    """Model clean lines into the four tables, reading and cleaning the extract only once.
 
-    The clean lines stay cached while the four aggregates are computed (a lost
-    executor recomputes its share from the scan); each table is then written
-    to the shared scratch area, which cuts the lineage for the many jobs that
-    read it afterwards.
+    One grouping-sets aggregation builds all four tables; the result is
+    written once to the shared scratch area, partitioned by table, which cuts
+    the lineage for the many jobs that read the tables afterwards. Nothing is
+    cached, so the extract may be far larger than the cluster's memory.
     """
     spark = lines.sparkSession
     folder = scratch_dir(spark, "modelled")
-    cached = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = model_sales(cached, by=by)
-        return WarehouseTables(*[write_and_read(df, f"{folder}/{n}") for n, df in zip(TABLE_NAMES, tables)])
-    finally:
-        cached.unpersist()
+    model_in_one_pass(lines, by=by).write.mode("overwrite").partitionBy("table_name").parquet(folder)
+    return split_tables(spark.read.parquet(folder), by=by)
 
 
 def _plan_writer(folder: str):
