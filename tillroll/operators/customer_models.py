@@ -110,13 +110,15 @@ _INT_MAX = 2**31 - 1
 def _user_ids(customers: DataFrame) -> DataFrame:
     """An int id per customer for ALS: the customer number itself when every one fits an int.
 
-    Otherwise a dense index assigned by ``zipWithIndex``, which numbers rows
-    partition by partition without moving them to one task.
+    Otherwise a dense index assigned by ``zipWithIndex`` over the sorted
+    ids, which numbers rows partition by partition without moving them to
+    one task.
     """
     bounds = customers.agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).first()
     if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= _INT_MAX):
         return customers.select("customer_id", F.col("customer_id").cast("int").alias("user"))
-    indexed = customers.rdd.map(lambda r: r[0]).zipWithIndex()
+    # Sorted first, so a recomputed partition gets the same numbers.
+    indexed = customers.orderBy("customer_id").rdd.map(lambda r: r[0]).zipWithIndex()
     return customers.sparkSession.createDataFrame(indexed, "customer_id bigint, user bigint").select(
         "customer_id", F.col("user").cast("int").alias("user")
     )
