@@ -7,6 +7,8 @@ sketch or aggregate pass and are used as scalar subqueries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -153,7 +155,13 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int =
 
 
 def _days_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / 86_400_000_000.0
+    """Days between two zone-less timestamps, with no time-zone conversion."""
+    return F.timestamp_diff("MICROSECOND", earlier, later) / 86_400_000_000.0
+
+
+def _micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), c)
 
 
 def _repeat_features(wh: WarehouseTables) -> DataFrame:
@@ -210,8 +218,8 @@ def repeat_purchase_model(spark: SparkSession, wh: WarehouseTables, seed: int =
     feats = _repeat_features(wh)
     latest = feats.agg(F.max("invoice_date")).scalar()
     labelled = feats.where(F.col("invoice_date") <= F.timestamp_add("DAY", F.lit(-REPEAT_WINDOW_DAYS), latest))
-    split = labelled.agg(F.percentile_approx(F.unix_micros(F.col("invoice_date").cast("timestamp")), 0.8, 10000)).scalar()
-    stamp = F.unix_micros(F.col("invoice_date").cast("timestamp"))
+    split = labelled.agg(F.percentile_approx(_micros(F.col("invoice_date")), 0.8, 10000)).scalar()
+    stamp = _micros(F.col("invoice_date"))
     train, test = labelled.where(stamp <= split), labelled.where(stamp > split)
     assembler = VectorAssembler(inputCols=["log_value", "prior_orders", "days_since_prior", "month"], outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)]).fit(train)
