@@ -248,21 +248,21 @@ def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir:
     plan = loading.plan_load(
         spark, with_batch(batch), store.tables(), [SINGLE_BATCH], cascade=False, materialize=_plan_writer(stage_dir)
     )
-    _stage(plan, stage_dir, False)
     violations = loading.plan_violations(plan)
     violations.drop(BATCH).write.mode("overwrite").parquet(f"{work_dir}/violations")
     counts = _plan_counts(plan)
-    plan.release()
     by_table = {
         r["table_name"]: r["count"]
         for r in spark.read.parquet(f"{work_dir}/violations").groupBy("table_name").count().collect()
     }
     total = sum(by_table.values())
     if total == 0:
+        _stage(plan, stage_dir, False)
         tag = uuid.uuid4().hex[:8]
         publish(spark, store, stage_dir, counts, [SINGLE_BATCH], f"{work_dir}/progress-{tag}", tag)
     else:
         log.warning("load refused: %d violations %s", total, by_table)
+    plan.release()
     files.delete_own(spark, stage_dir)
     data = [
         (n, 0 if total else counts.get((SINGLE_BATCH, n), [0, 0])[0], int(by_table.get(n, 0))) for n in TABLE_NAMES
