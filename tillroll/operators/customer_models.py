@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,21 +109,23 @@ def product_demand_forecast(orders: DataFrame, order_items: DataFrame, months: i
 _INT_MAX = 2**31 - 1
 
 
-def _user_ids(customers: DataFrame) -> DataFrame:
-    """An int id per customer for ALS: the customer number itself when every one fits an int.
+def _dense_ids(keys: DataFrame, column: str, id_column: str) -> DataFrame:
+    """Number distinct keys 0, 1, 2, ... without moving them to one task or the driver.
 
-    Otherwise a dense index assigned by ``zipWithIndex`` over the sorted
-    ids, which numbers rows partition by partition without moving them to
-    one task.
+    ``zipWithIndex`` numbers rows partition by partition; sorting first keeps
+    the numbering the same when a lost partition is recomputed.
     """
+    indexed = keys.orderBy(column).rdd.map(lambda r: r[0]).zipWithIndex()
+    ddl = f"{column} {dict(keys.dtypes)[column]}, {id_column} bigint"
+    return keys.sparkSession.createDataFrame(indexed, ddl).select(column, F.col(id_column).cast("int").alias(id_column))
+
+
+def _user_ids(customers: DataFrame) -> DataFrame:
+    """An int id per customer for ALS: the customer number itself when every one fits an int."""
     bounds = customers.agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).first()
     if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= _INT_MAX):
         return customers.select("customer_id", F.col("customer_id").cast("int").alias("user"))
-    # Sorted first, so a recomputed partition gets the same numbers.
-    indexed = customers.orderBy("customer_id").rdd.map(lambda r: r[0]).zipWithIndex()
-    return customers.sparkSession.createDataFrame(indexed, "customer_id bigint, user bigint").select(
-        "customer_id", F.col("user").cast("int").alias("user")
-    )
+    return _dense_ids(customers, "customer_id", "user")
 
 
 def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
@@ -136,11 +138,9 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int =
         .groupBy("customer_id", "stock_code")
         .agg(F.sum("quantity").cast("double").alias("units"))
     )
-    indexer = StringIndexer(inputCol="stock_code", outputCol="item").fit(bought)
-    ids = _user_ids(bought.select("customer_id").distinct())
-    ratings = indexer.transform(bought).join(ids, "customer_id").select(
-        "user", F.col("item").cast("int").alias("item"), "units"
-    )
+    users = _user_ids(bought.select("customer_id").distinct())
+    items = _dense_ids(bought.select("stock_code").distinct(), "stock_code", "item")
+    ratings = bought.join(users, "customer_id").join(items, "stock_code").select("user", "item", "units")
     als = ALS(
         userCol="user", itemCol="item", ratingCol="units", implicitPrefs=True, rank=10, maxIter=10,
         regParam=0.1, alpha=1.0, coldStartStrategy="drop", seed=seed,
@@ -148,10 +148,9 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int =
     model = als.fit(ratings)
     recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "r"))
     ranked = recs.select(
-        "user", (F.col("pos") + 1).alias("rank"), F.col("r.item").cast("double").alias("item"), F.col("r.rating").alias("score")
+        "user", (F.col("pos") + 1).alias("rank"), F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
     )
-    labels = IndexToString(inputCol="item", outputCol="stock_code", labels=indexer.labels)
-    return labels.transform(ranked).join(ids, "user").select("customer_id", "rank", "stock_code", F.col("score").cast("double"))
+    return ranked.join(items, "item").join(users, "user").select("customer_id", "rank", "stock_code", "score")
 
 
 def _days_between(later: Column, earlier: Column) -> Column:
