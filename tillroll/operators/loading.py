@@ -150,7 +150,7 @@ def _availability(new_rows: DataFrame, stored: DataFrame, key: str, cascade: boo
     inserted); otherwise any new parent row counts.
     """
     ready_when = F.col("inserted") if cascade else F.lit(True)
-    new = new_rows.groupBy(key).agg(F.min(F.when(ready_when, F.col(BATCH))).alias("ready"), F.lit(False).alias("stored"))
+    new = new_rows.groupBy(key).agg(F.min(F.when(ready_when, F.col(BATCH))).alias("ready")).withColumn("stored", F.lit(False))
     old = _stored_keys(stored, key).select(key, F.lit(None).cast("string").alias("ready"), F.lit(True).alias("stored"))
     return new.unionByName(old).groupBy(key).agg(F.min("ready").alias("ready"), F.max("stored").alias("stored"))
 
