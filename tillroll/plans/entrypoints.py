@@ -25,7 +25,13 @@ from tillroll.operators import (
 )
 from tillroll.plans import load_job, transform_job
 from tillroll.session import scratch_dir
-from tillroll.sources.tables import read_invoice_lines, read_landed_warehouse, read_table_stream
+from tillroll.sources.tables import (
+    INVOICE_LINES,
+    read_invoice_lines,
+    read_landed_warehouse,
+    read_table,
+    read_table_stream,
+)
 from tillroll.streaming import jobs as stream_jobs
 from tillroll.sources.jdbc_warehouse import DERBY_DRIVER, JdbcWarehouse, embedded_derby_url
 from tillroll.sources.warehouse import ParquetWarehouse
@@ -97,7 +103,8 @@ def preview_modelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_extract_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per raw column, ranked, with the extract's row count."""
-    return profiling.raw_extract_profile(read_invoice_lines(spark, tables_dir))
+    # One aggregation pass combines on the map side; spreading the scan first would only add a shuffle.
+    return profiling.raw_extract_profile(read_table(spark, tables_dir, INVOICE_LINES))
 
 
 def raw_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
