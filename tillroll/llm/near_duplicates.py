@@ -162,6 +162,12 @@ def _between_components(members: DataFrame, busy: DataFrame, component: DataFram
     return x.join(y, on & once & _likely("x", "y") & ~earlier).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, less those whose group keeps another one."""
+    dropped = near_duplicate_groups(documents).where("NOT kept").select("doc_id")
+    return documents.join(stored(dropped), "doc_id", "left_anti").select(documents.columns)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicate_groups(read_documents(spark, tables_dir))

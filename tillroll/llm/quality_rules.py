@@ -48,17 +48,17 @@ def _repeated_words(windows: str, ordered: str) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(F.aggregate(places, start, step, lambda acc: acc["covered"]))
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and word, symbol, line and repetition counts of every whole text (null: no words)."""
+def text_statistics(documents: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """The ``carried`` column and word, symbol, line and repetition counts of every whole text (null: no words)."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0)
-    split = documents.select("doc_id", text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), lines.alias("lines"))
+    split = documents.select(carried, text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), lines.alias("lines"))
     window = lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
     windowed = split.select("*", F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), window).alias("windows"))
     ordered = windowed.select("*", F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))).alias("ordered"))
     letters = F.array_join("words", "")
     return ordered.select(
-        "doc_id",
+        carried,
         F.size("words").cast("long").alias("n_words"),
         F.length(letters).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -112,6 +112,19 @@ def posteriors(patterns: dict[str, int]) -> dict[str, float]:
     return good
 
 
+def _rated(voted: DataFrame, patterns: dict[str, int]) -> DataFrame:
+    found = F.lit(None).cast("double")
+    if patterns:
+        found = F.create_map(*[F.lit(x) for item in posteriors(patterns).items() for x in item])[F.col("votes")]
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
+    out = voted.withColumn("base_failed", failed).withColumn("quality", found)
+    return out.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= MIN_POSTERIOR))
+
+
+def _pattern_counts(voted: DataFrame) -> dict[str, int]:
+    return {row["votes"]: row["count"] for row in voted.groupBy("votes").count().collect()}
+
+
 def rate_quality(documents: DataFrame) -> DataFrame:
     """Per document: its text statistics, ``base_failed``, the ``quality`` posterior and the verdict ``kept``.
 
@@ -122,13 +135,18 @@ def rate_quality(documents: DataFrame) -> DataFrame:
     give no rows.
     """
     voted = stored(_votes(text_statistics(documents)))
-    patterns = {row["votes"]: row["count"] for row in voted.groupBy("votes").count().collect()}
-    found = F.lit(None).cast("double")
-    if patterns:
-        found = F.create_map(*[F.lit(x) for item in posteriors(patterns).items() for x in item])[F.col("votes")]
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
-    out = voted.withColumn("base_failed", failed).withColumn("quality", found)
-    return out.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= MIN_POSTERIOR))
+    return _rated(voted, _pattern_counts(voted))
+
+
+def keep_good_documents(documents: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that ``rate_quality`` keeps.
+
+    Statistics are computed once to learn from and once to filter by, so the
+    texts are never shuffled to meet their verdicts.
+    """
+    patterns = _pattern_counts(_votes(text_statistics(documents)))
+    voted = _votes(text_statistics(documents.select("text", F.struct("*").alias("row")), "row"))
+    return _rated(voted, patterns).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

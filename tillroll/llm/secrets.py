@@ -86,7 +86,7 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     if not _scanners:
         _scanners.append(SecretScanner())
     scanner = _scanners[0]
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("is_base", pa.bool_())])
     for batch in batches:
         spans = []
         for text in batch["text"]:
@@ -95,32 +95,35 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for start, number, end in scanner.scan(data):
                 # Secrets are ASCII, so their length in bytes is that in characters.
                 char, byte = char + len(data[byte:start].decode()), start
-                rows.append({"kind": scanner.rules[number].kind, "start": char, "end": char + end - start})
+                kind = scanner.rules[number].kind
+                rows.append({"kind": kind, "start": char, "end": char + end - start, "is_base": kind in COUNTED})
             spans.append(rows)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:
-    """Per document the ``spans`` (kind, start, end) of its secrets, in code points, by start.
+    """Per document the ``spans`` (kind, start, end, is_base) of its secrets, in code points, by start.
+
+    ``is_base`` marks the kinds that are counted per document.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Null and empty
     texts have none. Repeated rows and rows without an id are scanned one by one;
     no rows give no rows.
     """
-    return map_batches(documents.select("doc_id", "text"), _scan_batches, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+    return map_batches(documents.select("doc_id", "text"), _scan_batches, "doc_id long, spans array<struct<kind: string, start: long, end: long, is_base: boolean>>")
 
 
-def span_digests(found: DataFrame, counted: list[str]) -> DataFrame:
-    """Counts of the kinds in ``counted``, a hash of their spans, and all ``spans`` as text."""
+def span_digests(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts by kind and a hash of the base spans, and all ``spans`` as text."""
 
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def of(*kinds):
-        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["is_base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
 
-    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in counted]
-    return found.select("doc_id", *counts, F.sha2(written(of(*counted)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    base = F.filter("spans", lambda s: s["is_base"])
+    return found.select("doc_id", *map(count, kinds), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
