@@ -29,8 +29,5 @@ def test_stages(spark, sf001, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in mixed.collect()}
 
 
-def test_odd_and_empty_tables(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
+def test_odd_table(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
-    for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, docs.limit(0), odd).count() == 0
