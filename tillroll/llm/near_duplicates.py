@@ -7,9 +7,9 @@ a candidate's similarity, corrected for bits that agree by chance. Candidates
 that the estimate cannot rule out are confirmed on their full shingle sets.
 
 A bucket never yields all its pairs. First its members are compared with its
-smallest id only, which links almost every group of copies. Pairs that could
-still join two different components are compared afterwards, so no link between
-components is lost. A pair at the similarity threshold misses every band with
+smallest id only, which links almost every group of copies. Documents that share
+a bucket with another component are compared with all of that component
+afterwards, so no link between components is lost, and only links leave the join. A pair at the similarity threshold misses every band with
 a probability of 5 in a million.
 """
 
@@ -94,13 +94,17 @@ def _likely(a: str, b: str) -> Column:
     return (100 * small >= MIN_SIMILARITY_PCT * large) & (estimated_similarity(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= MIN_ESTIMATE)
 
 
+def _similar(a: str, b: str) -> Column:
+    """Whether two columns of full shingle sets are similar enough."""
+    both = F.size(F.array_intersect(a, b))
+    return 100 * both >= MIN_SIMILARITY_PCT * (F.size(a) + F.size(b) - both)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    union = F.size("sa") + F.size("sb") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= MIN_SIMILARITY_PCT * union).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(_similar("sa", "sb")).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -134,7 +138,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     likely = to_leader.join(busy.alias("x"), F.col("a") == F.col("x.id")).join(busy.alias("y"), F.col("b") == F.col("y.id")).where(_likely("x", "y"))
     links = stored(_confirmed(likely.select("a", "b"), sets))
     component = stored(connected_components(links))
-    links = links.union(_confirmed(_between_components(members, busy, component), sets))
+    links = links.union(_links_between_components(members, busy, sets, component))
     component = connected_components(links)
 
     group = first_of.join(component, "id", "left").select("d0", "d1", F.coalesce("component", "id").alias("component"))
@@ -144,22 +148,30 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     return out.select("doc_id", "n_shingles", component_id.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _between_components(members: DataFrame, busy: DataFrame, component: DataFrame) -> DataFrame:
-    """Likely pairs (a, b) of one bucket that lie in different components, each pair once.
+def _links_between_components(members: DataFrame, busy: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
+    """Links (a, b) that join different components whose members share a bucket.
 
-    Each bucket's most frequent component is its home. A pair across components
-    has at least one member outside the home, so only those look for partners.
+    Each bucket's most frequent component is its home. Members from elsewhere
+    visit the home and are compared with everyone in it, each visitor once per
+    home however many buckets they share. Pairs of visitors to one bucket are
+    few; the first band that they share compares them.
     """
-    rows = members.join(component, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("component"))
+    placed = busy.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = members.join(placed.select("id", "component"), "id").select("band", "key", "id", "component")
     counts = rows.groupBy("band", "key", "component").count()
     home = counts.groupBy("band", "key").agg(F.max_by("component", F.struct("count", "component")).alias("home"), F.count("*").alias("n")).where("n > 1").drop("n")
-    mixed = stored(rows.join(home, ["band", "key"]).join(busy, "id"))
-    x, y = mixed.where("component <> home").alias("x"), mixed.alias("y")
-    once = (F.col("y.component") == F.col("y.home")) | (F.col("x.id") < F.col("y.id"))
-    # A pair meets in every band that it shares; the first of them reports it.
+    visitors = stored(rows.join(home, ["band", "key"]).where("component <> home"))
+
+    everyone = stored(placed.join(sets, "id"))
+    guests = visitors.select("id", "home").distinct().join(everyone.drop("component"), "id").alias("x")
+    to_home = guests.join(everyone.alias("y"), (F.col("x.home") == F.col("y.component")) & _likely("x", "y") & _similar("x.shingles", "y.shingles"))
+
+    x, y = (visitors.join(busy, "id").alias(name) for name in ("x", "y"))
     earlier = F.arrays_overlap(F.slice("x.bands", 1, F.col("x.band")), F.slice("y.bands", 1, F.col("x.band")))
-    on = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-    return x.join(y, on & once & _likely("x", "y") & ~earlier).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    same_bucket = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
+    likely = x.join(y, same_bucket & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _likely("x", "y") & ~earlier)
+    ends = [F.col("x.id").alias("a"), F.col("y.id").alias("b")]
+    return to_home.select(*ends).union(_confirmed(likely.select(*ends), sets))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
