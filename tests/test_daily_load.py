@@ -142,3 +142,30 @@ def test_restart_skips_finished_days(spark):
         a = sorted(tuple(r) for r in full.read(name).collect())
         b = sorted(tuple(r) for r in part.read(name).collect())
         assert a == b, name
+
+
+class _Stopped(Exception):
+    """Raised where a load is made to stop."""
+
+
+@pytest.mark.parametrize("table", TABLE_NAMES)
+def test_restart_after_a_crash_inside_a_month(spark, loaded, table):
+    raw, full, report = loaded
+    store = ParquetWarehouse(spark, f"{scratch_dir(spark, 'test-crash')}/wh")
+    store.copy_from(_stored(spark))
+    work = scratch_dir(spark, "test-crash-work")
+    publish = store.publish
+
+    def stop_before(name, *args):
+        if name == table:
+            raise _Stopped
+        return publish(name, *args)
+
+    store.publish = stop_before
+    with pytest.raises(_Stopped):
+        load_job.load_extracts_in_order(spark, store, raw, work, f"{work}/progress")
+    store.publish = publish
+    resumed = load_job.load_extracts_in_order(spark, store, raw, work, f"{work}/progress")
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, report.collect()))
+    for name in TABLE_NAMES:
+        assert sorted(map(tuple, store.read(name).collect())) == sorted(map(tuple, full.read(name).collect())), name

@@ -14,15 +14,13 @@ def test_forecast_matches_least_squares(spark, sf0001):
     wh = read_landed_warehouse(spark, sf0001)
     got = {r["stock_code"]: r["forecast_units"] for r in customer_models.product_demand_forecast(wh.orders, wh.order_items).collect()}
     series = reports.product_monthly_units(wh.orders, wh.order_items).where(F.col("stock_code").isNotNull()).toPandas()
-    last = series["month_start"].max()
-    months = [(pd.Timestamp(last) - pd.DateOffset(months=11 - t)).date() for t in range(12)]
+    months = [m.date() for m in pd.date_range(series["month_start"].min(), series["month_start"].max(), freq="MS")]
+    assert set(got) == set(series["stock_code"])
     for code, rows in series.groupby("stock_code"):
         units = dict(zip(rows["month_start"], rows["units"].fillna(0)))
         y = np.array([float(units.get(m, 0)) for m in months])
-        if not y.any():
-            continue
-        slope, intercept = np.polyfit(np.arange(12), y, 1)
-        assert abs(got[code] - max(0.0, intercept + slope * 12)) < 1e-6 * max(1.0, abs(y).max())
+        slope, intercept = np.polyfit(np.arange(len(months)), y, 1)
+        assert abs(got[code] - max(0.0, intercept + slope * len(months))) < 1e-6 * max(1.0, abs(y).max())
 
 
 def test_repeat_features_match_per_customer_scan(spark, sf0001):
@@ -61,7 +59,7 @@ def test_recommendations_are_ranked(spark, sf0001):
 
 def test_dense_ids_for_customer_numbers_beyond_int_range(spark):
     big = spark.createDataFrame([(2**40 + i,) for i in (5, 1, 3)], "customer_id bigint")
-    ids = {r["customer_id"]: r["user"] for r in customer_models._user_ids(big).collect()}
+    ids = {r["customer_id"]: r["user"] for r in customer_models._dense_ids(big, "customer_id", "user").collect()}
     assert ids == {2**40 + 1: 0, 2**40 + 3: 1, 2**40 + 5: 2}
     small = spark.createDataFrame([(7,), (9,)], "customer_id bigint")
     assert {r["customer_id"]: r["user"] for r in customer_models._user_ids(small).collect()} == {7: 7, 9: 9}

@@ -10,7 +10,7 @@ import pytest
 
 from tillroll.operators import cleaning, modeling, reports
 from tillroll.session import scratch_dir
-from tillroll.sources.tables import read_folder_stream
+from tillroll.sources.tables import read_folder_stream, read_table, read_table_stream
 from tillroll.streaming import jobs
 
 COLS = (
@@ -79,3 +79,12 @@ def test_streams_survive_a_restart(spark, landing):
     same(jobs.read_clean_lines(spark, f"{work}/clean/out"), lines)
     months = {r["month_start"].month: r["orders_count"] for r in jobs.read_monthly_order_count(spark, f"{work}/months/out").collect()}
     assert months == {1: 1, 2: 2}
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "invoice_lines")
+    raw.repartition(5).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    for folder in (sf0001, str(tmp_path)):
+        query = read_table_stream(spark, folder, "invoice_lines").writeStream.format("memory").queryName("landed").trigger(availableNow=True).start()
+        query.awaitTermination(120)
+        assert spark.table("landed").count() == raw.count()

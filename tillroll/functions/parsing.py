@@ -16,7 +16,10 @@ from tillroll.specs import MISSING_TOKENS
 UNICODE_WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 # Day-first till time, d/M/yyyy H:mm with optional :ss, as capture groups.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2}(?::\d{2})?)$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2}(?::\d{2})?)\z"
+
+# Decimal digits with an optional sign, fraction and exponent; no type suffixes or hexadecimals.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # Wide enough for any bigint integer part plus a fraction.
 _NUMBER_TYPE = "decimal(38,18)"
@@ -58,8 +61,9 @@ def parse_price(c: Column | str) -> Column:
     ``1.015`` gives 1.01 and ``0.005`` gives 0.00, as rounding ``x * 100`` to
     the nearest integer does. Non-numbers, NaN and infinities give null.
     """
-    x = _col(c).try_cast("double")
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    c = _col(c)
+    x = F.when(c.cast("string").rlike(NUMBER_PATTERN), c.try_cast("double"))
+    finite = x.isNotNull() & (F.abs(x) != F.lit(float("inf")))
     return F.when(finite, (F.rint(x * 100) / 100).try_cast("decimal(10,2)"))
 
 

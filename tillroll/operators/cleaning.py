@@ -42,6 +42,10 @@ CLEAN_COLUMNS = (
 )
 
 
+# Prefix of the columns that hold raw text with its missing-value spellings.
+AS_WRITTEN = "_raw_"
+
+
 class MissingColumnsError(ValueError):
     """The raw extract lacks columns the transform needs."""
 
@@ -62,13 +66,14 @@ def require_columns(raw: DataFrame, required=REQUIRED_RAW_COLUMNS) -> DataFrame:
 def prepare_raw(raw: DataFrame) -> DataFrame:
     """Standardize and check the header, then turn missing-value spellings into null.
 
-    A file without a ``Description`` column gets an all-null one. Lineage
-    columns are kept when present.
+    A file without a ``Description`` column gets an all-null one. The text as
+    written stays beside it, and lineage columns are kept when present.
     """
     df = require_columns(standardize_columns(raw))
     if "Description" not in df.columns:
         df = df.withColumn("Description", F.lit(None).cast("string"))
     cols = [missing_to_null(F.col(c).cast("string")).alias(c) for c in RAW_COLUMNS]
+    cols += [F.col(c).cast("string").alias(AS_WRITTEN + c) for c in RAW_COLUMNS]
     cols += [F.col(c) for c in LINEAGE_COLUMNS if c in df.columns]
     return df.select(*cols)
 
@@ -138,15 +143,15 @@ def clean_invoice_lines_from(annotated: DataFrame) -> DataFrame:
 
 
 def rejected_lines_full(raw: DataFrame) -> DataFrame:
-    """Every line cleaning drops, with all raw columns (missing values as null) and its reason."""
+    """Every line cleaning drops, with all raw columns as written and its reason."""
     return rejected_lines_from(annotate_lines(raw))
 
 
 def rejected_lines_from(annotated: DataFrame) -> DataFrame:
     """The rejected lines, with raw columns and reason, of already annotated raw lines."""
     df = _kept(annotated, rejected=True)
-    keep = [c for c in (*RAW_COLUMNS, *LINEAGE_COLUMNS) if c in df.columns]
-    return df.select(*keep, "reason")
+    written = [F.col(AS_WRITTEN + c).alias(c) for c in RAW_COLUMNS]
+    return df.select(*written, *[c for c in LINEAGE_COLUMNS if c in df.columns], "reason")
 
 
 def rejected_invoice_lines(raw: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from tillroll.operators.reports import invoice_values, product_monthly_units
 from tillroll.specs import WarehouseTables
 
 RFM_QUANTILES = [0.2, 0.4, 0.6, 0.8]
-FORECAST_MONTHS = 12
 REPEAT_WINDOW_DAYS = 90
 
 
@@ -75,16 +74,18 @@ def customer_rfm_segments(wh: WarehouseTables) -> DataFrame:
     return scored.withColumn("segment", segment)
 
 
-def product_demand_forecast(orders: DataFrame, order_items: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:
-    """Next month's units per product from a least-squares trend over the last ``months`` months.
+def product_demand_forecast(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Next month's units per product from a least-squares trend over the whole history.
 
-    Months without sales count as zero. The fit needs only five sums per
+    The history runs from the first month with any sale to the last; a product's
+    months without sales in it count as zero. The fit needs only five sums per
     product, so it is one grouped aggregation; the forecast is never below 0.
     """
-    series = product_monthly_units(orders, order_items).where(F.col("stock_code").isNotNull())
-    last = series.agg(F.max("month_start")).scalar()
-    t = (months - 1) - F.months_between(F.lit(last), F.col("month_start")).cast("int")
-    window = series.withColumn("t", t).where(F.col("t") >= 0)
+    series = product_monthly_units(orders, order_items).where(F.col("stock_code").isNotNull() & F.col("month_start").isNotNull())
+    first, last = series.agg(F.min("month_start"), F.max("month_start")).first()
+    months = 1 if first is None else 12 * (last.year - first.year) + last.month - first.month + 1
+    t = (months - 1) - F.months_between(F.lit(last).cast("date"), F.col("month_start")).cast("int")
+    window = series.withColumn("t", t)
     y = F.coalesce(F.col("units"), F.lit(0)).cast("double")
     n = float(months)
     sum_t = n * (n - 1) / 2
@@ -94,11 +95,11 @@ def product_demand_forecast(orders: DataFrame, order_items: DataFrame, months: i
         F.sum(y * F.col("t")).alias("sum_ty"),
         F.sum(F.when(F.col("t") == months - 1, y)).alias("last_month_units"),
     )
-    slope = (F.lit(n) * F.col("sum_ty") - F.lit(sum_t) * F.col("sum_y")) / F.lit(n * sum_tt - sum_t * sum_t)
+    slope = (F.lit(n) * F.col("sum_ty") - F.lit(sum_t) * F.col("sum_y")) / F.lit(n * sum_tt - sum_t * sum_t or 1.0)
     intercept = (F.col("sum_y") - slope * F.lit(sum_t)) / F.lit(n)
     return fit.select(
         "stock_code",
-        F.add_months(F.lit(last), 1).alias("forecast_month"),
+        F.add_months(F.lit(last).cast("date"), 1).alias("forecast_month"),
         F.greatest(intercept + slope * F.lit(n), F.lit(0.0)).alias("forecast_units"),
         (F.col("sum_y") / F.lit(n)).alias("avg_monthly_units"),
         F.coalesce("last_month_units", F.lit(0.0)).alias("last_month_units"),
@@ -106,8 +107,6 @@ def product_demand_forecast(orders: DataFrame, order_items: DataFrame, months: i
     )
 
 
-_INT_MAX = 2**31 - 1
-
 
 def _dense_ids(keys: DataFrame, column: str, id_column: str) -> DataFrame:
     """Number distinct keys 0, 1, 2, ... without moving them to one task or the driver.
@@ -120,14 +119,6 @@ def _dense_ids(keys: DataFrame, column: str, id_column: str) -> DataFrame:
     return keys.sparkSession.createDataFrame(indexed, ddl).select(column, F.col(id_column).cast("int").alias(id_column))
 
 
-def _user_ids(customers: DataFrame) -> DataFrame:
-    """An int id per customer for ALS: the customer number itself when every one fits an int."""
-    bounds = customers.agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).first()
-    if bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] <= _INT_MAX):
-        return customers.select("customer_id", F.col("customer_id").cast("int").alias("user"))
-    return _dense_ids(customers, "customer_id", "user")
-
-
 def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Top ``k`` products per customer from implicit-feedback ALS on units bought."""
     bought = (
@@ -138,7 +129,7 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, k: int =
         .groupBy("customer_id", "stock_code")
         .agg(F.sum("quantity").cast("double").alias("units"))
     )
-    users = _user_ids(bought.select("customer_id").distinct())
+    users = _dense_ids(bought.select("customer_id").distinct(), "customer_id", "user")
     items = _dense_ids(bought.select("stock_code").distinct(), "stock_code", "item")
     ratings = bought.join(users, "customer_id").join(items, "stock_code").select("user", "item", "units")
     als = ALS(

@@ -74,6 +74,7 @@ def _plan_writer(folder: str):
 
 
 GROUP = "commit_group"
+PLAN_SUFFIX = ".plan"
 
 
 def commit_group(batch_id: str) -> str:
@@ -180,6 +181,26 @@ def publish(
         files.write_text(spark, _marker(progress_dir, group, members[0]), "\n".join(lines) + "\n")
 
 
+def _plan_record(stage_dir: str, load_tag: str, batches: list[str], counts: dict[tuple[str, str], list[int]]) -> str:
+    listed = [[*key, *value] for key, value in counts.items()]
+    return json.dumps({"stage_dir": stage_dir, "load_tag": load_tag, "batches": batches, "counts": listed})
+
+
+def finish_recorded_plans(spark: SparkSession, store, progress_dir: str) -> None:
+    """Publish what an earlier load planned and staged but did not finish.
+
+    Planning those batches again would see the tables it had already published,
+    which hold rows of later days, and so keep rows that belong set aside.
+    """
+    for name in files.list_names(spark, progress_dir):
+        if name.endswith(PLAN_SUFFIX):
+            plan = json.loads(files.read_text(spark, f"{progress_dir}/{name}"))
+            done = finished_batches(spark, progress_dir)
+            left = [b for b in plan["batches"] if b not in done]
+            counts = {(b, table): [inserted, aside] for b, table, inserted, aside in plan["counts"]}
+            publish(spark, store, plan["stage_dir"], counts, left, progress_dir, plan["load_tag"])
+
+
 def load_batches(
     spark: SparkSession,
     store: ParquetWarehouse,
@@ -192,9 +213,12 @@ def load_batches(
 ) -> DataFrame:
     """Quarantining insert-only load of many batches, in order, into ``store``.
 
-    Returns the recorded counts of every finished batch.
+    The finished plan is recorded before anything is published. A load that
+    stopped in between is completed from that record first. Returns the recorded
+    counts of every finished batch.
     """
     store.ensure_tables()
+    finish_recorded_plans(spark, store, progress_dir)
     done = finished_batches(spark, progress_dir)
     todo = [b for b in batches if b not in done]
     if todo:
@@ -205,8 +229,10 @@ def load_batches(
         _stage(plan, stage_dir, len(todo) > 1)
         counts = _plan_counts(plan)
         plan.release()
+        files.write_text(spark, f"{progress_dir}/{load_tag}-{first}{PLAN_SUFFIX}", _plan_record(stage_dir, load_tag, todo, counts))
         publish(spark, store, stage_dir, counts, todo, progress_dir, load_tag, tables)
-        files.delete_own(spark, stage_dir)
+        if tables == TABLE_NAMES:
+            files.delete_own(spark, stage_dir)
     return read_progress(spark, progress_dir)
 
 

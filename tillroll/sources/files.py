@@ -27,14 +27,15 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a file or folder; a folder move is one atomic step on HDFS and local disks."""
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder, or raise; a folder move is one atomic step on HDFS and local disks, not on object stores."""
     fs, p = _path(spark, src)
     _, q = _path(spark, dst)
     parent = q.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return bool(fs.rename(p, q))
+    if not fs.rename(p, q):
+        raise OSError(f"could not move {src} to {dst}")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -45,6 +46,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file (a marker)."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker), replacing any earlier one."""
     fs, p = _path(spark, path)

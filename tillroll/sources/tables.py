@@ -24,23 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_over_cores(df: DataFrame, *key: str) -> DataFrame:
-    """Hash-partition a scan that has fewer partitions than the cluster has cores.
-
-    Parsing raw text is CPU-bound; an extract landed as one or two large row
-    groups would otherwise be cleaned by one or two tasks. Hashing on the
-    line identity keeps the split deterministic when a task is retried. A
-    large input already has many partitions and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df
-
-
 def read_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw extract lines (all text, plus ``src_file`` and ``src_line``)."""
-    return spread_over_cores(read_table(spark, folder, INVOICE_LINES), "src_file", "src_line")
+    return read_table(spark, folder, INVOICE_LINES)
 
 
 def read_landed_warehouse(spark: SparkSession, folder: str, prefix: str = WAREHOUSE_PREFIX) -> WarehouseTables:
@@ -55,14 +41,15 @@ def read_landed_warehouse(spark: SparkSession, folder: str, prefix: str = WAREHO
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed table read as a stream of arriving files.
 
-    New files matching ``<name>.parquet`` in ``folder`` are picked up as they
-    land; ``files_per_batch`` caps how many go into one micro-batch.
+    The table may be one file or a folder of part files; new ones are picked up
+    as they land. ``files_per_batch`` caps how many go into one micro-batch.
     """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    # A stream takes a single file only as a match of a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:

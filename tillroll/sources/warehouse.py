@@ -86,7 +86,8 @@ class ParquetWarehouse:
         """Make a fully written folder visible as a segment, in one rename."""
         if self.has_segment(name, segment):
             return False
-        return files.rename(self.spark, staged_dir, self.segment_dir(name, segment))
+        files.rename(self.spark, staged_dir, self.segment_dir(name, segment))
+        return True
 
     def copy_from(self, tables: WarehouseTables, segment: str = "0-initial") -> None:
         """Fill an empty warehouse with the given tables' rows, parents first."""
