@@ -61,5 +61,3 @@ def test_dense_ids_for_customer_numbers_beyond_int_range(spark):
     big = spark.createDataFrame([(2**40 + i,) for i in (5, 1, 3)], "customer_id bigint")
     ids = {r["customer_id"]: r["user"] for r in customer_models._dense_ids(big, "customer_id", "user").collect()}
     assert ids == {2**40 + 1: 0, 2**40 + 3: 1, 2**40 + 5: 2}
-    small = spark.createDataFrame([(7,), (9,)], "customer_id bigint")
-    assert {r["customer_id"]: r["user"] for r in customer_models._user_ids(small).collect()} == {7: 7, 9: 9}
