@@ -146,7 +146,10 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     """
     patterns = _pattern_counts(_votes(text_statistics(documents)))
     voted = _votes(text_statistics(documents.select("text", F.struct("*").alias("row")), "row"))
-    return _rated(voted, patterns).where("kept").select("row.*")
+    # A filter on the partition number, which Catalyst does not push down, keeps
+    # the statistics from being copied into the filter and computed over and over.
+    rated = _rated(voted, patterns).select("row", "kept", F.spark_partition_id().alias("part"))
+    return rated.where("kept AND part >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
