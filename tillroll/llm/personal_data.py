@@ -212,7 +212,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             spans = []
             for text in batch["text"].to_pylist():
                 known = rule_spans(text or "")
-                spans.append([{"kind": KINDS[s.kind], "start": s.start, "end": s.end, "is_base": s in known} for s in field.spans(text or "", known)])
+                of_rules = set(known)
+                spans.append([{"kind": KINDS[s.kind], "start": s.start, "end": s.end, "is_base": s in of_rules} for s in field.spans(text or "", known)])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
 
     return map_batches(documents.select("doc_id", "text"), find, "doc_id long, spans array<struct<kind: string, start: long, end: long, is_base: boolean>>")
