@@ -7,8 +7,10 @@ have equal ids wherever they occur.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
+import struct
 from collections.abc import Callable
 
 import regex
@@ -16,18 +18,18 @@ from tokenizers import Tokenizer
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
-# Entries per worker in each of two generations; some 150 MB together.
-CACHED_PIECES, CACHED_WORDS = 100_000, 300_000
+# Entries per worker in each of two generations; some 170 MB together.
+CACHED_PIECES, CACHED_WORDS = 300_000, 100_000
 LONGEST_CACHED = 60
 # The vocabulary's published rule for splitting text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> str:
     """The letter that stands for each byte in the vocabulary: printable ones for themselves, the rest from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = (b for b in range(256) if b not in printable)
-    return {b: 256 + k for k, b in enumerate(others)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
 _BYTE_LETTERS = _byte_letters()
@@ -62,20 +64,27 @@ class PieceEncoder:
     def __init__(self, path: str):
         self._model = Tokenizer.from_file(path).model
         self._words = _Memo(self._word_ids, CACHED_WORDS)
-        self._after_blank = _Memo(lambda piece: self._piece_ids(" " + piece), CACHED_PIECES)
+        self._after_blank = _Memo(self._ids_after_blank, CACHED_PIECES)
 
     def _word_ids(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self._model.tokenize(letters)])
+        letters, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)
+        ids = [token.id for token in self._model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _piece_ids(self, piece: str) -> bytes:
         return b"".join([self._words[word] for word in WORDS.findall(piece)])
 
+    def _ids_after_blank(self, piece: str) -> bytes:
+        # Letters alone are a single word, so they need no splitting and no second place in memory.
+        return self._word_ids(" " + piece) if piece.isalpha() else self._piece_ids(" " + piece)
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none."""
         if not text:
             return b""
-        first, *rest = re.split(r"(?<=\S) ", text) if re.search(r"^ |\s ", text) else text.split(" ")
+        # Looking for the blank first is much faster than trying every white space.
+        blanks_meet = text[0] == " " or re.search(r" (?<=\s\s)", text)
+        first, *rest = re.split(r"(?<=\S) ", text) if blanks_meet else text.split(" ")
         return self._piece_ids(first) + b"".join(map(self._after_blank.__getitem__, rest))
 
 
