@@ -146,11 +146,12 @@ def transactions(records: DataFrame) -> DataFrame:
     """One row per capture with its request, answer and metadata records, and the page that a revisit refers to.
 
     The records of a capture meet in one aggregation over the id that they are
-    concurrent to; one that is missing is null.
+    concurrent to; one that is missing is null. Without a ``content`` column, which
+    is by far the widest, captures are joined by their headers alone.
     """
 
     def record(*kinds: str, fields: tuple[str, ...]):
-        return F.max(F.when(F.col("type").isin(*kinds), F.struct(*fields)))
+        return F.max(F.when(F.col("type").isin(*kinds), F.struct(*[f for f in fields if f in records.columns])))
 
     captures = records.groupBy("capture").agg(
         record("request", fields=("uri", "content")).alias("request"),
@@ -166,5 +167,6 @@ def transactions(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the whole ``pages`` table and report what the archives hold for each page."""
     files = write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), scratch_dir(spark, "archives"))
-    found = transactions(read_archives(files))
+    # Reading has checked every body against its digest, so the report needs only the headers.
+    found = transactions(read_archives(files).drop("content"))
     return found.select("metadata.page_id", "metadata.payload_bytes", F.col("answer.digest").alias("payload_digest"), F.col("answer.type").alias("record_type"), "refers_to")
