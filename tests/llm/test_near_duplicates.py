@@ -75,6 +75,16 @@ def test_chains_and_large_groups(spark):
     assert found(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))) == brute_force(rows)
 
 
+def test_short_texts_are_all_linked(spark):
+    """Made-up pairs of eight and seven words, with three of four shingles in common."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(0, 4000, 2):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(8)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:7]))]
+    assert found(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one\x0btwo "), (6, "two one"), (7, "É a b c d"), (8, "é a b c d"), (9, "word " * 50_000), (10, "WORD " * 7)]
     frame = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA + ", component_id string, id int")

@@ -1,9 +1,9 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Each distinct shingle set gets ``HASHES`` minima. Runs of ``BAND_ROWS`` minima
-form bands, whose buckets yield candidate pairs; of every minimum only the
-lowest ``KEPT_BITS`` bits are kept, packed into longs, and a bit count estimates
-a candidate's similarity, corrected for bits that agree by chance. Candidates
+form bands, whose buckets yield candidate pairs; of every minimum, scrambled,
+only the lowest ``KEPT_BITS`` bits are kept, packed into longs, and a bit count
+estimates a candidate's similarity, corrected for bits that agree by chance. Candidates
 that the estimate cannot rule out are confirmed on their full shingle sets.
 
 A bucket never yields all its pairs. First its members are compared with its
@@ -31,8 +31,8 @@ MIN_SIMILARITY_PCT = 75
 HASHES = 256
 BANDS, BAND_ROWS = 32, 4
 KEPT_BITS = 2
-# Estimates have a standard error of 0.033 at the threshold; this is over four of them below it.
-MIN_ESTIMATE = 0.61
+# Estimates have a standard error of 0.033 at the threshold; this is five of them below it, which one pair in two million misses.
+MIN_ESTIMATE = 0.58
 
 _SLOTS = 64 // KEPT_BITS
 _LOW_BITS = sum(1 << (KEPT_BITS * k) for k in range(_SLOTS))
@@ -50,6 +50,15 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def kept_bits(least: np.ndarray) -> np.ndarray:
+    """Of each minimum ``KEPT_BITS`` bits, as small numbers.
+
+    The low bits of a minimum depend on those of its shingle alone, alike for all
+    hash functions; scrambled, different minima agree independently.
+    """
+    return mix(least.astype(np.uint64)) & np.uint64(2**KEPT_BITS - 1)
+
+
 def _lists(rows: np.ndarray) -> pa.ListArray:
     n, width = rows.shape
     return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, pa.array(rows.ravel().view(np.int64)))
@@ -64,7 +73,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 least[i], sizes[i] = minima(shingles), len(shingles)
                 digests[i] = shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)
         bands = mix((least[:, : BANDS * BAND_ROWS].reshape(n, BANDS, BAND_ROWS) * _BAND_PLACE).sum(axis=2, dtype=np.uint64))
-        low = (least & np.uint32(2**KEPT_BITS - 1)).astype(np.uint64).reshape(n, -1, _SLOTS)
+        low = kept_bits(least).reshape(n, -1, _SLOTS)
         bits = (low << (np.arange(_SLOTS, dtype=np.uint64) * np.uint64(KEPT_BITS))).sum(axis=2, dtype=np.uint64)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), _lists(digests), _lists(bands), _lists(bits)], ["doc_id", "n_shingles", "digest", "bands", "bits"])
 
