@@ -12,7 +12,7 @@ import re
 
 import numpy as np
 
-from tillroll.llm.personal_data import KINDS, OTHER, Field, document_personal_data, find_personal_data, number_nodes, redact_personal_data, rule_spans
+from tillroll.llm.personal_data import KINDS, OTHER, Field, document_personal_data, find_personal_data, candidate_nodes, redact_personal_data, redacted, rule_spans
 from tillroll.llm.secrets import span_digests
 
 
@@ -61,7 +61,7 @@ def test_documents(spark, sf001, odd):
 def test_message_passing_is_exact_on_a_chain():
     field = Field({("3", "11+"): 20, ("4", "8"): 9, ("3", "8"): 5, ("2", "16"): 4, ("pair", "3,4"): 5, ("pair", "4,4"): 8})
     text = "12345678 then 87654321 and 11112222 or +1 555 010 2030"
-    nodes = number_nodes(text, rule_spans(text))
+    nodes = candidate_nodes(text, rule_spans(text))
     assert len(nodes) == 4
     own = [np.exp(field._node.get(n.shape, np.zeros(5))) if not n.is_known else np.eye(5)[n.span.kind] + 1e-6 for n in nodes]
     exact = np.zeros((4, 5))
@@ -77,9 +77,21 @@ def test_repeated_number_is_found_without_its_prefix(spark):
     frame = spark.createDataFrame([(*item, 0, "p") for item in texts.items()], "doc_id long, text string, spans int, kind string")
     found = {r.doc_id: r for r in span_digests(find_personal_data(frame), KINDS).collect()}
     assert found[1].spans == "phone:5:22,phone:33:45"
-    assert (found[1].n_phone, found[2].spans, found[3].spans) == (1, "", "")
+    assert (found[1].n_phone, found[2].spans, found[3].spans) == (1, "phone:0:12", "")
     redacted = {r.doc_id: r for r in redact_personal_data(frame).collect()}
     assert redacted[1].text == "call <phone> today, or <phone> again. Order 123456789 is ready."
-    assert (redacted[2].text, redacted[3].text, redacted[4].text, redacted[1].kind) == ("555-010-2030", None, "", "p")
+    assert (redacted[2].text, redacted[3].text, redacted[4].text, redacted[1].kind) == ("<phone>", None, "", "p")
     assert find_personal_data(frame.limit(0)).count() == redact_personal_data(frame.limit(0)).count() == 0
     assert OTHER == 4
+
+
+def test_form_alone_and_repeated_addresses():
+    field = Field({})
+    texts = {
+        "call (212) 555-0143 now": "call <phone> now",
+        "jane.doe (at) example.com": "<email>",
+        "jane.doe@example.com, jane.doe@example or jane.doe at example dot com": "<email>, <email> or <email>",
+        "user@host, 123456789 of 2024-01-15, look at example dot com": "user@host, 123456789 of 2024-01-15, look at example dot com",
+    }
+    for text, expected in texts.items():
+        assert redacted(text, field.spans(text, rule_spans(text))) == expected

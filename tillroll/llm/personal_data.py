@@ -2,10 +2,11 @@
 
 The rules find e-mail addresses, IP addresses, payment cards and phone numbers
 written in full. A mention that is written another way (a phone number without
-its country code, say) is found through its likeness to one of those: every
-number-like run of a text is a node with a label, neighbours in the text share a
-potential, and so do distant nodes whose last digits agree. Loopy message passing
-then settles the labels of a document together.
+its country code, or an address with "(at)") is found through its likeness to one
+of those, or through its form alone: every run of a text that looks like a number
+or an address is a node with a label, neighbours in the text share a potential, and
+so do distant nodes that name the same number or address. Digits grouped as in phone
+numbers speak for one. Loopy message passing then settles the labels of a document together.
 
 The potentials are log ratios of counts over all documents, with the rules' own
 spans as labels. What the rules miss is no proof of harmlessness, so the weight of
@@ -37,10 +38,18 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # A number of at least seven digits, in groups or not.
 _NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 _DIGIT = re.compile(r"[0-9]")
+# What stands for the @ of an address, and a domain after it whose dots may be written out too.
+_AT = re.compile(r"@|\x20?[\[({<]\x20?(?:at|AT|@)\x20?[\])}>]\x20?|\x20(?:at|AT)\x20(?=[A-Za-z0-9-]+\x20(?:dot|DOT)\x20)")
+_DOT = r"(?:\.|\x20?[\[({<]\x20?(?:dot|DOT|\.)\x20?[\])}>]\x20?|\x20(?:dot|DOT)\x20)"
+_HOST = re.compile(rf"([A-Za-z0-9-]+)((?:{_DOT}[A-Za-z0-9-]+)*)")
 
 # Numbers whose last digits agree are taken for one another.
 KEY_DIGITS = 7
 SAME_KEY_WEIGHT = 4.0
+# The form of national phone numbers, known without any example; others are learned from the rules' phone numbers.
+PHONE_FORMS = ["3-3-4", "1-3-3-4"]
+ADDRESS_FORM = "@"
+FORM_WEIGHT = 5.0
 MAX_NODE_WEIGHT = 2.5
 MAX_CHAIN_WEIGHT = 0.5
 ROUNDS = 10
@@ -87,32 +96,59 @@ def rule_spans(text: str) -> list[Span]:
 
 
 class Node(NamedTuple):
-    """A span with its look, the key that likens it to others, and whether a rule labelled it."""
+    """A span with its look, the key that likens it to others, whether a rule labelled it, and its form, if that tells anything."""
 
     span: Span
     shape: str
     key: str
     is_known: bool
-
-
-def number_nodes(text: str, known: list[Span]) -> list[Node]:
-    """Number-like runs of a text: those of the rules, and others that touch none of them."""
+    form: str = ""
+
+
+def phone_form(written: str) -> str:
+    """Lengths of a number's groups of digits, as in 3-3-4, without a country code; empty for a single group."""
+    groups = [str(len(g)) for g in re.findall("[0-9]+", written.replace("(0)", ""))][written.startswith("+") :]
+    return "-".join(groups) if 2 <= len(groups) <= 6 else ""
+
+
+def _address_nodes(text: str, known: list[Span]) -> Iterator[Node]:
+    """The rules' e-mail addresses, and what looks like one but touches none of them."""
+    for span in (s for s in known if s.kind == 0):
+        local, _, domain = text[span.start : span.end].lower().rpartition("@")
+        yield Node(span, "@", f"{local}@{domain.partition('.')[0]}", True)
+    taken, k, free = sorted((s.start, s.end) for s in known), 0, 0
+    for at in _AT.finditer(text):
+        before = text[free : at.start()]
+        start, host = free + len(before.rstrip(_LOCAL_PART)), _HOST.match(text, at.end())
+        free = at.end()
+        if start == at.start() or not host:
+            continue
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if k == len(taken) or taken[k][0] >= host.end():
+            # A plain "at" may be just the word, as in "look at example dot com".
+            form = ADDRESS_FORM if host[2] and at[0].strip().lower() != "at" else ""
+            yield Node(Span(start, OTHER, host.end()), "@other", f"{text[start : at.start()]}@{host[1]}".lower(), False, form)
+
+
+def candidate_nodes(text: str, known: list[Span]) -> list[Node]:
+    """Runs of a text that look like numbers or addresses: those of the rules, and others that touch none of them."""
+    nodes = list(_address_nodes(text, known))
     if not _DIGIT.search(text):
-        return []
-    spans, taken, k = [s for s in known if s.kind], sorted((s.start, s.end) for s in known), 0
-    reach = 0
+        return sorted(nodes)
+    spans = [s for s in known if s.kind]
+    taken, k, reach = sorted((s.start, s.end) for s in [*known, *(n.span for n in nodes)]), 0, 0
     for match in _NUMBER.finditer(text):
         while k < len(taken) and taken[k][0] < match.end():
             reach, k = max(reach, taken[k][1]), k + 1
         if reach <= match.start():
             spans.append(Span(match.start(), OTHER, match.end()))
-    nodes = []
-    for span in sorted(spans):
+    for span in spans:
         written = text[span.start : span.end]
         digits = re.sub("[^0-9]", "", written)
         marks = "".join(c for c in "+(.-" if c in written)
-        nodes.append(Node(span, f"{min(len(digits), 20)}{marks}", digits[-KEY_DIGITS:], span.kind != OTHER))
-    return nodes
+        nodes.append(Node(span, f"{min(len(digits), 20)}{marks}", digits[-KEY_DIGITS:], span.kind != OTHER, phone_form(written) if span.kind in (3, OTHER) and len(digits) <= 15 else ""))
+    return sorted(nodes)
 
 
 class Field:
@@ -124,6 +160,10 @@ class Field:
         for shape in {of for what, of in counts if what.isdigit()}:
             seen = np.array([counts.get((str(k), shape), 0) + 0.5 for k in labels])
             self._node[shape] = np.clip(np.log(seen / seen.max()), -MAX_NODE_WEIGHT, 0)
+        phones = {of: n for (what, of), n in counts.items() if what == "phone form"}
+        self._form = {form: (3, min(FORM_WEIGHT, np.log((n + 0.5) / (counts.get(("other form", form), 0) + 0.5)))) for form, n in phones.items()}
+        self._form = {form: (kind, weight) for form, (kind, weight) in self._form.items() if weight > 0}
+        self._form |= dict.fromkeys(PHONE_FORMS, (3, FORM_WEIGHT)) | {ADDRESS_FORM: (0, FORM_WEIGHT)}
         pairs = np.array([[counts.get(("pair", f"{a},{b}"), 0) + 1.0 for b in labels] for a in labels])
         expected = pairs.sum(1, keepdims=True) * pairs.sum(0, keepdims=True) / pairs.sum()
         self._chain = np.exp(np.clip(np.log(pairs / expected), -MAX_CHAIN_WEIGHT, MAX_CHAIN_WEIGHT))
@@ -142,6 +182,9 @@ class Field:
                 own[k] = np.eye(labels)[node.span.kind] + 1e-6
             elif node.shape in self._node:
                 own[k] = np.exp(self._node[node.shape])
+            if not node.is_known and node.form in self._form:
+                kind, weight = self._form[node.form]
+                own[k, kind] *= np.exp(weight)
         last: dict[str, int] = {}
         links = [(k, k + 1, self._chain) for k in range(n - 1)]
         for k, node in enumerate(nodes):
@@ -169,8 +212,8 @@ class Field:
 
     def spans(self, text: str, known: list[Span]) -> list[Span]:
         """The rules' spans and those that the field adds."""
-        nodes = number_nodes(text, known)
-        if not any(node.is_known for node in nodes) or all(node.is_known for node in nodes):
+        nodes = candidate_nodes(text, known)
+        if all(node.is_known for node in nodes):
             return known
         chances = self.probabilities(nodes)
         added = [Span(node.span.start, int(p[:OTHER].argmax()), node.span.end) for node, p in zip(nodes, chances, strict=True) if not node.is_known and p[:OTHER].max() >= MIN_PROBABILITY]
@@ -181,8 +224,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts: Counter = Counter()
     for batch in batches:
         for text in batch["text"]:
-            nodes = number_nodes(text.as_py(), rule_spans(text.as_py())) if text.is_valid else []
+            nodes = candidate_nodes(text.as_py(), rule_spans(text.as_py())) if text.is_valid else []
             counts.update((str(node.span.kind), node.shape) for node in nodes)
+            counts.update((f"{'phone' if node.is_known else 'other'} form", node.form) for node in nodes if node.form and node.form != ADDRESS_FORM)
             counts.update(("pair", f"{a.span.kind},{b.span.kind}") for a, b in zip(nodes, nodes[1:], strict=False))
     rows = [(*pair, n) for pair, n in counts.items()]
     columns = zip(*rows, strict=True) if rows else [[]] * 3
@@ -190,7 +234,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_field(documents: DataFrame) -> Field:
-    """The field's potentials from all documents; a few hundred summed counts reach the driver."""
+    """The field's potentials from all documents; a few thousand summed counts at most reach the driver."""
     counts = map_batches(documents.select("text"), _count_batches, "what string, of string, n long")
     return Field({(r["what"], r["of"]): r["total"] for r in counts.groupBy("what", "of").agg(F.sum("n").alias("total")).collect()})
 
