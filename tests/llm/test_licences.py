@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
+from tillroll.llm import licences
 from tillroll.llm.licences import PHRASES, LicenceScanner, SuffixAutomaton, document_licences, scan_licences
 
 
@@ -52,6 +54,19 @@ def test_edited_template_is_still_covered():
     assert [(s.label, s.start) for s in spans if s.covered >= 0.8] == [("bsd", 5)]
 
 
+def test_parts_and_whole_texts():
+    scanner = LicenceScanner()
+    texts = {f.stem: f.read_text() for f in (Path(licences.__file__).parent / "licence_texts").iterdir()}
+    for name, text in texts.items():
+        n_words, _, spans = scanner.scan("x " * 5 + text)
+        label = name.partition("_")[0]
+        longest = max((s for s in spans if s.covered >= 0.8), key=lambda s: s.end - s.start)
+        assert (longest.label, longest.start, longest.end) == (label, 5, n_words), name
+    for name, begin in (("mit", "THE SOFTWARE IS"), ("bsd_3", "THIS SOFTWARE IS")):
+        part = texts[name][texts[name].index(begin) :]
+        assert {s.label for s in scanner.scan(part)[2] if s.covered >= 0.8} == {name.partition("_")[0]}
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: "All rights; reserved! all RIGHTS reserved", 4: "cc-by " * 40_000, 5: "ccby é general public licenseß"}
     frame = spark.createDataFrame([(*item, 0, "p") for item in texts.items()], "doc_id long, text string, score int, labels string")

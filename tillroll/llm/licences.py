@@ -5,12 +5,16 @@ word, it always knows the longest run ending here that some template contains
 (the matching statistics). Long maximal matches that follow each other in the
 same template are chained over small gaps, and a template counts as found when a
 chain covers most of it. Short fixed phrases are counted wherever they stand.
+
+Whole licence texts are cut into passages, each a template, so that any longer part
+of a licence is found. Passages of one licence that follow each other are one span.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,12 +25,14 @@ from tillroll.llm.common import map_batches, read_documents
 WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 # Phrases whose every occurrence counts, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Opening words of common licences and the notices that name them, as (label, words).
+# Opening words of common licences, and notices that name them, as (label, words).
 TEMPLATES = [
     ("apache", "licensed under the apache license version 2 0"),
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-nd", "licensed under cc by nd 4 0"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
@@ -38,6 +44,7 @@ TEMPLATES = [
 MIN_MATCH_WORDS = 3
 MAX_GAP_WORDS = 4
 MIN_COVERED = 0.8
+PASSAGE_WORDS = 25
 
 
 class Match(NamedTuple):
@@ -57,6 +64,38 @@ class Span(NamedTuple):
     covered: float
 
 
+def licence_passages() -> list[tuple[str, list[bytes]]]:
+    """The texts in ``licence_texts`` in passages of about ``PASSAGE_WORDS`` words, with the licence that each file is named after."""
+    passages = []
+    for file in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        words = WORD_BYTES.findall(file.read_bytes().lower())
+        n = max(1, len(words) // PASSAGE_WORDS)
+        label = file.name.removesuffix(".txt").partition("_")[0]
+        passages += [(label, words[len(words) * k // n : len(words) * (k + 1) // n]) for k in range(n)]
+    return passages
+
+
+def joined_passages(found: list[Span]) -> list[Span]:
+    """Found passages joined by licence, less those inside a longer span of another licence, which shares their words."""
+    joined: list[Span] = []
+    for label in sorted({s.label for s in found}):
+        own: list[Span] = []
+        for span in sorted((s for s in found if s.label == label), key=lambda s: s.start):
+            if own and span.start - own[-1].end <= PASSAGE_WORDS:
+                own[-1] = own[-1]._replace(end=max(own[-1].end, span.end), covered=max(own[-1].covered, span.covered))
+            else:
+                own.append(span)
+        joined += own
+    kept: list[Span] = []
+    reach = longest = 0
+    for span in sorted(joined, key=lambda s: (s.start, -s.end)):
+        if span.end > reach or span.end - span.start == longest:
+            kept.append(span)
+        if span.end > reach:
+            reach, longest = span.end, span.end - span.start
+    return kept
+
+
 class SuffixAutomaton:
     """All runs of words of several templates."""
 
@@ -134,6 +173,8 @@ class LicenceScanner:
     def __init__(self, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES):
         self.phrases = [(label, phrase.encode().split()) for phrase, label in phrases.items()]
         self.templates = [(label, text.encode().split()) for label, text in templates]
+        self.n_notices = len(templates)
+        self.templates += licence_passages()
         self.automaton = SuffixAutomaton([words for _, words in [*self.templates, *self.phrases]])
         # Phrases that end a run are those at its state and at its suffixes.
         own = {self.automaton.find(words): (label, len(words)) for label, words in self.phrases}
@@ -177,7 +218,10 @@ class LicenceScanner:
                 chains[number] = first, start + length, end, covered + new
         found += [(number, first, end, covered) for number, (first, end, _, covered) in chains.items()]
         shares = [Span(self.templates[n][0], first, end, covered / len(self.templates[n][1])) for n, first, end, covered in found]
-        return sorted(shares, key=lambda s: (s.start, s.label))
+        passages = [s for s, (n, *_) in zip(shares, found, strict=True) if n >= self.n_notices]
+        notices = [s for s, (n, *_) in zip(shares, found, strict=True) if n < self.n_notices]
+        whole = joined_passages([s for s in passages if s.covered >= MIN_COVERED])
+        return sorted([*notices, *whole, *(s for s in passages if s.covered < MIN_COVERED)], key=lambda s: (s.start, s.label))
 
 
 _scanners: list[LicenceScanner] = []
