@@ -37,3 +37,10 @@ def test_odd_rows(spark, tmp_path):
             assert r.answer.content.decode() == (pages[r.metadata.page_id] or "")
         assert r.request.uri == (None if r.metadata.page_id == 1 else f"http://example.com/{r.metadata.page_id}%0D%0AX: y")
     assert transactions(read_archives(write_archives(frame.limit(0), f"file://{tmp_path}/b"))).count() == 0
+
+
+def test_pages_without_an_id_are_told_apart_by_url(spark, tmp_path):
+    rows = [(None, "http://example.com/a", None), (None, "http://example.com/b", None), (None, "http://example.com/b", "x" * 2000), (7, "http://example.com/b", "x" * 2000)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = transactions(read_archives(write_archives(frame, f"file://{tmp_path}/a"))).collect()
+    assert sorted((r.metadata.page_id or 0, r.request.uri, r.metadata.payload_bytes) for r in found) == sorted((p or 0, url, len(html or "")) for p, url, html in rows)

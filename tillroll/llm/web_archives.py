@@ -61,16 +61,16 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             yield head, content
 
 
-def _capture(page_id: int | None, url: str | None, html: bytes, original: int | None) -> Iterator[bytes]:
-    """The records of one page; ``original`` is the page that holds the same body."""
+def _capture(page_id: int | None, url: str | None, html: bytes, original: int | None, original_url: str | None) -> Iterator[bytes]:
+    """The records of one page; ``original`` is the page that holds the same body, at ``original_url``."""
     digest = hashlib.sha1(html).hexdigest()
-    own = _record_id(page_id, digest)
+    own = _record_id(page_id, url, digest)
     answer = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     yield record_bytes("request", _record_id(own, "request"), b"GET / HTTP/1.1\r\n\r\n", Concurrent_To=own, Target_URI=url)
     if original is None or original == page_id:
         yield record_bytes("response", own, answer + html, Target_URI=url, Payload_Digest=f"sha1:{digest}")
     else:
-        yield record_bytes("revisit", own, answer, Target_URI=url, Payload_Digest=f"sha1:{digest}", Refers_To=_record_id(original, digest), Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
+        yield record_bytes("revisit", own, answer, Target_URI=url, Payload_Digest=f"sha1:{digest}", Refers_To=_record_id(original, original_url, digest), Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     about = f"payload-length: {len(html)}\r\n" + (f"page-id: {page_id}\r\n" if page_id is not None else "")
     yield record_bytes("metadata", _record_id(own, "metadata"), about.encode(), Concurrent_To=own, Target_URI=url)
 
@@ -88,13 +88,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     body = F.coalesce("html", F.lit("")).cast("binary")
     whole = pages.select("page_id", "url", body.alias("html")).withColumn("digest", F.sha1("html"))
     large = whole.where((F.length("html") >= MIN_SHARED_BYTES) & F.col("page_id").isNotNull())
-    shared = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         name, out = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}.warc.gz", None
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("page_id", "url", "html", "original")), strict=True):
+            for row in zip(*(batch[c] for c in ("page_id", "url", "html", "original", "original_url")), strict=True):
                 if out is None:
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
@@ -104,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
 
-    placed = whole.join(shared, "digest", "left").select("page_id", "url", "html", F.when(F.col("page_id").isNotNull(), F.col("original")).alias("original"))
+    placed = whole.join(shared, "digest", "left").select("page_id", "url", "html", *(F.when(F.col("page_id").isNotNull(), F.col(f"original.{c}")).alias(name) for c, name in (("page_id", "original"), ("url", "original_url"))))
     return stored(map_batches(placed, write, "path string"))
 
 
