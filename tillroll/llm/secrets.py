@@ -1,4 +1,4 @@
-"""Secrets in documents: all rules scanned in one pass over the bytes by one automaton.
+"""Secrets in documents: the triggers of all rules found in one pass over the bytes by one automaton.
 
 Each rule has a trigger, a pattern that is part of everything it matches, and a
 full pattern. The triggers of all rules form one minimal automaton, whose
