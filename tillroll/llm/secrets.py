@@ -21,6 +21,11 @@ from tillroll.llm.common import map_batches, read_documents
 
 _ASSIGNED = r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?"""
 
+# A key up to its END line, past headers and empty lines, or else to the end of its base64 lines. Line breaks may be escaped.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+_BASE64 = r"[A-Za-z0-9+/=]++[\x20\t]*(?=[\r\n\\]|\Z)"
+_KEY_LINES = rf"(?:(?:{_BREAK}(?:{_BASE64}|[A-Za-z-]+:\x20[\x20-\x5b\x5d-\x7e]*)?)*+-----END [A-Z ]*PRIVATE KEY-----|(?:{_BREAK}{_BASE64})*+)"
+
 
 class Rule(NamedTuple):
     """``value`` is the group of ``pattern`` that needs at least ``min_length`` characters."""
@@ -37,7 +42,7 @@ RULES = [
     Rule("assign", _ASSIGNED + r"[A-Za-z0-9+/_.=-]", _ASSIGNED + r"([A-Za-z0-9+/_.=-]+)", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16}", r"[0-9a-f]+", 0, 16),
-    Rule("private_key", r"PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_LINES),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]", r"gh[oprsu]_[A-Za-z0-9]+", 0, 24),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Rule("web_token", r"\.eyJ[A-Za-z0-9_-]", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
