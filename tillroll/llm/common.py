@@ -11,6 +11,8 @@ from tillroll.session import checkpoint_root, ship_package
 
 # Regular expression of a word: anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Measured size up to which a table is sent to every task.
+SMALL_BYTES = 16 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -22,6 +24,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it measures at most ``SMALL_BYTES``, otherwise as it is.
+
+    Keeps the large side of a join where it lies, which Spark only does for a table whose
+    size it knows. Measuring reads ``df`` once, so it should be a stored one.
+    """
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= SMALL_BYTES else df
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df`` passed through a function over its Arrow batches, with this package on every worker."""
     ship_package(df.sparkSession)
