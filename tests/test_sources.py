@@ -9,6 +9,9 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pyarrow.dataset
+import pytest
+
 from tillroll.operators import cleaning, modeling
 from tillroll.plans import load_job
 from tillroll.session import scratch_dir
@@ -17,7 +20,7 @@ from tillroll.sources.jdbc_warehouse import DERBY_DRIVER, JdbcWarehouse, embedde
 from tillroll.sources.raw_csv import read_raw_csv
 from tillroll.sources.staged_csv import read_staged_tables, write_staged_tables
 from tillroll.sources.warehouse import ParquetWarehouse
-from tillroll.specs import WarehouseTables
+from tillroll.specs import WAREHOUSE_SPECS, WarehouseTables
 
 RAW_CSV = (
     " InvoiceNo ,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
@@ -73,6 +76,40 @@ def test_segment_warehouse_creates_once_and_publishes_whole_segments(spark):
     assert not any(n.startswith("seg=") for n in files.list_names(spark, f"{store.table_dir('customers')}/_staging"))
 
 
+def test_new_tables_have_their_schema_for_any_reader(spark, tmp_path):
+    ParquetWarehouse(spark, str(tmp_path)).ensure_tables()
+    for spec in WAREHOUSE_SPECS:
+        assert pyarrow.dataset.dataset(f"{tmp_path}/{spec.name}/seg=0-schema").schema.names == spec.columns
+
+
+def test_compaction_keeps_every_row_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    store = ParquetWarehouse(spark, str(tmp_path))
+    rows = [(1, "Spain"), (1, "Spain"), (None, None)]
+    customers = lambda *rows: spark.createDataFrame(rows, "customer_id bigint, country string")
+    store.append("customers", customers(*rows), "a")
+    store.append("customers", customers((2, "Italy")), "b")
+    before = sorted(map(str, store.read("customers").collect()))
+    with monkeypatch.context() as stopping:
+        stopping.setattr(files, "write_text", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.compact("customers")
+    assert sorted(map(str, store.read("customers").collect())) == before
+    replaced = store.compact("customers")
+    assert len(replaced) == 2 and len(store.data_folders("customers")) == 1
+    store.remove_replaced(replaced)
+    assert not any(files.exists(spark, f) for f in replaced)
+    assert sorted(map(str, store.read("customers").collect())) == before
+    # A segment that was replaced still counts as published.
+    assert not store.append("customers", customers(*rows), "a")
+    assert store.append("customers", customers((3, None)), "c")
+    store.compact("customers")
+    assert store.read("customers").count() == 5
+    # Another object knows the table as it is now, but removes nothing that it didn't write.
+    other = ParquetWarehouse(spark, str(tmp_path))
+    assert other.read("customers").count() == 5
+    assert other.compact("customers") == []
+
+
 def _stored(spark) -> WarehouseTables:
     return WarehouseTables(
         spark.createDataFrame([(1, "Germany")], "customer_id bigint, country string"),

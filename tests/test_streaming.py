@@ -9,8 +9,10 @@ from __future__ import annotations
 import pytest
 
 from tillroll.operators import cleaning, modeling, reports
+from tillroll.plans import load_job
 from tillroll.session import scratch_dir
 from tillroll.sources.tables import read_folder_stream, read_table, read_table_stream
+from tillroll.sources.warehouse import ParquetWarehouse
 from tillroll.streaming import jobs
 
 COLS = (
@@ -81,6 +83,25 @@ def test_streams_survive_a_restart(spark, landing):
     assert months == {1: 1, 2: 2}
 
 
+def test_days_spread_over_micro_batches_load_as_in_the_daily_replay(spark):
+    """Two files of one day come in separate micro-batches, the second one after a restart."""
+    line = lambda invoice, file, customer="7": (invoice, "P1", "PEN", "1", f"{file[8:10]}/2/2023 10:00", "1.00", customer, "Spain", file, 2)
+    arriving = [[line("A", "a_20230202.csv")], [line("B", "b_20230202.csv")], [line("E", "a_20230203.csv", "bad")], [line("D", "a_20230205.csv")], [line("F", "b_20230205.csv", "8")]]
+    folder, work = scratch_dir(spark, "test-days"), scratch_dir(spark, "test-days-work")
+    store, replayed = (ParquetWarehouse(spark, f"{work}/{name}") for name in ("streamed", "replayed"))
+    schema = spark.createDataFrame([], COLS).schema
+    for index, rows in enumerate(arriving):
+        spark.createDataFrame(rows, COLS).coalesce(1).write.parquet(f"{folder}/part{index}")
+        if index in (0, 4):
+            jobs.stream_warehouse_load(read_folder_stream(spark, f"{folder}/*", schema, files_per_batch=1), store, work)
+            assert {r.batch_day.day for r in jobs.read_load_report(spark, work).collect()} == (set() if index == 0 else {2, 3})
+    jobs.close_open_day(spark, store, work)
+    raw = spark.createDataFrame([r for rows in arriving for r in rows], COLS)
+    wanted = load_job.load_extracts_in_order(spark, replayed, raw, f"{work}/replay", f"{work}/replay-progress")
+    assert sorted(map(tuple, jobs.read_load_report(spark, work).collect())) == sorted(map(tuple, wanted.collect()))
+    assert {r.invoice_no for r in store.read("orders").collect()} == {r.invoice_no for r in replayed.read("orders").collect()} == {"A", "B", "D", "F"}
+
+
 def test_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "invoice_lines")
     raw.repartition(5).write.parquet(f"{tmp_path}/invoice_lines.parquet")

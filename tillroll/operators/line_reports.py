@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions import file_day, month_start
-from tillroll.operators.cleaning import CLEAN_INVOICE_LINES_SQL
+from tillroll.operators.cleaning import ANNOTATED_LINES_SQL, CANCELLED_OR_NO_INVOICE, CLEAN_INVOICE_LINES_SQL
 from tillroll.operators.modeling import BUILD_CUSTOMERS_SQL, BUILD_PRODUCTS_SQL, build_customers, build_products
+from tillroll.specs import LINE_ORDER
 
 MONEY = "decimal(18,2)"
 
@@ -59,6 +60,44 @@ def stale_customer_countries(stored_customers: DataFrame, lines: DataFrame) -> D
     )
 
 
+def price_change_history(lines: DataFrame) -> DataFrame:
+    """Per product, each period of unbroken sales at one price, numbered from 1.
+
+    Lines follow each other by sale time, file and line. They are first reduced
+    to runs of one price within each hour, then runs are joined across hours; so
+    the lines of a product that sells all the time never meet in one task.
+    """
+    hour = F.date_trunc("hour", "invoice_date").alias("hour")
+    sales = lines.where(F.col("stock_code").isNotNull()).select("stock_code", hour, "unit_price", "invoice_date", *LINE_ORDER[1:])
+    within = Window.partitionBy("stock_code", "hour").orderBy(*LINE_ORDER)
+    across = Window.partitionBy("stock_code").orderBy("hour", "run")
+
+    def numbered(rows: DataFrame, order: WindowSpec, number: str) -> DataFrame:
+        begins = ~F.col("unit_price").eqNullSafe(F.lag("unit_price").over(order))
+        return rows.withColumn("begins", begins.cast("int")).withColumn(number, F.sum("begins").over(order).cast("int"))
+
+    runs = numbered(sales, within, "run").groupBy("stock_code", "hour", "run")
+    runs = runs.agg(F.first("unit_price").alias("unit_price"), F.min("invoice_date").alias("first_sale"), F.max("invoice_date").alias("last_sale"))
+    periods = numbered(runs, across, "period").groupBy("stock_code", "period")
+    periods = periods.agg(F.first("unit_price").alias("unit_price"), F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"))
+    before = F.lag("unit_price").over(Window.partitionBy("stock_code").orderBy("period"))
+    return periods.select("stock_code", "period", "unit_price", before.alias("previous_price"), "first_sale", "last_sale")
+
+
+def product_returns(annotated: DataFrame) -> DataFrame:
+    """Per product: units sold, units on cancelled invoices, and their ratio, from annotated raw lines.
+
+    A returned line is a cancellation with a negative whole quantity that is otherwise fit.
+    Returns aren't matched to sales, so the rate may exceed 1.
+    """
+    sold = F.col("reason").isNull()
+    returned = (F.col("reason") == CANCELLED_OR_NO_INVOICE) & F.col("InvoiceNo").startswith("C") & (F.col("_quantity") < 0) & (F.col("_unit_price") > 0)
+    units = annotated.where(F.col("StockCode").isNotNull() & (sold | returned)).groupBy(F.col("StockCode").alias("stock_code"))
+    total = lambda which, quantity: F.sum(F.when(which, quantity).otherwise(0)).cast("bigint")
+    summed = units.agg(total(sold, F.col("_quantity")).alias("sold_units"), total(returned, -F.col("_quantity")).alias("returned_units"))
+    return summed.withColumn("return_rate", F.try_divide(F.col("returned_units").cast("double"), F.col("sold_units").cast("double")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the line reports.
 # ---------------------------------------------------------------------------
@@ -89,3 +128,30 @@ SELECT DISTINCT w.customer_id, w.country AS stored_country, b.country AS latest_
 FROM wh_customers w JOIN ({BUILD_CUSTOMERS_SQL}) b ON b.customer_id = w.customer_id
 WHERE w.country IS DISTINCT FROM b.country
 """
+
+PRICE_CHANGE_HISTORY_SQL = f"""
+WITH sales AS (
+  SELECT *, unit_price IS DISTINCT FROM lag(unit_price) OVER w AS begins
+  FROM ({CLEAN_INVOICE_LINES_SQL}) WHERE stock_code IS NOT NULL
+  WINDOW w AS (PARTITION BY stock_code ORDER BY invoice_date, src_file, src_line)
+), numbered AS (
+  SELECT *, CAST(count(*) FILTER (WHERE begins) OVER w AS INTEGER) AS period FROM sales
+  WINDOW w AS (PARTITION BY stock_code ORDER BY invoice_date, src_file, src_line)
+), periods AS (
+  SELECT stock_code, period, any_value(unit_price) AS unit_price, min(invoice_date) AS first_sale, max(invoice_date) AS last_sale
+  FROM numbered GROUP BY stock_code, period
+)
+SELECT stock_code, period, unit_price, lag(unit_price) OVER (PARTITION BY stock_code ORDER BY period) AS previous_price, first_sale, last_sale
+FROM periods
+"""
+
+PRODUCT_RETURNS_SQL = f"""
+WITH units AS (
+  SELECT code AS stock_code, CASE WHEN reason IS NULL THEN quantity ELSE 0 END AS sold, CASE WHEN reason IS NULL THEN 0 ELSE -quantity END AS returned
+  FROM ({ANNOTATED_LINES_SQL})
+  WHERE code IS NOT NULL AND (reason IS NULL OR (reason = 'cancelled_or_no_invoice' AND starts_with(inv, 'C') AND quantity < 0 AND unit_price > 0))
+)
+SELECT stock_code, CAST(sum(sold) AS BIGINT) AS sold_units, CAST(sum(returned) AS BIGINT) AS returned_units,
+       CASE WHEN sum(sold) > 0 THEN CAST(sum(returned) AS DOUBLE) / CAST(sum(sold) AS DOUBLE) END AS return_rate
+FROM units GROUP BY stock_code
+"""

@@ -41,6 +41,9 @@ BATCH = "batch"
 # Watermark of a warehouse that holds no dated order.
 FLOOR_WATERMARK = dt.datetime(1900, 1, 1)
 
+# Columns of the rows that a load sets aside.
+QUARANTINE_DDL = f"{BATCH} string, table_name string, rule string, rules array<string>, row_key string, row string"
+
 # Rule names of load validation.
 ORDER_KEY_EXISTS = "order_key_exists"
 ORDER_CUSTOMER_MISSING = "order_customer_missing"
@@ -70,14 +73,19 @@ def _stored_keys(df: DataFrame, *key: str) -> DataFrame:
     return df.select(*key).where(cond).distinct()
 
 
+def without_stored_keys(rows: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key ``stored`` does not hold."""
+    return rows.join(_stored_keys(stored, *key), list(key), "left_anti")
+
+
 def new_customers_delta(batch_customers: DataFrame, stored_customers: DataFrame) -> DataFrame:
     """Batch customers whose id the warehouse does not hold."""
-    return batch_customers.join(_stored_keys(stored_customers, "customer_id"), "customer_id", "left_anti")
+    return without_stored_keys(batch_customers, stored_customers, "customer_id")
 
 
 def new_products_delta(batch_products: DataFrame, stored_products: DataFrame) -> DataFrame:
     """Batch products whose exact code the warehouse does not hold."""
-    return batch_products.join(_stored_keys(stored_products, "stock_code"), "stock_code", "left_anti")
+    return without_stored_keys(batch_products, stored_products, "stock_code")
 
 
 def new_orders_delta(batch_orders: DataFrame, stored_orders: DataFrame) -> DataFrame:
@@ -88,9 +96,7 @@ def new_orders_delta(batch_orders: DataFrame, stored_orders: DataFrame) -> DataF
 
 def new_order_items_delta(batch_items: DataFrame, stored_items: DataFrame) -> DataFrame:
     """Batch lines whose (invoice, code) pair the warehouse does not hold; the watermark plays no part."""
-    return batch_items.join(
-        _stored_keys(stored_items, "invoice_no", "stock_code"), ["invoice_no", "stock_code"], "left_anti"
-    )
+    return without_stored_keys(batch_items, stored_items, "invoice_no", "stock_code")
 
 
 def late_orders_skipped(batch: WarehouseTables, stored_orders: DataFrame) -> DataFrame:
@@ -199,10 +205,8 @@ def _prefixed(df: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 def _watermark_frame(spark: SparkSession, marks: dict[str, dt.datetime]) -> DataFrame:
-    # One row per batch: its size is bounded by the number of batches
-    # (arrival days), not by the data, so it is always broadcast.
-    rows = sorted(marks.items())
-    return F.broadcast(spark.createDataFrame(rows, f"{BATCH} string, watermark timestamp_ntz"))
+    # One row per batch, so Spark sees that it is small and sends it to every task.
+    return spark.createDataFrame(sorted(marks.items()), f"{BATCH} string, watermark timestamp_ntz")
 
 
 def _running_marks(batches: list[str], start: dt.datetime, inserted_max: dict[str, dt.datetime]) -> dict[str, dt.datetime]:
@@ -222,8 +226,9 @@ def _plan_orders(
     stored: DataFrame,
     customers_avail: DataFrame,
     batches: list[str],
+    past_watermark: bool,
 ) -> tuple[DataFrame, DataFrame]:
-    start = high_water_mark(stored).first()["watermark"]
+    start = dt.datetime.min if past_watermark else high_water_mark(stored).first()["watermark"]
     stored_inv = _stored_keys(stored, "invoice_no").withColumn("in_target", F.lit(True))
     cust_ok = F.col("customer_id").isNull() | _available("c")
     events = (
@@ -297,6 +302,7 @@ def plan_load(
     batches: list[str],
     cascade: bool = True,
     materialize=None,
+    past_watermark: bool = False,
 ) -> LoadPlan:
     """Decide the new rows of every batch and whether each is inserted or set aside.
 
@@ -308,7 +314,8 @@ def plan_load(
 
     ``materialize(name, df)``, when given, stores each table's plan (for
     example as a written table) before the tables that depend on it use it,
-    so no part of the plan is computed twice.
+    so no part of the plan is computed twice. With ``past_watermark`` the first
+    batch takes orders whatever their date.
     """
 
     def shape(df: DataFrame, name: str) -> DataFrame:
@@ -318,7 +325,7 @@ def plan_load(
     customers = shape(_plan_customers(batch.customers, target.customers), "customers")
     products = shape(_plan_products(batch.products, target.products), "products")
     cust_avail = _availability(customers, target.customers, "customer_id", cascade)
-    orders_plan, order_events = _plan_orders(spark, batch.orders, target.orders, cust_avail, batches)
+    orders_plan, order_events = _plan_orders(spark, batch.orders, target.orders, cust_avail, batches, past_watermark)
     orders = shape(orders_plan, "orders")
     prod_avail = _availability(products, target.products, "stock_code", cascade)
     orders_avail = _availability(orders, target.orders, "invoice_no", cascade)

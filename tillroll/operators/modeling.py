@@ -74,36 +74,35 @@ def model_sales(lines: DataFrame, by: Sequence[str] = ()) -> WarehouseTables:
     )
 
 
-# Grouping keys of the four tables, and the grouping id each gets when the
-# sets are taken over (customer_id, stock_code, invoice_no).
-_TABLE_GROUPS = {
-    "customers": (["customer_id"], 3),
-    "products": (["stock_code"], 5),
-    "orders": (["invoice_no"], 6),
-    "order_items": (["invoice_no", "stock_code"], 4),
+# Columns of a line that each table needs; the rest of its copy of the line stays empty.
+_TABLE_COLUMNS = {
+    "customers": ("customer_id", "country", "line"),
+    "products": ("stock_code", "description", "unit_price", "line"),
+    "orders": ("invoice_no", "first_customer", "invoice_date", "line"),
+    "order_items": ("invoice_no", "stock_code", "quantity"),
 }
 
 
 def model_in_one_pass(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All four tables from one aggregation over grouping sets, tagged by ``table_name``.
+    """All four tables from one aggregation, tagged by ``table_name``.
 
-    The lines are read and cleaned once; Spark expands each line into its
-    four groups and combines them on the map side before the single shuffle.
-    Every aggregate is computed for every set and the split keeps the ones
-    each table needs (``split_tables``).
+    The lines are read and cleaned once. Each gives one copy per table that
+    carries only what this table needs, and Spark combines the copies on the
+    map side before the single shuffle.
     """
-    key = line_order()
-    sets = [[*by, *cols] for cols, _ in _TABLE_GROUPS.values()]
-    gid = F.grouping("customer_id") * 4 + F.grouping("stock_code") * 2 + F.grouping("invoice_no")
-    table = F.lit(None).cast("string")
-    for name, (_, g) in _TABLE_GROUPS.items():
-        table = F.when(gid == g, F.lit(name)).otherwise(table)
-    return lines.groupingSets(sets, *by, "customer_id", "stock_code", "invoice_no").agg(
-        table.alias("table_name"),
-        _last_non_null("country").alias("country"),
-        _last_non_null("description").alias("description"),
-        F.max_by("unit_price", key).alias("unit_price"),
-        F.min_by("customer_id", key).alias("first_customer"),
+    held = lines.withColumns({"first_customer": F.col("customer_id"), "line": line_order()})
+    columns = list(dict.fromkeys(c for needed in _TABLE_COLUMNS.values() for c in needed))
+    copies = [
+        value
+        for name, needed in _TABLE_COLUMNS.items()
+        for value in (F.lit(name), *[F.col(c) if c in needed else F.lit(None).cast(held.schema[c].dataType) for c in columns])
+    ]
+    copied = held.select(*by, F.stack(F.lit(len(_TABLE_COLUMNS)), *copies).alias("table_name", *columns))
+    return copied.groupBy(*by, "table_name", "customer_id", "stock_code", "invoice_no").agg(
+        F.max_by("country", F.when(F.col("country").isNotNull(), F.col("line"))).alias("country"),
+        F.max_by("description", F.when(F.col("description").isNotNull(), F.col("line"))).alias("description"),
+        F.max_by("unit_price", "line").alias("unit_price"),
+        F.min_by("first_customer", "line").alias("first_customer"),
         F.min("invoice_date").alias("invoice_date"),
         F.sum("quantity").alias("quantity"),
     )

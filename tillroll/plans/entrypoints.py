@@ -23,7 +23,7 @@ from tillroll.operators import (
     quality,
     reports,
 )
-from tillroll.plans import load_job, transform_job
+from tillroll.plans import load_job, transform_job, upkeep_job
 from tillroll.session import scratch_dir
 from tillroll.sources.tables import (
     INVOICE_LINES,
@@ -278,11 +278,27 @@ def stale_customer_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_reports.stale_customer_countries(_wh(spark, tables_dir).customers, _lines(spark, tables_dir))
 
 
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's periods of unbroken sales at one price."""
+    return line_reports.price_change_history(_lines(spark, tables_dir))
+
+
+def product_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per product."""
+    return line_reports.product_returns(cleaning.annotate_lines(read_invoice_lines(spark, tables_dir)))
+
+
 # --- incremental loading -------------------------------------------------------
 
 
 def _fresh_warehouse(spark: SparkSession, tables_dir: str, label: str) -> tuple[ParquetWarehouse, str]:
-    """A new warehouse under the checkpoint root holding a copy of the landed tables."""
+    """A new warehouse under the checkpoint root that stands on the landed tables, which stay where they are."""
+    work = scratch_dir(spark, label)
+    return ParquetWarehouse(spark, f"{work}/warehouse", _wh(spark, tables_dir)), work
+
+
+def _copied_warehouse(spark: SparkSession, tables_dir: str, label: str) -> tuple[ParquetWarehouse, str]:
+    """A new warehouse with its own copy of the landed tables, for jobs that rewrite or create tables."""
     work = scratch_dir(spark, label)
     store = ParquetWarehouse(spark, f"{work}/warehouse")
     store.copy_from(_wh(spark, tables_dir))
@@ -321,9 +337,10 @@ def late_orders_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every new row and the key, reference or length rule it breaks."""
-    plan = loading.plan_load(
-        spark, load_job.with_batch(_model_once(spark, tables_dir)), _wh(spark, tables_dir), [load_job.SINGLE_BATCH], cascade=False
-    )
+    batch, store = load_job.with_batch(_model_once(spark, tables_dir)), _wh(spark, tables_dir)
+    write = load_job.plan_writer(scratch_dir(spark, "load-violations"))
+    plan = loading.plan_load(spark, batch, store, [load_job.SINGLE_BATCH], cascade=False, materialize=write)
+    plan.release()
     return loading.plan_violations(plan).drop(loading.BATCH)
 
 
@@ -372,9 +389,47 @@ def load_extracts_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_job.load_extracts_in_order(spark, store, raw, work, f"{work}/progress")
 
 
+def backfill_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the quarantining load: the orders its watermark skipped, with their lines."""
+    store, work = _fresh_warehouse(spark, tables_dir, "backfill")
+    batch = _model_once(spark, tables_dir)
+    load_job.quarantine_load(spark, store, batch, f"{work}/load")
+    return load_job.backfill_late_orders(spark, store, batch, _wh(spark, tables_dir).orders, f"{work}/backfill")
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the daily loads set aside, by arrival day, table and rule."""
+    store, work = _fresh_warehouse(spark, tables_dir, "daily-load")
+    load_job.load_extracts_in_order(spark, store, read_invoice_lines(spark, tables_dir), work, f"{work}/progress")
+    return load_job.quarantine_summary(spark, store)
+
+
+# --- upkeep --------------------------------------------------------------------
+
+
+def compact_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily loads' many segments rewritten into fewer, larger files."""
+    store, work = _copied_warehouse(spark, tables_dir, "compaction")
+    load_job.load_extracts_in_order(spark, store, read_invoice_lines(spark, tables_dir), work, f"{work}/progress")
+    return upkeep_job.compact_warehouse(spark, store)
+
+
+def repair_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rows that keep all keys, references and lengths, in a new warehouse; the rest set aside."""
+    work = scratch_dir(spark, "repair")
+    return upkeep_job.repair_warehouse(spark, _wh(spark, tables_dir), ParquetWarehouse(spark, f"{work}/warehouse"), work)
+
+
+def refresh_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored customers and products brought up to date with the extracts, in a new warehouse."""
+    work, batch = scratch_dir(spark, "refresh"), _model_once(spark, tables_dir)
+    store = ParquetWarehouse(spark, f"{work}/warehouse")
+    return upkeep_job.refresh_dimensions(spark, _wh(spark, tables_dir), batch.customers, batch.products, store, work)
+
+
 def ensure_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run table creation on a warehouse already holding the landed tables."""
-    store, _ = _fresh_warehouse(spark, tables_dir, "ensure-tables")
+    store, _ = _copied_warehouse(spark, tables_dir, "ensure-tables")
     created = store.ensure_tables()
     counts = {r["table_name"]: r["row_count"] for r in reports.table_row_counts(store.tables()).collect()}
     rows = [(n, created[n], counts[n]) for n in TABLE_NAMES]
@@ -450,10 +505,9 @@ def stream_monthly_order_count(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arrival day loaded into a copy of the warehouse as it lands."""
     store, work = _fresh_warehouse(spark, tables_dir, "stream-load")
-    stream_jobs.stream_warehouse_load(
-        _line_stream(spark, tables_dir), store, f"{work}/work", f"{work}/progress", f"{work}/checkpoint"
-    )
-    return stream_jobs.read_load_report(spark, f"{work}/progress")
+    stream_jobs.stream_warehouse_load(_line_stream(spark, tables_dir), store, work)
+    stream_jobs.close_open_day(spark, store, work)
+    return stream_jobs.read_load_report(spark, work)
 
 
 # --- estimates, baskets and models ----------------------------------------------------
@@ -500,7 +554,7 @@ def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next month's units per product from a twelve-month trend."""
+    """Next month's units per product from its whole monthly history."""
     wh = _wh(spark, tables_dir)
     return customer_models.product_demand_forecast(wh.orders, wh.order_items)
 

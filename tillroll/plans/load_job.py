@@ -27,6 +27,7 @@ from tillroll.operators.loading import BATCH
 from tillroll.operators.modeling import model_in_one_pass, split_tables
 from tillroll.sources import files
 from tillroll.session import scratch_dir
+from tillroll.sources.staged_csv import read_staged_tables
 from tillroll.sources.warehouse import ParquetWarehouse
 from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
@@ -52,21 +53,23 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def model_lines_once(lines: DataFrame, by=()) -> WarehouseTables:
+def model_lines_once(lines: DataFrame, by=(), folder: str | None = None) -> WarehouseTables:
     """Model clean lines into the four tables, reading and cleaning the extract only once.
 
-    One grouping-sets aggregation builds all four tables; the result is
-    written once to the shared scratch area, partitioned by table, which cuts
-    the lineage for the many jobs that read the tables afterwards. Nothing is
+    One aggregation builds all four tables; the result is written once, to
+    ``folder`` or else to a new one in the shared scratch area, which cuts the
+    lineage for the many jobs that read the tables afterwards. Nothing is
     cached, so the extract may be far larger than the cluster's memory.
     """
     spark = lines.sparkSession
-    folder = scratch_dir(spark, "modelled")
-    model_in_one_pass(lines, by=by).write.mode("overwrite").partitionBy("table_name").parquet(folder)
-    return split_tables(spark.read.parquet(folder), by=by)
+    folder = folder or scratch_dir(spark, "modelled")
+    modelled = model_in_one_pass(lines, by=by)
+    modelled.write.mode("overwrite").partitionBy("table_name").parquet(folder)
+    # Given its schema, the result can be read even if no line survived cleaning.
+    return split_tables(spark.read.schema(modelled.schema).parquet(folder), by=by)
 
 
-def _plan_writer(folder: str):
+def plan_writer(folder: str):
     def write(name: str, df: DataFrame) -> DataFrame:
         return write_and_read(df, f"{folder}/plan/{name}")
 
@@ -210,9 +213,12 @@ def load_batches(
     progress_dir: str,
     load_tag: str,
     tables: tuple[str, ...] = TABLE_NAMES,
+    past_watermark: bool = False,
 ) -> DataFrame:
     """Quarantining insert-only load of many batches, in order, into ``store``.
 
+    With ``past_watermark`` orders are taken whatever their date.
+
     The finished plan is recorded before anything is published. A load that
     stopped in between is completed from that record first. Returns the recorded
     counts of every finished batch.
@@ -225,7 +231,7 @@ def load_batches(
         first = todo[0]
         pending = WarehouseTables(*[df.where(F.col(BATCH) >= F.lit(first)) for df in batch])
         stage_dir = f"{work_dir}/stage-{uuid.uuid4().hex[:8]}"
-        plan = loading.plan_load(spark, pending, store.tables(), todo, cascade=True, materialize=_plan_writer(stage_dir))
+        plan = loading.plan_load(spark, pending, store.tables(), todo, cascade=True, materialize=plan_writer(stage_dir), past_watermark=past_watermark)
         _stage(plan, stage_dir, len(todo) > 1)
         counts = _plan_counts(plan)
         plan.release()
@@ -242,6 +248,7 @@ def quarantine_load(
     batch: WarehouseTables,
     work_dir: str,
     tables: tuple[str, ...] = TABLE_NAMES,
+    past_watermark: bool = False,
 ) -> DataFrame:
     """Load one modelled batch: append the valid new rows, set aside the rest.
 
@@ -249,7 +256,7 @@ def quarantine_load(
     """
     tag = uuid.uuid4().hex[:8]
     report = load_batches(
-        spark, store, with_batch(batch), [SINGLE_BATCH], work_dir, f"{work_dir}/progress-{tag}", tag, tables
+        spark, store, with_batch(batch), [SINGLE_BATCH], work_dir, f"{work_dir}/progress-{tag}", tag, tables, past_watermark
     )
     return _per_table(spark, report)
 
@@ -263,6 +270,39 @@ def _per_table(spark: SparkSession, report: DataFrame) -> DataFrame:
     return spark.createDataFrame(data, "table_name string, inserted_rows bigint, quarantined_rows bigint")
 
 
+def load_staged_tables(spark: SparkSession, staging_dir: str, store, work_dir: str) -> DataFrame:
+    """Load what the transform job staged, without the raw lines; fails if the staging is incomplete."""
+    return quarantine_load(spark, store, read_staged_tables(spark, staging_dir), work_dir)
+
+
+def backfill_late_orders(spark: SparkSession, store, batch: WarehouseTables, stored_orders: DataFrame, work_dir: str) -> DataFrame:
+    """Load orders that an earlier load skipped because of the watermark, with their lines.
+
+    ``stored_orders`` are the order headers as that load found them, which say
+    what it skipped; ``store`` is the warehouse that it left. Rows that break a
+    key, reference or length rule are set aside. The backfilled orders are no
+    later than the watermark, so it stays where it is. A second run finds them
+    stored and adds nothing. Returns the counts of orders and order lines.
+    """
+    skipped = loading.late_orders_skipped(batch, stored_orders).drop("items_left")
+    missing = loading.without_stored_keys(skipped, store.read("orders"), "invoice_no")
+    items = batch.order_items.join(skipped.select("invoice_no"), "invoice_no", "left_semi")
+    late = WarehouseTables(batch.customers.limit(0), batch.products.limit(0), missing, items)
+    counts = quarantine_load(spark, store, late, work_dir, past_watermark=True)
+    return counts.where(F.col("table_name").isin("orders", "order_items"))
+
+
+def read_quarantine(spark: SparkSession, store) -> DataFrame:
+    """All rows that loads into ``store`` set aside, with the rules they break."""
+    return spark.read.schema(loading.QUARANTINE_DDL).option("recursiveFileLookup", "true").parquet(f"{store.root}/{QUARANTINE}")
+
+
+def quarantine_summary(spark: SparkSession, store) -> DataFrame:
+    """``(batch_day, table_name, rule, quarantined_rows)``; a row counts under every rule it breaks."""
+    broken = read_quarantine(spark, store).select(BATCH, "table_name", F.explode("rules").alias("rule"))
+    return broken.groupBy(F.to_date(BATCH, "yyyyMMdd").alias("batch_day"), "table_name", "rule").agg(F.count("*").alias("quarantined_rows"))
+
+
 def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir: str) -> DataFrame:
     """All-or-nothing load of one batch: validate every new row, write only if none breaks a rule.
 
@@ -272,7 +312,7 @@ def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir:
     store.ensure_tables()
     stage_dir = f"{work_dir}/stage-{uuid.uuid4().hex[:8]}"
     plan = loading.plan_load(
-        spark, with_batch(batch), store.tables(), [SINGLE_BATCH], cascade=False, materialize=_plan_writer(stage_dir)
+        spark, with_batch(batch), store.tables(), [SINGLE_BATCH], cascade=False, materialize=plan_writer(stage_dir)
     )
     violations = loading.plan_violations(plan)
     violations.drop(BATCH).write.mode("overwrite").parquet(f"{work_dir}/violations")

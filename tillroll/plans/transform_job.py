@@ -11,8 +11,11 @@ from tillroll.operators import profiling, quality
 from tillroll.operators.profiling import PROFILE_MODELLED_TABLES_SQL
 from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.plans.load_job import model_lines_once
+from tillroll.session import scratch_dir
+from tillroll.sources import files
+from tillroll.sources.raw_csv import read_raw_csv
 from tillroll.sources.staged_csv import read_staged_tables, write_staged_tables
-from tillroll.specs import TABLE_NAMES, WarehouseTables
+from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +23,9 @@ log = logging.getLogger(__name__)
 def _log_shapes(tables: WarehouseTables) -> None:
     for r in profiling.profile_modelled_tables(tables).collect():
         log.info("%s shape: (%d, %d)", r["table_name"], r["row_count"], r["column_count"])
-    for r in profiling.preview_modelled_rows(tables).orderBy("table_name", "position").collect():
-        log.info("%s row %d: %s", r["table_name"], r["position"], r["row_key"])
+    for name, df in tables.by_name().items():
+        for row in df.orderBy(*SPECS_BY_NAME[name].key).take(3):
+            log.info("%s row: %s", name, row.asDict())
 
 
 def stage_warehouse_tables(spark: SparkSession, raw: DataFrame, staging_dir: str) -> DataFrame:
@@ -31,10 +35,14 @@ def stage_warehouse_tables(spark: SparkSession, raw: DataFrame, staging_dir: str
     quality gate runs before anything is written: a failing gate stages
     nothing and leaves any earlier staged copy in place.
     """
-    tables = model_lines_once(clean_invoice_lines(raw))
-    _log_shapes(tables)
-    quality.run_quality_gate(spark, tables)
-    write_staged_tables(tables, staging_dir)
+    lines, scratch = clean_invoice_lines(raw), scratch_dir(spark, "modelled")
+    try:
+        tables = model_lines_once(lines, folder=scratch)
+        _log_shapes(tables)
+        quality.run_quality_gate(spark, tables)
+        write_staged_tables(tables, staging_dir)
+    finally:
+        files.delete_own(spark, scratch)
     staged = read_staged_tables(spark, staging_dir)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in zip(TABLE_NAMES, staged)]
     out = parts[0]
@@ -43,6 +51,11 @@ def stage_warehouse_tables(spark: SparkSession, raw: DataFrame, staging_dir: str
     return out
 
 
+def stage_csv_extracts(spark: SparkSession, extracts_dir: str, staging_dir: str) -> DataFrame:
+    """The transform job on a folder of raw CSV extract files."""
+    return stage_warehouse_tables(spark, read_raw_csv(spark, extracts_dir), staging_dir)
+
+
 def staged_round_trip(spark: SparkSession, tables: WarehouseTables, staging_dir: str) -> DataFrame:
     """Write tables as staged CSV, read them back typed, and count rows that differ.
 

@@ -46,6 +46,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    fs, p = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file (a marker)."""
     return spark.read.text(path, wholetext=True).first()[0]

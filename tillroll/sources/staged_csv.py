@@ -13,10 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import files
 from tillroll.specs import SPECS_BY_NAME, WarehouseTables
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Beside the staged tables: whether all of them were written.
+STATE_FILE, COMPLETE = "staging-state.txt", "complete"
+
 _OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -50,10 +54,25 @@ def read_staged_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
+class IncompleteStagingError(FileNotFoundError):
+    """A staging folder lacks a table, or its last writer did not finish."""
+
+
 def write_staged_tables(tables: WarehouseTables, folder: str) -> None:
+    """Write the four staged tables; the state beside them says "complete" only once all are there."""
+    spark, state = tables.customers.sparkSession, f"{folder.rstrip('/')}/{STATE_FILE}"
+    files.write_text(spark, state, "writing")
     for name, df in tables.by_name().items():
         write_staged_csv(df, f"{folder.rstrip('/')}/{name}")
+    files.write_text(spark, state, COMPLETE)
 
 
 def read_staged_tables(spark: SparkSession, folder: str) -> WarehouseTables:
+    """The four staged tables; fails if one is missing or the writer stopped half-way."""
+    found = files.list_names(spark, folder)
+    missing = [n for n in (STATE_FILE, *SPECS_BY_NAME) if n not in found]
+    if missing:
+        raise IncompleteStagingError(f"{folder} lacks {', '.join(missing)}")
+    if files.read_text(spark, f"{folder.rstrip('/')}/{STATE_FILE}") != COMPLETE:
+        raise IncompleteStagingError(f"{folder} was not written to the end")
     return WarehouseTables(*[read_staged_csv(spark, f"{folder.rstrip('/')}/{n}", n) for n in SPECS_BY_NAME])

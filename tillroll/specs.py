@@ -28,6 +28,8 @@ REQUIRED_RAW_COLUMNS = tuple(c for c in RAW_COLUMNS if c != "Description")
 # Lineage columns carried by landed extract lines: file name and line number.
 LINEAGE_COLUMNS = ("src_file", "src_line")
 
+LANDED_LINE_DDL = ", ".join([*(f"{c} STRING" for c in RAW_COLUMNS), "src_file STRING, src_line BIGINT"])
+
 # Raw text values that mean "missing" (the spellings a pandas CSV reader treats as NA).
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
