@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pyarrow.dataset
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, modeling
 from tillroll.plans import load_job
@@ -18,7 +19,7 @@ from tillroll.session import scratch_dir
 from tillroll.sources import files
 from tillroll.sources.jdbc_warehouse import DERBY_DRIVER, JdbcWarehouse, embedded_derby_url
 from tillroll.sources.raw_csv import read_raw_csv
-from tillroll.sources.staged_csv import read_staged_tables, write_staged_tables
+from tillroll.sources.staged_csv import IncompleteStagingError, read_staged_tables, write_staged_tables
 from tillroll.sources.warehouse import ParquetWarehouse
 from tillroll.specs import WAREHOUSE_SPECS, WarehouseTables
 
@@ -43,6 +44,32 @@ def test_raw_csv_reads_latin1_quotes_and_trims_header(spark):
     assert lines[0]["src_line"] < lines[1]["src_line"]
 
 
+def test_raw_csv_keeps_line_breaks_within_quotes(spark, tmp_path):
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+    records = [f'{k},A{k} ,"TWO\nLINES, ""{k}""",1,01/12/2010 08:26,2.50,1,France\n' for k in range(50)]
+    for name in ("a_20101201.csv", "b_20101201.csv"):
+        (tmp_path / name).write_text(header + "".join(records), "iso-8859-1", newline="")
+    rows = read_raw_csv(spark, str(tmp_path)).orderBy("src_file", "src_line").collect()
+    assert [(r.src_file, r.InvoiceNo, r.StockCode, r.Description) for r in rows] == [(f"{f}_20101201.csv", str(k), f"A{k} ", f'TWO\nLINES, "{k}"') for f in "ab" for k in range(50)]
+    (tmp_path / "c_20101202.csv").write_text(header.replace("StockCode,", ""), newline="")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_raw_csv(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception, match="(?i)path"):
+        read_raw_csv(spark, f"{tmp_path}/missing")
+
+
+def test_an_incomplete_staging_is_refused(spark, tmp_path):
+    with pytest.raises(IncompleteStagingError, match="customers"):
+        read_staged_tables(spark, str(tmp_path))
+    tables = _tables(spark)
+    with pytest.raises(Exception):
+        write_staged_tables(tables._replace(orders=tables.orders.select(F.raise_error(F.lit("stopped")))), str(tmp_path))
+    with pytest.raises(IncompleteStagingError):
+        read_staged_tables(spark, str(tmp_path))
+    write_staged_tables(tables, str(tmp_path))
+    assert read_staged_tables(spark, str(tmp_path)).orders.count() == 2
+
+
 def _tables(spark) -> WarehouseTables:
     return WarehouseTables(
         spark.createDataFrame([(1, " Spain "), (2, None)], "customer_id bigint, country string"),
