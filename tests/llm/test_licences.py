@@ -67,6 +67,17 @@ def test_parts_and_whole_texts():
         assert {s.label for s in scanner.scan(part)[2] if s.covered >= 0.8} == {name.partition("_")[0]}
 
 
+def test_licences_of_one_family_are_told_apart():
+    scanner = LicenceScanner()
+    notice = "This work is licensed under a Creative Commons {} 4.0 International License."
+    wanted = {notice.format(f"Attribution{full}"): f"cc-by{short}" for full, short in (("", ""), ("-NonCommercial", "-nc"), ("-ShareAlike", "-sa"), ("-NoDerivatives", "-nd"), ("-NonCommercial-ShareAlike", "-nc-sa"))}
+    gnu = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    wanted |= {gnu.format("program", ""): "gpl", gnu.format("program", "Affero "): "agpl", gnu.format("library", "Lesser "): "lgpl"}
+    texts = {f.read_text(): f.name.removesuffix(".txt").partition("_")[0] for f in (Path(licences.__file__).parent / "licence_texts").iterdir()}
+    for text, label in (wanted | texts).items():
+        assert {s.label for s in scanner.scan(text)[2] if s.covered >= 0.8} == {label}
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: "All rights; reserved! all RIGHTS reserved", 4: "cc-by " * 40_000, 5: "ccby é general public licenseß"}
     frame = spark.createDataFrame([(*item, 0, "p") for item in texts.items()], "doc_id long, text string, score int, labels string")

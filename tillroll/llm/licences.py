@@ -26,25 +26,36 @@ WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 # Phrases whose every occurrence counts, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # Opening words of common licences, and notices that name them, as (label, words).
+# Where several fit the same words, the one with most words in the text counts, so each licence needs its own.
 TEMPLATES = [
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
     ("apache", "licensed under the apache license version 2 0"),
     ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license"),
-    ("cc-by-nd", "licensed under cc by nd 4 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
+# Terms of the Creative Commons attribution licences by label, in short and in full.
+CC_TERMS = {
+    "cc-by": ("cc by", "attribution"),
+    "cc-by-sa": ("cc by sa", "attribution sharealike"),
+    "cc-by-nd": ("cc by nd", "attribution noderivatives"),
+    "cc-by-nc": ("cc by nc", "attribution noncommercial"),
+    "cc-by-nc-sa": ("cc by nc sa", "attribution noncommercial sharealike"),
+    "cc-by-nc-nd": ("cc by nc nd", "attribution noncommercial noderivatives"),
+}
+for _label, (_short, _full) in CC_TERMS.items():
+    TEMPLATES += [(_label, f"licensed under {_short} 4 0"), (_label, f"this work is licensed under a creative commons {_full} 4 0 international license")]
 MIN_MATCH_WORDS = 3
 MAX_GAP_WORDS = 4
 MIN_COVERED = 0.8
 PASSAGE_WORDS = 25
+# Words that a part of a licence text needs to be told from phrases that licences share.
+MIN_TEXT_WORDS = 40
 
 
 class Match(NamedTuple):
@@ -63,6 +74,9 @@ class Span(NamedTuple):
     end: int
     covered: float
 
+    def overlaps(self, other: Span) -> bool:
+        return self.start < other.end and other.start < self.end
+
 
 def licence_passages() -> list[tuple[str, list[bytes]]]:
     """The texts in ``licence_texts`` in passages of about ``PASSAGE_WORDS`` words, with the licence that each file is named after."""
@@ -75,6 +89,14 @@ def licence_passages() -> list[tuple[str, list[bytes]]]:
     return passages
 
 
+def closest_notices(found: list[tuple[Span, int]]) -> list[Span]:
+    """Notices, given with the number of their words in the text, less those that another one fits better.
+
+    A notice of one licence nearly covers those of its kin; the words that tell them apart decide.
+    """
+    return [s for s, words in found if not any(more > words and s.label != other.label and s.overlaps(other) for other, more in found)]
+
+
 def joined_passages(found: list[Span]) -> list[Span]:
     """Found passages joined by licence, less those inside a longer span of another licence, which shares their words."""
     joined: list[Span] = []
@@ -219,8 +241,10 @@ class LicenceScanner:
         found += [(number, first, end, covered) for number, (first, end, _, covered) in chains.items()]
         shares = [Span(self.templates[n][0], first, end, covered / len(self.templates[n][1])) for n, first, end, covered in found]
         passages = [s for s, (n, *_) in zip(shares, found, strict=True) if n >= self.n_notices]
-        notices = [s for s, (n, *_) in zip(shares, found, strict=True) if n < self.n_notices]
-        whole = joined_passages([s for s in passages if s.covered >= MIN_COVERED])
+        notices = closest_notices([(s, words) for s, (n, _, _, words) in zip(shares, found, strict=True) if n < self.n_notices])
+        # Single passages are common to many licences, and a notice may be part of another licence's text.
+        whole = [s for s in joined_passages([s for s in passages if s.covered >= MIN_COVERED]) if s.end - s.start >= MIN_TEXT_WORDS]
+        notices = [s for s in notices if not any(s.label != text.label and s.overlaps(text) for text in whole)]
         return sorted([*notices, *whole, *(s for s in passages if s.covered < MIN_COVERED)], key=lambda s: (s.start, s.label))
 
 
