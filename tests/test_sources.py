@@ -189,3 +189,9 @@ def test_database_load_matches_file_load(spark):
     assert got == {"customers": (1, 0), "products": (1, 0), "orders": (1, 0), "order_items": (2, 0)}
     assert db.read("order_items").count() == 3
     assert {r["invoice_date"] for r in db.read("orders").collect()} == {dt.datetime(2011, 1, 6, 12, 0), dt.datetime(2011, 1, 10, 9, 0)}
+    # A repeated publish adds nothing.
+    _batch(spark).customers.write.parquet(f"{work}/again")
+    db.publish("customers", f"{work}/again", "again")
+    assert db.read("customers").count() == 2
+    with pytest.raises(Exception, match="(?i)sql|driver"):
+        JdbcWarehouse(spark, "jdbc:unknown:x", work).exists("customers")
