@@ -13,6 +13,7 @@ from tillroll.llm.personal_data import redact_personal_data
 from tillroll.llm.quality_rules import keep_good_documents
 from tillroll.llm.tokens import vocabulary_path
 from tillroll.session import scratch_dir
+from tillroll.sources.files import delete_own
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +27,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts, and count their characters anew."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data in the texts, and count their characters anew if the table holds that count."""
+    redacted = redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the ``documents`` table; each result is written to the shared scratch folder and read again."""
+    """All stages on the ``documents`` table.
+
+    Each result is written to the shared scratch folder and read again by the next
+    stage, after which it is removed; the last one stays.
+    """
     folder, docs = scratch_dir(spark, "corpus"), read_documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            delete_own(spark, f"{folder}/{number - 1}")
     return docs

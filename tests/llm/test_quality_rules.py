@@ -46,7 +46,15 @@ def test_odd_rows(spark):
 
 
 def test_posteriors_do_not_trade_places():
-    clean, starred = "1,1,1,1,1,1", "-1,1,1,1,1,1"
+    clean, starred = "1,1,1,1,1,1,1", "-1,-1,1,1,1,1,1"
     for n_clean, n_starred in ((1, 0), (1000, 80), (10**9, 10**8), (5, 1)):
         found = posteriors({clean: n_clean, starred: n_starred})
         assert found[clean] > 0.5 > found[starred]
+
+
+def test_an_unreliable_rule_loses_its_say():
+    """The last rule calls every fifth document poor, whatever the others say."""
+    clean, starred = "1,1,1,1,1,1,{}", "-1,-1,1,1,1,1,{}"
+    found = posteriors({clean.format(1): 8000, clean.format(-1): 2000, starred.format(1): 480, starred.format(-1): 120})
+    assert min(found[clean.format(1)], found[clean.format(-1)]) > 0.9
+    assert max(found[starred.format(1)], found[starred.format(-1)]) < 0.1

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WORD, read_documents, stored
+from tillroll.llm.common import WORD, read_documents, small_side, stored
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -51,7 +51,7 @@ def mixing_plan(sized: DataFrame) -> DataFrame:
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = stored(targets.withColumn("repeats", F.floor(rate)).withColumn("fraction", rate - F.floor(rate)))
-    drawn = sized.alias("d").join(rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source"))).select("d.*", "fraction")
+    drawn = sized.alias("d").join(small_side(rates).alias("r"), F.col("d.source").eqNullSafe(F.col("r.source"))).select("d.*", "fraction")
     misses = drawn.groupBy("source").agg(*[F.sum(F.when(_draw(F.lit(k)) < F.col("fraction"), F.col("size")).otherwise(0) - F.col("fraction") * F.col("size")).alias(f"miss{k}") for k in range(SEEDS)])
     best = F.array_min(F.array(*[F.struct(F.abs(f"miss{k}"), F.lit(k).alias("seed")) for k in range(SEEDS)]))["seed"]
     seeds = misses.select(F.col("source").alias("of"), best.alias("seed"))
@@ -77,7 +77,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     """
     plan = mixing_plan(_sized(documents)).select(F.col("source").alias("of"), F.struct("repeats", "fraction", "seed").alias("plan"))
     named = documents.select("doc_id", "source", F.struct("*").alias("row"))
-    placed = named.join(plan, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "row", "plan.*")
+    placed = named.join(small_side(plan), F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "row", "plan.*")
     return placed.select("row", F.explode(F.array_repeat(F.lit(1), _copies()))).select("row.*")
 
 
@@ -85,5 +85,5 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document of the whole ``documents`` table the mix takes."""
     sized = _sized(read_documents(spark, tables_dir))
     plan = mixing_plan(sized).withColumnRenamed("source", "of")
-    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    placed = sized.join(small_side(plan), F.col("source").eqNullSafe(F.col("of")))
     return placed.select("doc_id", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken"), "source")

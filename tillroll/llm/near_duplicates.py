@@ -184,9 +184,18 @@ def _links_between_components(members: DataFrame, busy: DataFrame, sets: DataFra
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, less those whose group keeps another one."""
-    dropped = near_duplicate_groups(documents).where("NOT kept").select("doc_id")
-    return documents.join(stored(dropped), "doc_id", "left_anti").select(documents.columns)
+    """One row of each group of near duplicates, with all its columns.
+
+    Needs ``doc_id`` and ``text``. Of rows delivered several times with one id, one
+    per text stays. Rows without an id all stay, as do null and empty texts, which
+    resemble nothing. No rows give no rows.
+    """
+    dropped = stored(near_duplicate_groups(documents).where("NOT kept").select("doc_id"))
+    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    # Few ids repeat, so only their rows are shuffled to find equal ones.
+    repeated = stored(documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    once = kept.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

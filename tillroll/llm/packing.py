@@ -15,7 +15,7 @@ no sequence; they are cut into lengths that are powers of two.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -82,11 +82,28 @@ def repeat_counts(combos: np.ndarray, histogram: np.ndarray, steps: int = 200) -
     return counts
 
 
+def copies_apart(pieces: list[Piece]) -> list[Piece]:
+    """First one piece of each document, then each document's second one, and so on."""
+    seen: Counter = Counter()
+    rounds: list[list[Piece]] = [[]]
+    for piece in pieces:
+        at = seen[piece.doc_id]
+        if at == len(rounds):
+            rounds.append([])
+        rounds[at].append(piece)
+        seen[piece.doc_id] += piece.doc_id is not None
+    return [piece for pieces in rounds for piece in pieces]
+
+
 def pack_group(pieces: list[Piece], total: int) -> tuple[list[list[Piece]], list[Piece]]:
-    """Full sequences from the pieces, and those left that fill none."""
+    """Full sequences from the pieces, and those left that fill none.
+
+    Copies of one document have one length, which would bring them together;
+    they go into different sequences as far as there are others to put between.
+    """
     sequences: list[list[Piece]] = []
-    by_length: dict[int, list[Piece]] = defaultdict(list)
-    for piece in pieces:
+    by_length: dict[int, deque[Piece]] = defaultdict(deque)
+    for piece in copies_apart(pieces):
         while piece.length >= total:
             full, piece = piece.cut(total)
             sequences.append([full])
@@ -102,17 +119,23 @@ def pack_group(pieces: list[Piece], total: int) -> tuple[list[list[Piece]], list
         for _ in range(counts[k]):
             if any(len(by_length[x]) < parts.count(x) for x in parts):
                 break
-            sequences.append([by_length[x].pop() for x in parts])
+            # From both ends of a repeated length, where copies lie apart.
+            chosen = [by_length[x].popleft() if x in parts[:i] else by_length[x].pop() for i, x in enumerate(parts)]
+            named = [piece.doc_id for piece in chosen if piece.doc_id is not None]
+            if len(set(named)) < len(named):
+                for piece in chosen:
+                    by_length[piece.length].append(piece)
+                break
+            sequences.append(chosen)
     left, room = [], total
-    for length in sorted(by_length, reverse=True):
-        for piece in by_length[length]:
-            if piece.length >= room:
-                end, piece = piece.cut(room)
-                sequences.append([*left, end])
-                left, room = [], total
-            if piece.length:
-                left.append(piece)
-                room -= piece.length
+    for piece in copies_apart([piece for length in sorted(by_length, reverse=True) for piece in by_length[length]]):
+        if piece.length >= room:
+            end, piece = piece.cut(room)
+            sequences.append([*left, end])
+            left, room = [], total
+        if piece.length:
+            left.append(piece)
+            room -= piece.length
     return sequences, left
 
 

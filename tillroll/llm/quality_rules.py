@@ -1,7 +1,8 @@
 """Document quality by weak supervision: rules vote, and their reliabilities are learned without labels.
 
 Each rule compares one statistic of a text with two limits and votes "poor",
-"good" or abstains in between. Expectation-maximisation over the counts of vote
+"good" or abstains in between. Each kind of poor text shows in more than one statistic,
+so the rules can be held against each other. Expectation-maximisation over the counts of vote
 patterns estimates how often each rule votes "poor" on good and on poor
 documents, and gives every pattern a posterior probability of good quality.
 Everything per document is built from SQL functions; only the pattern counts, at
@@ -25,6 +26,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 # statistic: (limit for "good", limit for "poor"); between the two the rule abstains.
 RULES = {
     "symbols_per_word": (0.02, 0.1),
+    "stray_marks_per_word": (0.03, 0.15),
     "marks_per_word": (0.5, 0.9),
     "repeated_line_share": (0.15, 0.35),
     "repeated_word_share": (0.15, 0.4),
@@ -33,9 +35,8 @@ RULES = {
 }
 GOOD, POOR, ABSTAIN = 1, -1, 0
 EM_STEPS = 100
-# A rule's limit for "poor" lies far outside ordinary text. Holding its rate on good documents down keeps
-# one frequent kind of poor text from passing for a kind of good text.
-MAX_FALSE_ALARMS = 0.003
+# Marks in a row, or one that stands alone, as in tables of links and texts decorated with symbols.
+STRAY_MARKS = r"[^\p{L}\p{N}\s]{2,}|(?<!\S)[^\p{L}\p{N}\s](?!\S)"
 # Pseudo-counts (poor votes, other votes) on good and on poor documents, and (good, poor) documents.
 PRIOR_ON_GOOD, PRIOR_ON_POOR, PRIOR_CLASSES = (1.0, 99.0), (3.0, 7.0), (9.0, 1.0)
 
@@ -66,6 +67,7 @@ def text_statistics(documents: DataFrame, carried: str = "doc_id") -> DataFrame:
         _repeated_words("windows", "ordered").cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
         F.regexp_count("text", F.lit("[.,;:!?]")).alias("n_marks"),
+        F.regexp_count("text", F.lit(STRAY_MARKS)).alias("n_stray_marks"),
         F.regexp_count("text", F.lit("[A-Z]")).alias("n_capitals"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
     )
@@ -75,6 +77,7 @@ def _votes(statistics: DataFrame) -> DataFrame:
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     values = {
         "symbols_per_word": F.col("n_symbols") / words,
+        "stray_marks_per_word": F.col("n_stray_marks") / words,
         "marks_per_word": F.col("n_marks") / words,
         "repeated_line_share": F.col("n_dup_lines") / lines,
         "repeated_word_share": F.col("n_repeat_words") / words,
@@ -88,11 +91,14 @@ def _votes(statistics: DataFrame) -> DataFrame:
 def posteriors(patterns: dict[str, int]) -> dict[str, float]:
     """Posterior probability of good quality per vote pattern, from how many documents show each pattern.
 
-    Starts from "good unless a rule says poor". The pseudo-counts keep the two
-    classes from trading places, and decide alone when there are few documents.
+    Starts from "poor if two rules say so"; a single voice is left open. How often
+    each rule is right on good and on poor documents then follows from how far the
+    others agree with it, so a rule that cries wolf loses its say. The pseudo-counts
+    keep the two classes from trading places, and decide alone when there are few
+    documents.
     """
     votes = {pattern: [int(v) for v in pattern.split(",")] for pattern in patterns}
-    good = {pattern: 0.05 if POOR in v else 0.95 for pattern, v in votes.items()}
+    good = {pattern: (0.95, 0.5, 0.05)[min(2, v.count(POOR))] for pattern, v in votes.items()}
     for _ in range(EM_STEPS):
         weights = {p: (n * good[p], n * (1 - good[p])) for p, n in patterns.items()}
         totals = [sum(w[k] for w in weights.values()) + PRIOR_CLASSES[k] for k in (0, 1)]
@@ -103,7 +109,6 @@ def posteriors(patterns: dict[str, int]) -> dict[str, float]:
                 said_poor = sum(w[k] for p, w in weights.items() if votes[p][rule] == POOR)
                 said = sum(w[k] for p, w in weights.items() if votes[p][rule] != ABSTAIN)
                 rates.append((said_poor + poor) / (said + poor + other))
-            rates[0] = min(rates[0], MAX_FALSE_ALARMS)
             for p, v in votes.items():
                 if v[rule] != ABSTAIN:
                     on_good, on_poor = rates if v[rule] == POOR else (1 - rates[0], 1 - rates[1])
