@@ -95,3 +95,13 @@ def test_form_alone_and_repeated_addresses():
     }
     for text, expected in texts.items():
         assert redacted(text, field.spans(text, rule_spans(text))) == expected
+
+
+def test_national_numbers_are_told_from_other_digits():
+    """Numbers made up for the test, without any other document to learn from."""
+    field = Field({})
+    found = lambda text: [text[s.start : s.end] for s in field.spans(text, rule_spans(text))]
+    for phone in ("0171 555 0123", "(212) 555-0143", "1-212-555-0143"):
+        assert found(f"Call {phone} today") == [phone]
+    for digits in ("100 200 3000", "314.159.2653", "12 000 000", "2021-03-04 10"):
+        assert not found(f"All {digits} units")

@@ -46,8 +46,11 @@ _HOST = re.compile(rf"([A-Za-z0-9-]+)((?:{_DOT}[A-Za-z0-9-]+)*)")
 # Numbers whose last digits agree are taken for one another.
 KEY_DIGITS = 7
 SAME_KEY_WEIGHT = 4.0
-# The form of national phone numbers, known without any example; others are learned from the rules' phone numbers.
-PHONE_FORMS = ["3-3-4", "1-3-3-4"]
+# Numbers as dialled within a country, known without any example: an area code with its leading 0, or as in North
+# America, where no area begins with 0 or 1 (made-up numbers may have an exchange with 0). Any other form is
+# learned from the rules' phone numbers.
+_NATIONAL = re.compile(r"\(?(0[1-9][0-9]{1,3}|(1[\x20.-]\(?)?[2-9][0-9]{2})\)?[\x20.-]{0,2}[02-9][0-9]{2}[\x20.-][0-9]{4}")
+NATIONAL_FORM = "national"
 ADDRESS_FORM = "@"
 FORM_WEIGHT = 5.0
 MAX_NODE_WEIGHT = 2.5
@@ -106,7 +109,9 @@ class Node(NamedTuple):
 
 
 def phone_form(written: str) -> str:
-    """Lengths of a number's groups of digits, as in 3-3-4, without a country code; empty for a single group."""
+    """``NATIONAL_FORM``, or the lengths of a number's groups of digits, as in 2-4-4, without a country code; empty for a single group."""
+    if _NATIONAL.fullmatch(written):
+        return NATIONAL_FORM
     groups = [str(len(g)) for g in re.findall("[0-9]+", written.replace("(0)", ""))][written.startswith("+") :]
     return "-".join(groups) if 2 <= len(groups) <= 6 else ""
 
@@ -163,7 +168,7 @@ class Field:
         phones = {of: n for (what, of), n in counts.items() if what == "phone form"}
         self._form = {form: (3, min(FORM_WEIGHT, np.log((n + 0.5) / (counts.get(("other form", form), 0) + 0.5)))) for form, n in phones.items()}
         self._form = {form: (kind, weight) for form, (kind, weight) in self._form.items() if weight > 0}
-        self._form |= dict.fromkeys(PHONE_FORMS, (3, FORM_WEIGHT)) | {ADDRESS_FORM: (0, FORM_WEIGHT)}
+        self._form |= {NATIONAL_FORM: (3, FORM_WEIGHT), ADDRESS_FORM: (0, FORM_WEIGHT)}
         pairs = np.array([[counts.get(("pair", f"{a},{b}"), 0) + 1.0 for b in labels] for a in labels])
         expected = pairs.sum(1, keepdims=True) * pairs.sum(0, keepdims=True) / pairs.sum()
         self._chain = np.exp(np.clip(np.log(pairs / expected), -MAX_CHAIN_WEIGHT, MAX_CHAIN_WEIGHT))
