@@ -36,7 +36,7 @@ RULES = {
 GOOD, POOR, ABSTAIN = 1, -1, 0
 EM_STEPS = 100
 # Marks in a row, or one that stands alone, as in tables of links and texts decorated with symbols.
-STRAY_MARKS = r"[^\p{L}\p{N}\s]{2,}|(?<!\S)[^\p{L}\p{N}\s](?!\S)"
+STRAY_MARKS = r"[!-/:-@\[-`{-~]{2,}|(?<!\S)[!-/:-@\[-`{-~](?!\S)"
 # Pseudo-counts (poor votes, other votes) on good and on poor documents, and (good, poor) documents.
 PRIOR_ON_GOOD, PRIOR_ON_POOR, PRIOR_CLASSES = (1.0, 99.0), (3.0, 7.0), (9.0, 1.0)
 
