@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tillroll.llm import near_duplicates as operator
 from tillroll.llm.near_duplicates import near_duplicate_groups, near_duplicates
 
 SCHEMA = "doc_id long, text string"
@@ -75,6 +76,22 @@ def test_chains_and_large_groups(spark):
     assert found(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))) == brute_force(rows)
 
 
+def test_a_large_group_with_looser_copies_is_split(spark, monkeypatch):
+    """Made-up copies of one text, half of them so loose that only some resemble another; blocks are small here."""
+    monkeypatch.setattr(operator, "BLOCK_ROWS", 16)
+    rng = random.Random(11)
+    base = [f"y{rng.randrange(900)}" for _ in range(300)]
+    rows = []
+    for i in range(600):
+        copy = list(base)
+        for _ in range(rng.randrange(6) if i % 2 else rng.randrange(8, 24)):
+            copy[rng.randrange(300)] = f"z{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    want = brute_force(rows)
+    assert 10 < sum(kept for _, _, kept in want.values()) < 290
+    assert found(near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))) == want
+
+
 def test_short_texts_are_all_linked(spark):
     """Made-up pairs of eight and seven words, with three of four shingles in common."""
     rng = random.Random(5)

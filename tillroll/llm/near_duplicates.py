@@ -9,8 +9,10 @@ that the estimate cannot rule out are confirmed on their full shingle sets.
 A bucket never yields all its pairs. First its members are compared with its
 smallest id only, which links almost every group of copies. Documents that share
 a bucket with another component are compared with all of that component
-afterwards, so no link between components is lost, and only links leave the join. A pair at the similarity threshold misses every band with
-a probability of 5 in a million.
+afterwards, so no link between components is lost. Large groups are split into blocks
+for this, so that no task compares more than a block with a block, and one link per
+document and component leaves the join. A pair at the similarity threshold misses
+every band with a probability of 5 in a million.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_batches, read_documents, stored
+from tillroll.llm.common import map_batches, read_documents, small_side, stored
 from tillroll.llm.components import connected_components
 from tillroll.llm.shingles import mix, shingle_sets
 
@@ -33,6 +35,8 @@ BANDS, BAND_ROWS = 32, 4
 KEPT_BITS = 2
 # Estimates have a standard error of 0.033 at the threshold; this is five of them below it, which one pair in two million misses.
 MIN_ESTIMATE = 0.58
+# Documents of one group that are compared in one block; larger groups are split.
+BLOCK_ROWS = 256
 
 _SLOTS = 64 // KEPT_BITS
 _LOW_BITS = sum(1 << (KEPT_BITS * k) for k in range(_SLOTS))
@@ -109,11 +113,35 @@ def _similar(a: str, b: str) -> Column:
     return 100 * both >= MIN_SIMILARITY_PCT * (F.size(a) + F.size(b) - both)
 
 
+def _blocks(rows: str) -> Column:
+    """Number of blocks for a count of rows."""
+    return F.ceil(F.col(rows) / F.lit(BLOCK_ROWS))
+
+
+def _block(blocks: Column | str) -> Column:
+    """The block that a row belongs to, by its ``id``."""
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def _each_block(blocks: Column | str) -> Column:
+    """One row for every block."""
+    last = (F.col(blocks) if isinstance(blocks, str) else blocks) - 1
+    return F.explode(F.sequence(F.lit(0).cast("long"), last))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    return pairs.join(left, "a").join(right, "b").where(_similar("sa", "sb")).select("a", "b")
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Reads ``pairs`` twice, so it should be a stored table. ``a`` may be in very many
+    pairs: these are dealt in blocks, and its set is sent to each.
+    """
+    frequent = pairs.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
+    frequent = small_side(stored(frequent.select("a", _blocks("n").alias("blocks"))))
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    dealt = pairs.withColumnRenamed("b", "id").join(frequent, "a", "left").select("a", "id", _block(blocks).alias("block"))
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")).join(frequent, "a", "left").select("a", "sa", _each_block(blocks).alias("block"))
+    both = dealt.join(left, ["a", "block"]).join(sets, "id")
+    return both.where(_similar("sa", "shingles")).select("a", F.col("id").alias("b"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -145,7 +173,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     to_leader = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     likely = to_leader.join(busy.alias("x"), F.col("a") == F.col("x.id")).join(busy.alias("y"), F.col("b") == F.col("y.id")).where(_likely("x", "y"))
-    links = stored(_confirmed(likely.select("a", "b"), sets))
+    links = stored(_confirmed(stored(likely.select("a", "b")), sets))
     component = stored(connected_components(links))
     links = links.union(_links_between_components(members, busy, sets, component))
     component = connected_components(links)
@@ -162,8 +190,9 @@ def _links_between_components(members: DataFrame, busy: DataFrame, sets: DataFra
 
     Each bucket's most frequent component is its home. Members from elsewhere
     visit the home and are compared with everyone in it, each visitor once per
-    home however many buckets they share. Pairs of visitors to one bucket are
-    few; the first band that they share compares them.
+    home however many buckets they share. Hosts and visitors of a home meet in
+    blocks, and one link per visitor and home is enough. Pairs of visitors to one
+    bucket are few; the first band that they share compares them.
     """
     placed = busy.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     rows = members.join(placed.select("id", "component"), "id").select("band", "key", "id", "component")
@@ -171,16 +200,24 @@ def _links_between_components(members: DataFrame, busy: DataFrame, sets: DataFra
     home = counts.groupBy("band", "key").agg(F.max_by("component", F.struct("count", "component")).alias("home"), F.count("*").alias("n")).where("n > 1").drop("n")
     visitors = stored(rows.join(home, ["band", "key"]).where("component <> home"))
 
-    everyone = stored(placed.join(sets, "id"))
-    guests = visitors.select("id", "home").distinct().join(everyone.drop("component"), "id").alias("x")
-    to_home = guests.join(everyone.alias("y"), (F.col("x.home") == F.col("y.component")) & _likely("x", "y") & _similar("x.shingles", "y.shingles"))
+    guests = visitors.select("id", "home").distinct()
+    sizes = guests.groupBy("home").agg(F.count("*").alias("guests")).join(placed.groupBy(F.col("component").alias("home")).agg(F.count("*").alias("hosts")), "home")
+    grid = small_side(stored(sizes.select("home", _blocks("guests").alias("guest_blocks"), _blocks("hosts").alias("host_blocks"))))
+    everyone = stored(placed.drop("bands").join(sets, "id"))
+    x = guests.join(grid, "home").select("id", "home", _block("guest_blocks").alias("guest_block"), _each_block("host_blocks").alias("host_block"))
+    x = x.join(everyone.drop("component"), "id").alias("x")
+    y = everyone.withColumnRenamed("component", "home").join(grid, "home")
+    y = y.select("id", "n_shingles", "bits", "shingles", "home", _block("host_blocks").alias("host_block"), _each_block("guest_blocks").alias("guest_block")).alias("y")
+    same_block = reduce(Column.__and__, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("home", "guest_block", "host_block")])
+    met = x.join(y, same_block & _likely("x", "y") & _similar("x.shingles", "y.shingles"))
+    to_home = met.groupBy(F.col("x.id").alias("a"), F.col("x.home").alias("home")).agg(F.min("y.id").alias("b")).select("a", "b")
 
     x, y = (visitors.join(busy, "id").alias(name) for name in ("x", "y"))
     earlier = F.arrays_overlap(F.slice("x.bands", 1, F.col("x.band")), F.slice("y.bands", 1, F.col("x.band")))
     same_bucket = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
     likely = x.join(y, same_bucket & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _likely("x", "y") & ~earlier)
     ends = [F.col("x.id").alias("a"), F.col("y.id").alias("b")]
-    return to_home.select(*ends).union(_confirmed(likely.select(*ends), sets))
+    return to_home.union(_confirmed(stored(likely.select(*ends)), sets))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
