@@ -1,6 +1,6 @@
 """Scalar column expressions used across the jobs."""
 
-from tillroll.functions.dates import file_day, month_start
+from tillroll.functions.dates import file_day, month_start, till_group
 from tillroll.functions.parsing import (
     UNICODE_WHITESPACE,
     missing_to_null,
@@ -21,4 +21,5 @@ __all__ = [
     "parse_price",
     "parse_whole_number",
     "strip_whitespace",
+    "till_group",
 ]

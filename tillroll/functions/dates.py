@@ -19,3 +19,8 @@ def file_day(src_file: Column | str) -> Column:
     c = F.col(src_file) if isinstance(src_file, str) else src_file
     digits = F.regexp_extract(c, FILE_DAY_PATTERN, 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
+def till_group(src_file: Column | str) -> Column:
+    """Till group of an extract file: its name before the last underscore."""
+    return F.regexp_replace(src_file, r"_[^_]*$", "")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions import file_day, month_start
 from tillroll.operators.cleaning import ANNOTATED_LINES_SQL, CANCELLED_OR_NO_INVOICE, CLEAN_INVOICE_LINES_SQL
 from tillroll.operators.modeling import BUILD_CUSTOMERS_SQL, BUILD_PRODUCTS_SQL, build_customers, build_products
-from tillroll.specs import LINE_ORDER
+from tillroll.specs import LINE_ORDER, WarehouseTables
 
 MONEY = "decimal(18,2)"
 
@@ -84,20 +84,47 @@ def price_change_history(lines: DataFrame) -> DataFrame:
     return periods.select("stock_code", "period", "unit_price", before.alias("previous_price"), "first_sale", "last_sale")
 
 
+def _returned() -> Column:
+    """Whether an annotated raw line is a return: a cancellation with a negative whole quantity that is otherwise fit."""
+    return (F.col("reason") == CANCELLED_OR_NO_INVOICE) & F.col("InvoiceNo").startswith("C") & (F.col("_quantity") < 0) & (F.col("_unit_price") > 0)
+
+
 def product_returns(annotated: DataFrame) -> DataFrame:
     """Per product: units sold, units on cancelled invoices, and their ratio, from annotated raw lines.
 
-    A returned line is a cancellation with a negative whole quantity that is otherwise fit.
     Returns aren't matched to sales, so the rate may exceed 1.
     """
     sold = F.col("reason").isNull()
-    returned = (F.col("reason") == CANCELLED_OR_NO_INVOICE) & F.col("InvoiceNo").startswith("C") & (F.col("_quantity") < 0) & (F.col("_unit_price") > 0)
+    returned = _returned()
     units = annotated.where(F.col("StockCode").isNotNull() & (sold | returned)).groupBy(F.col("StockCode").alias("stock_code"))
     total = lambda which, quantity: F.sum(F.when(which, quantity).otherwise(0)).cast("bigint")
     summed = units.agg(total(sold, F.col("_quantity")).alias("sold_units"), total(returned, -F.col("_quantity")).alias("returned_units"))
     return summed.withColumn("return_rate", F.try_divide(F.col("returned_units").cast("double"), F.col("sold_units").cast("double")))
 
 
+def match_returns_to_purchases(annotated: DataFrame, stored: WarehouseTables) -> DataFrame:
+    """Per customer, product and return time: units returned, and how many of them an earlier purchase explains.
+
+    Purchases are the clean lines and the stored order lines. Returns are served in time
+    order, each from the units bought by then that no earlier return took. Units taken so
+    far are therefore the units returned so far, less the largest shortage met on the way,
+    which two running totals give without following single units.
+    """
+    key = ["customer_id", "stock_code"]
+    line = annotated.where(F.col("StockCode").isNotNull() & (F.col("reason").isNull() | _returned()))
+    lines = line.select(F.col("_customer_id").alias("customer_id"), F.col("StockCode").alias("stock_code"), F.col("_invoice_date").alias("at"), F.col("_quantity").alias("units"))
+    held = stored.orders.dropna().join(stored.order_items.where("quantity > 0").dropna(), "invoice_no")
+    moves = lines.unionAll(held.select(*key, F.col("invoice_date").alias("at"), F.col("quantity").alias("units")))
+    total = lambda units: F.sum(F.greatest(units, F.lit(0)).cast("bigint"))
+    moments = moves.groupBy(*key, "at").agg(total(F.col("units")).alias("bought"), total(-F.col("units")).alias("returned_units"))
+    so_far = Window.partitionBy(*key).orderBy("at")
+    spare = moments.withColumn("spare", F.sum(F.col("bought") - F.col("returned_units")).over(so_far))
+    short = spare.withColumn("short", F.greatest(F.lit(0), -F.min("spare").over(so_far)))
+    unmatched = F.col("short") - F.coalesce(F.lag("short").over(so_far), F.lit(0))
+    matched = short.withColumn("matched_units", F.col("returned_units") - unmatched).where("returned_units > 0")
+    return matched.select(*key, F.col("at").alias("returned_at"), "returned_units", "matched_units")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the line reports.
 # ---------------------------------------------------------------------------

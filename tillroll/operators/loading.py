@@ -38,6 +38,8 @@ from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 log = logging.getLogger(__name__)
 
 BATCH = "batch"
+# Ends the scope in the id of a batch that belongs to one.
+SCOPE_END = "/"
 # Watermark of a warehouse that holds no dated order.
 FLOOR_WATERMARK = dt.datetime(1900, 1, 1)
 
@@ -65,6 +67,11 @@ def high_water_mark(orders: DataFrame) -> DataFrame:
     return orders.agg(F.coalesce(F.max("invoice_date"), floor).alias("watermark"))
 
 
+def scoped_batch(scope: str, batch: Column | str) -> Column:
+    """The id of a batch within its scope; ids of one scope sort as its batches do."""
+    return F.concat(F.col(scope), F.lit(SCOPE_END), batch)
+
+
 def _stored_keys(df: DataFrame, *key: str) -> DataFrame:
     """Distinct stored keys; a key with a null part matches nothing, so it is left out."""
     cond = None
@@ -149,16 +156,16 @@ def _too_long(column: str, limit: int) -> Column:
     return F.length(column) > limit
 
 
-def _availability(new_rows: DataFrame, stored: DataFrame, key: str, cascade: bool) -> DataFrame:
-    """Per parent key: whether it is stored, and the first batch from which a new row provides it.
+def _with_parent(events: DataFrame, new_rows: DataFrame, stored: DataFrame, key: str, prefix: str, cascade: bool, scope: list[str]) -> DataFrame:
+    """The events with whether their parent is stored, and the first batch from which a new row provides it.
 
     With ``cascade`` a new parent only counts once it is valid (it will be
     inserted); otherwise any new parent row counts.
     """
     ready_when = F.col("inserted") if cascade else F.lit(True)
-    new = new_rows.groupBy(key).agg(F.min(F.when(ready_when, F.col(BATCH))).alias("ready")).withColumn("stored", F.lit(False))
-    old = _stored_keys(stored, key).select(key, F.lit(None).cast("string").alias("ready"), F.lit(True).alias("stored"))
-    return new.unionByName(old).groupBy(key).agg(F.min("ready").alias("ready"), F.max("stored").alias("stored"))
+    ready = new_rows.groupBy(*scope, key).agg(F.min(F.when(ready_when, F.col(BATCH))).alias(f"{prefix}_ready"))
+    held = _stored_keys(stored, key).withColumn(f"{prefix}_stored", F.lit(True))
+    return events.join(ready, [*scope, key], "left").join(held, key, "left")
 
 
 def _available(prefix: str) -> Column:
@@ -182,13 +189,13 @@ def _first_valid(events: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _plan_customers(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _plan_customers(batch: DataFrame, stored: DataFrame, scope: list[str]) -> DataFrame:
     events = batch.join(_stored_keys(stored, "customer_id"), "customer_id", "left_anti")
     events = events.withColumn("rules", _rules((COUNTRY_TOO_LONG, _too_long("country", 100))))
-    return _first_valid(events, ["customer_id"])
+    return _first_valid(events, [*scope, "customer_id"])
 
 
-def _plan_products(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _plan_products(batch: DataFrame, stored: DataFrame, scope: list[str]) -> DataFrame:
     events = batch.join(_stored_keys(stored, "stock_code"), "stock_code", "left_anti")
     events = events.withColumn(
         "rules",
@@ -197,11 +204,7 @@ def _plan_products(batch: DataFrame, stored: DataFrame) -> DataFrame:
             (DESCRIPTION_TOO_LONG, _too_long("description", 255)),
         ),
     )
-    return _first_valid(events, ["stock_code"])
-
-
-def _prefixed(df: DataFrame, key: str, prefix: str) -> DataFrame:
-    return df.select(key, F.col("ready").alias(f"{prefix}_ready"), F.col("stored").alias(f"{prefix}_stored"))
+    return _first_valid(events, [*scope, "stock_code"])
 
 
 def _watermark_frame(spark: SparkSession, marks: dict[str, dt.datetime]) -> DataFrame:
@@ -210,13 +213,12 @@ def _watermark_frame(spark: SparkSession, marks: dict[str, dt.datetime]) -> Data
 
 
 def _running_marks(batches: list[str], start: dt.datetime, inserted_max: dict[str, dt.datetime]) -> dict[str, dt.datetime]:
-    """Watermark before each batch: the start mark raised by the latest order inserted by earlier batches."""
-    marks, current = {}, start
+    """Watermark before each batch: the start mark raised by the latest order inserted by earlier batches of its scope."""
+    marks, current = {}, {}
     for b in batches:
-        marks[b] = current
-        m = inserted_max.get(b)
-        if m is not None and m > current:
-            current = m
+        scope = b.rpartition(SCOPE_END)[0]
+        marks[b] = current.get(scope, start)
+        current[scope] = max(marks[b], inserted_max.get(b) or start)
     return marks
 
 
@@ -224,16 +226,18 @@ def _plan_orders(
     spark: SparkSession,
     batch: DataFrame,
     stored: DataFrame,
-    customers_avail: DataFrame,
+    new_customers: DataFrame,
+    stored_customers: DataFrame,
     batches: list[str],
+    cascade: bool,
     past_watermark: bool,
+    scope: list[str],
 ) -> tuple[DataFrame, DataFrame]:
     start = dt.datetime.min if past_watermark else high_water_mark(stored).first()["watermark"]
     stored_inv = _stored_keys(stored, "invoice_no").withColumn("in_target", F.lit(True))
     cust_ok = F.col("customer_id").isNull() | _available("c")
     events = (
-        batch.join(stored_inv, "invoice_no", "left")
-        .join(_prefixed(customers_avail, "customer_id", "c"), "customer_id", "left")
+        _with_parent(batch.join(stored_inv, "invoice_no", "left"), new_customers, stored_customers, "customer_id", "c", cascade, scope)
         .withColumn("in_target", F.coalesce("in_target", F.lit(False)))
         .withColumn("cust_ok", cust_ok)
         .withColumn("len_ok", ~F.coalesce(_too_long("invoice_no", 50), F.lit(False)))
@@ -246,7 +250,7 @@ def _plan_orders(
         cand = events.join(_watermark_frame(spark, marks), BATCH).where(
             F.col("valid_other") & (F.col("invoice_date") > F.col("watermark"))
         )
-        return cand.groupBy("invoice_no").agg(
+        return cand.groupBy(*scope, "invoice_no").agg(
             F.min(BATCH).alias("ins_batch"), F.min_by("invoice_date", F.col(BATCH)).alias("ins_date")
         )
 
@@ -264,7 +268,7 @@ def _plan_orders(
     planned = (
         events.join(_watermark_frame(spark, marks), BATCH)
         .where(F.col("invoice_date") > F.col("watermark"))
-        .join(ins.select("invoice_no", "ins_batch"), "invoice_no", "left")
+        .join(ins.drop("ins_date"), [*scope, "invoice_no"], "left")
         .withColumn(
             "rules",
             _rules(
@@ -275,15 +279,13 @@ def _plan_orders(
         )
         .withColumn("inserted", F.coalesce(F.col("ins_batch") == F.col(BATCH), F.lit(False)))
     )
-    return planned.select(BATCH, *SPECS_BY_NAME["orders"].columns, "inserted", "rules"), events
+    return planned.select(*scope, BATCH, *SPECS_BY_NAME["orders"].columns, "inserted", "rules"), events
 
 
-def _plan_items(batch: DataFrame, stored: DataFrame, orders_avail: DataFrame, products_avail: DataFrame) -> DataFrame:
-    events = (
-        batch.join(_stored_keys(stored, "invoice_no", "stock_code"), ["invoice_no", "stock_code"], "left_anti")
-        .join(_prefixed(orders_avail, "invoice_no", "o"), "invoice_no", "left")
-        .join(_prefixed(products_avail, "stock_code", "p"), "stock_code", "left")
-    )
+def _plan_items(batch: DataFrame, target: WarehouseTables, orders: DataFrame, products: DataFrame, cascade: bool, scope: list[str]) -> DataFrame:
+    events = without_stored_keys(batch, target.order_items, "invoice_no", "stock_code")
+    events = _with_parent(events, orders, target.orders, "invoice_no", "o", cascade, scope)
+    events = _with_parent(events, products, target.products, "stock_code", "p", cascade, scope)
     events = events.withColumn(
         "rules",
         _rules(
@@ -292,7 +294,7 @@ def _plan_items(batch: DataFrame, stored: DataFrame, orders_avail: DataFrame, pr
             (KEY_TOO_LONG, _too_long("invoice_no", 50) | _too_long("stock_code", 50)),
         ),
     ).drop("o_ready", "o_stored", "p_ready", "p_stored")
-    return _first_valid(events, ["invoice_no", "stock_code"])
+    return _first_valid(events, [*scope, "invoice_no", "stock_code"])
 
 
 def plan_load(
@@ -303,6 +305,7 @@ def plan_load(
     cascade: bool = True,
     materialize=None,
     past_watermark: bool = False,
+    scope: str | None = None,
 ) -> LoadPlan:
     """Decide the new rows of every batch and whether each is inserted or set aside.
 
@@ -316,20 +319,24 @@ def plan_load(
     example as a written table) before the tables that depend on it use it,
     so no part of the plan is computed twice. With ``past_watermark`` the first
     batch takes orders whatever their date.
+
+    With ``scope``, a column of ``batch``, the batches of each of its values are
+    loaded into a warehouse of their own that starts as ``target``: no scope's
+    rows or watermark affect another's. Batch ids are then made by ``scoped_batch``.
     """
+    by = [scope] if scope else []
 
     def shape(df: DataFrame, name: str) -> DataFrame:
-        out = df.select(BATCH, *SPECS_BY_NAME[name].columns, "inserted", "rules")
+        out = df.select(*by, BATCH, *SPECS_BY_NAME[name].columns, "inserted", "rules")
         return materialize(name, out) if materialize else out
 
-    customers = shape(_plan_customers(batch.customers, target.customers), "customers")
-    products = shape(_plan_products(batch.products, target.products), "products")
-    cust_avail = _availability(customers, target.customers, "customer_id", cascade)
-    orders_plan, order_events = _plan_orders(spark, batch.orders, target.orders, cust_avail, batches, past_watermark)
+    customers = shape(_plan_customers(batch.customers, target.customers, by), "customers")
+    products = shape(_plan_products(batch.products, target.products, by), "products")
+    orders_plan, order_events = _plan_orders(
+        spark, batch.orders, target.orders, customers, target.customers, batches, cascade, past_watermark, by
+    )
     orders = shape(orders_plan, "orders")
-    prod_avail = _availability(products, target.products, "stock_code", cascade)
-    orders_avail = _availability(orders, target.orders, "invoice_no", cascade)
-    items = shape(_plan_items(batch.order_items, target.order_items, orders_avail, prod_avail), "order_items")
+    items = shape(_plan_items(batch.order_items, target, orders, products, cascade, by), "order_items")
     return LoadPlan(customers, products, orders, items, (order_events,))
 
 

@@ -23,7 +23,7 @@ from tillroll.operators import (
     quality,
     reports,
 )
-from tillroll.plans import load_job, transform_job, upkeep_job
+from tillroll.plans import after_load, load_job, transform_job, upkeep_job
 from tillroll.session import scratch_dir
 from tillroll.sources.tables import (
     INVOICE_LINES,
@@ -288,6 +288,11 @@ def product_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_reports.product_returns(cleaning.annotate_lines(read_invoice_lines(spark, tables_dir)))
 
 
+def match_returns_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units that the customer's earlier purchases explain."""
+    return line_reports.match_returns_to_purchases(cleaning.annotate_lines(read_invoice_lines(spark, tables_dir)), _wh(spark, tables_dir))
+
+
 # --- incremental loading -------------------------------------------------------
 
 
@@ -397,11 +402,40 @@ def backfill_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_job.backfill_late_orders(spark, store, batch, _wh(spark, tables_dir).orders, f"{work}/backfill")
 
 
-def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows that the daily loads set aside, by arrival day, table and rule."""
+def _after_daily_loads(spark: SparkSession, tables_dir: str) -> tuple[ParquetWarehouse, str]:
+    """The warehouse that the daily loads of all extracts leave."""
     store, work = _fresh_warehouse(spark, tables_dir, "daily-load")
     load_job.load_extracts_in_order(spark, store, read_invoice_lines(spark, tables_dir), work, f"{work}/progress")
-    return load_job.quarantine_summary(spark, store)
+    return store, work
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the daily loads set aside, by arrival day, table and rule."""
+    return load_job.quarantine_summary(spark, _after_daily_loads(spark, tables_dir)[0])
+
+
+def retry_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the daily loads: the rows set aside that fit by now are loaded."""
+    store, work = _after_daily_loads(spark, tables_dir)
+    return after_load.retry_quarantined_rows(spark, store, load_job.read_quarantine(spark, store), f"{work}/retry")
+
+
+def reconcile_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the daily loads: what the warehouse lacks of the extracts."""
+    store, _ = _after_daily_loads(spark, tables_dir)
+    return after_load.reconcile_warehouse(store.tables(), _model_once(spark, tables_dir))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue as reported after each month of daily loads, and its changes."""
+    store, _ = _after_daily_loads(spark, tables_dir)
+    return after_load.revenue_restatements(store, load_job.arrival_days(read_invoice_lines(spark, tables_dir)))
+
+
+def load_extracts_by_till_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily loads of each till group on its own, with late-line and quarantine rates."""
+    lines = read_table(spark, tables_dir, "till_lines")
+    return load_job.load_by_till_group(spark, _wh(spark, tables_dir), lines, scratch_dir(spark, "till-groups"))
 
 
 # --- upkeep --------------------------------------------------------------------

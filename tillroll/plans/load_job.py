@@ -16,11 +16,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import file_day
+from tillroll.functions import file_day, till_group
 from tillroll.operators import loading
 from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.operators.loading import BATCH
@@ -371,6 +372,61 @@ def load_extracts_in_order(
     )
 
 
+def load_by_till_group(spark: SparkSession, stored: WarehouseTables, raw: DataFrame, work_dir: str) -> DataFrame:
+    """Replay the daily loads of each till group on its own, all groups in one job.
+
+    Each group's days are loaded in order into a warehouse that starts as ``stored``
+    and that no other group touches. The rows added to it are in
+    ``<work_dir>/added/<table>``, those set aside in ``<work_dir>/quarantine``, both with
+    their till group. The watermarks, one per extract file, pass through Spark's driver.
+
+    Returns one row per till group in ``raw``: its clean lines, those sold before
+    their file arrived, inserted and set-aside rows, and both rates (null for no rows).
+    """
+    group = till_group("src_file").alias("till_group")
+    lines = write_and_read(lines_by_arrival_day(raw).select("*", group), f"{work_dir}/lines")
+    late = F.to_date("invoice_date") < F.to_date(BATCH, "yyyyMMdd")
+    arrived = lines.groupBy("till_group").agg(F.count("*").alias("lines"), F.count_if(late).alias("late_lines"))
+
+    dated = lines.where(F.col(BATCH).isNotNull()).withColumn(BATCH, loading.scoped_batch("till_group", BATCH))
+    batches = sorted(r[0] for r in dated.select(BATCH).distinct().collect())
+    modelled = model_lines_once(dated, by=["till_group", BATCH], folder=f"{work_dir}/modelled")
+    plan = loading.plan_load(spark, modelled, stored, batches, materialize=plan_writer(work_dir), scope="till_group")
+    of_batch = F.substring_index(BATCH, loading.SCOPE_END, -1)
+    for name, df in plan.by_name().items():
+        added = df.where("inserted").select("till_group", of_batch.alias("batch_day"), *SPECS_BY_NAME[name].columns)
+        added.write.partitionBy("till_group").parquet(f"{work_dir}/added/{name}")
+    till = F.substring(BATCH, F.lit(1), F.length(BATCH) - F.length(of_batch) - 1).alias("till_group")
+    aside = loading.quarantine_rows(plan).select(till, F.to_date(of_batch, "yyyyMMdd").alias("batch_day"), "table_name", "rule", "rules", "row_key", "row")
+    aside.write.parquet(f"{work_dir}/{QUARANTINE}")
+    sums = [F.sum(c).alias(c) for c in ("inserted_rows", "quarantined_rows")]
+    loaded = loading.batch_counts(plan).groupBy(till).agg(*sums)
+    plan.release()
+
+    out = raw.select(group).distinct().join(arrived, "till_group", "left").join(loaded, "till_group", "left").na.fill(0)
+    rate = lambda part, whole: F.try_divide(F.col(part).cast("double"), whole.cast("double"))
+    judged = F.col("inserted_rows") + F.col("quarantined_rows")
+    return out.select(
+        "till_group", "lines", "late_lines", rate("late_lines", F.col("lines")).alias("late_rate"),
+        "inserted_rows", "quarantined_rows", rate("quarantined_rows", judged).alias("quarantine_rate"),
+    )
+
+
+def read_with_load_month(store: ParquetWarehouse, name: str) -> DataFrame:
+    """The table's rows with the ``load_month`` (``yyyyMM``) whose daily loads added them; empty for older rows.
+
+    Compaction merges the segments that tell months apart, so a compacted table is refused.
+    """
+    folders = store.data_folders(name)
+    if any("/seg=" not in f for f in folders):
+        raise ValueError(f"{name} was compacted: its rows no longer show when they were loaded")
+    month = F.regexp_extract(F.col("_metadata.file_path"), r"/seg=[^/]*-(\d{6})-from-\d{8}/", 1)
+    parts = [store.read_folders(name, folders).select("*", month.alias("load_month"))] if folders else []
+    if store.base is not None:
+        parts.append(store.base.by_name()[name].withColumn("load_month", F.lit("")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for loading one modelled batch into the
 # landed warehouse tables; the tests compare the load jobs with it.
