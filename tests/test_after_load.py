@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
 
-from tillroll.operators import line_reports, reports
+from tillroll.operators import line_reports, loading, reports
 from tillroll.operators.cleaning import annotate_lines, clean_invoice_lines
 from tillroll.plans import after_load, load_job
 from tillroll.session import scratch_dir
 from tillroll.sources.tables import read_invoice_lines, read_landed_warehouse, read_table
 from tillroll.sources.warehouse import ParquetWarehouse
-from tillroll.specs import SPECS_BY_NAME
+from tillroll.specs import SPECS_BY_NAME, WAREHOUSE_SPECS, WarehouseTables
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
@@ -89,6 +90,30 @@ def test_retry_releases_what_fits_once(spark, replayed):
     assert {r[0]: tuple(r[1:]) for r in again.collect()} == {n: (0, remaining) for n, (_, remaining) in first.items()}
 
 
+def test_retry_takes_the_earliest_row_that_fits(spark):
+    """Made-up rows: a customer who fits by now, an old order of theirs, and its lines delivered on two days."""
+    held = ([], [("P", None, None)], [("S", None, dt.datetime(2023, 5, 1))], [("S", "P", 1)])
+    stored = WarehouseTables(*[spark.createDataFrame(rows, spec.schema) for rows, spec in zip(held, WAREHOUSE_SPECS, strict=True)])
+    aside = [
+        ("20230103", "customers", '{"customer_id":1,"country":"Spain"}'),
+        ("20230102", "customers", '{"customer_id":1,"country":"%s"}' % ("x" * 101)),
+        ("20230101", "orders", '{"invoice_no":"A","customer_id":1,"invoice_date":"2023-01-01T09:30:00.000"}'),
+        ("20230101", "orders", '{"invoice_no":"B","customer_id":2,"invoice_date":"2023-01-01T09:30:00.000"}'),
+        ("20230102", "order_items", '{"invoice_no":"A","stock_code":"P","quantity":5}'),
+        ("20230101", "order_items", '{"invoice_no":"A","stock_code":"P","quantity":3}'),
+        ("20230101", "order_items", '{"invoice_no":"B","stock_code":"P","quantity":1}'),
+        ("20230101", "order_items", '{"invoice_no":"S","stock_code":"P","quantity":9}'),
+    ]
+    work = scratch_dir(spark, "test-retry-rows")
+    store = ParquetWarehouse(spark, f"{work}/warehouse", stored)
+    quarantine = spark.createDataFrame([(day, table, "rule", ["rule"], "key", row) for day, table, row in aside], loading.QUARANTINE_DDL)
+    report = {r[0]: tuple(r[1:]) for r in after_load.retry_quarantined_rows(spark, store, quarantine, work).collect()}
+    assert report == {"customers": (1, 1), "products": (0, 0), "orders": (1, 1), "order_items": (1, 3)}
+    assert list(map(tuple, store.read("customers").collect())) == [(1, "Spain")]
+    assert ("A", 1, dt.datetime(2023, 1, 1, 9, 30)) in set(map(tuple, store.read("orders").collect()))
+    assert sorted(map(tuple, store.read("order_items").collect())) == [("A", "P", 3), ("S", "P", 1)]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_each_till_group_loads_as_if_alone(spark, request, folder):
     folder = request.getfixturevalue(folder)
