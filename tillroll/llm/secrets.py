@@ -1,9 +1,8 @@
-"""Secrets in documents: the triggers of all rules found in one pass over the bytes by one automaton.
+"""Secrets in documents: all rules matched in one pass over the bytes by one automaton.
 
-Each rule has a trigger, a pattern that is part of everything it matches, and a
-full pattern. The triggers of all rules form one minimal automaton, whose
-transition table is followed byte by byte. Where a trigger ends, the rule's own
-pattern finds the exact span, starting after its previous one.
+The rules' patterns form one minimal automaton, whose transition table is
+followed byte by byte. It tells where each rule's matches could end first and
+where they do end; from there, the rule's pattern read backwards finds the start.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.automata import compile_rules
+from tillroll.llm.automata import Automaton, compile_backwards, compile_rules
 from tillroll.llm.common import map_batches, read_documents
 
 _ASSIGNED = r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?"""
@@ -28,26 +27,40 @@ _KEY_LINES = rf"(?:(?:{_BREAK}(?:{_BASE64}|[A-Za-z-]+:\x20[\x20-\x5b\x5d-\x7e]*)
 
 
 class Rule(NamedTuple):
-    """``value`` is the group of ``pattern`` that needs at least ``min_length`` characters."""
+    """A pattern that ends in a run of one kind of characters, and the least length of that run."""
 
     kind: str
-    trigger: str
     pattern: str
-    value: int = 0
-    min_length: int = 0
+    min_run: int = 0
 
 
 # The first three are counted per document.
 RULES = [
-    Rule("assign", _ASSIGNED + r"[A-Za-z0-9+/_.=-]", _ASSIGNED + r"([A-Za-z0-9+/_.=-]+)", 2, 12),
-    Rule("access", r"AKIA[A-Z0-9]", r"AKIA[A-Z0-9]+", 0, 18),
-    Rule("hex", r"[0-9a-f]{16}", r"[0-9a-f]+", 0, 16),
-    Rule("private_key", r"PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_LINES),
-    Rule("github", r"gh[oprsu]_[A-Za-z0-9]", r"gh[oprsu]_[A-Za-z0-9]+", 0, 24),
-    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
-    Rule("web_token", r"\.eyJ[A-Za-z0-9_-]", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("assign", _ASSIGNED + r"[A-Za-z0-9+/_.=-]+", 12),
+    Rule("access", r"AKIA[A-Z0-9]+", 14),
+    Rule("hex", r"[0-9a-f]{16}[0-9a-f]*"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 20),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 10),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 ]
 COUNTED = ["assign", "access", "hex"]
+# What belongs to a match beyond its pattern.
+_CONTINUED = {"private_key": re.compile(_KEY_LINES.encode())}
+
+
+def _start(backwards: Automaton, data: bytes, last: int, after: int) -> int:
+    """The leftmost start, not before ``after``, of a match whose last byte is at ``last``."""
+    table, ends = backwards
+    state, start = 0, last
+    for position in range(last, after - 1, -1):
+        following = table[state][data[position]]
+        if ends[following]:
+            start = position
+        elif following == state and len(set(table[state])) == 1:
+            break
+        state = following
+    return start
 
 
 class SecretScanner:
@@ -55,34 +68,38 @@ class SecretScanner:
 
     def __init__(self, rules: list[Rule] = RULES):
         self.rules = rules
-        self._patterns = [re.compile(rule.pattern.encode()) for rule in rules]
-        self.table, self.ends = compile_rules([rule.trigger for rule in rules])
-        self._matched = {state for state, numbers in enumerate(self.ends) if numbers}
+        self.automaton = compile_rules([rule.pattern for rule in rules])
+        self._backwards = [compile_backwards(rule.pattern) for rule in rules]
 
     def scan(self, data: bytes) -> list[tuple[int, int, int]]:
         """(start, rule number, end) of every secret, in order; leftmost and not overlapping within a rule."""
-        table, ends, matched, state = self.table, self.ends, self._matched, 0
-        after, found = [0] * len(self.rules), []
+        table, ends = self.automaton
+        state, before = 0, ends[0]
+        first, after, found = [0] * len(self.rules), [0] * len(self.rules), []
+
+        def close(number: int, end: int) -> None:
+            rule = self.rules[number]
+            if end - first[number] >= rule.min_run:
+                start = _start(self._backwards[number], data, first[number], after[number])
+                more = _CONTINUED[rule.kind].match(data, end) if rule.kind in _CONTINUED else None
+                found.append((start, number, more.end() if more else end))
+            after[number] = end
+
         for position, byte in enumerate(data):
             state = table[state][byte]
-            if state in matched:
-                for number in ends[state]:
-                    if position >= after[number]:
-                        after[number] = self._confirm(data, number, after[number], position, found)
+            now = ends[state]
+            if now is not before:
+                for number in before:
+                    if number not in now:
+                        close(number, position)
+                for number in now:
+                    if number not in before:
+                        first[number] = position
+                before = now
+        for number in before:
+            close(number, len(data))
         return sorted(found)
 
-    def _confirm(self, data: bytes, number: int, begin: int, position: int, found: list) -> int:
-        """Add the matches of a rule up to the one that holds ``position``; returns where its next may begin."""
-        rule = self.rules[number]
-        while begin <= position:
-            match = self._patterns[number].search(data, begin)
-            if match is None:
-                return len(data)
-            begin = match.end()
-            if begin - match.start(rule.value) >= rule.min_length:
-                found.append((match.start(), number, begin))
-        return begin
-
 
 _scanners: list[SecretScanner] = []
 
