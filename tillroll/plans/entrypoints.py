@@ -448,6 +448,19 @@ def compact_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep_job.compact_warehouse(spark, store)
 
 
+def correct_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the daily loads: units stored twice because a file was delivered twice, taken back out."""
+    store, work = _after_daily_loads(spark, tables_dir)
+    return upkeep_job.correct_redelivered_files(spark, store, read_invoice_lines(spark, tables_dir), f"{work}/correction")
+
+
+def merge_split_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the quarantining load: products stored under several spellings of one code, merged."""
+    store, work = _copied_warehouse(spark, tables_dir, "merge-products")
+    load_job.quarantine_load(spark, store, _model_once(spark, tables_dir), f"{work}/load")
+    return upkeep_job.merge_split_products(store, f"{work}/merge")
+
+
 def repair_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored rows that keep all keys, references and lengths, in a new warehouse; the rest set aside."""
     work = scratch_dir(spark, "repair")

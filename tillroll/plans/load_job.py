@@ -105,7 +105,7 @@ def _stage(plan: loading.LoadPlan, stage_dir: str, many_batches: bool) -> None:
     """Write inserted rows per table and set-aside rows, partitioned by commit group."""
     for name, df in plan.by_name().items():
         rows = df.where(F.col("inserted")).select(BATCH, *SPECS_BY_NAME[name].columns)
-        rows = _by_group(rows, many_batches, *SPECS_BY_NAME[name].key).drop(BATCH)
+        rows = _by_group(rows, many_batches, *SPECS_BY_NAME[name].key)
         rows.write.mode("overwrite").partitionBy(GROUP).parquet(f"{stage_dir}/{name}")
     q = _by_group(loading.quarantine_rows(plan), many_batches, "table_name", "row_key")
     q.write.mode("overwrite").partitionBy(GROUP).parquet(f"{stage_dir}/{QUARANTINE}")
@@ -413,15 +413,10 @@ def load_by_till_group(spark: SparkSession, stored: WarehouseTables, raw: DataFr
 
 
 def read_with_load_month(store: ParquetWarehouse, name: str) -> DataFrame:
-    """The table's rows with the ``load_month`` (``yyyyMM``) whose daily loads added them; empty for older rows.
-
-    Compaction merges the segments that tell months apart, so a compacted table is refused.
-    """
-    folders = store.data_folders(name)
-    if any("/seg=" not in f for f in folders):
-        raise ValueError(f"{name} was compacted: its rows no longer show when they were loaded")
-    month = F.regexp_extract(F.col("_metadata.file_path"), r"/seg=[^/]*-(\d{6})-from-\d{8}/", 1)
-    parts = [store.read_folders(name, folders).select("*", month.alias("load_month"))] if folders else []
+    """The table's rows with the ``load_month`` (``yyyyMM``) whose daily loads added them; empty for older rows."""
+    month = F.coalesce(F.substring(BATCH, 1, 6), F.lit("")).alias("load_month")
+    folders, columns = store.data_folders(name), SPECS_BY_NAME[name].columns
+    parts = [store.read_folders(name, folders, with_batch=True).select(*columns, month)] if folders else []
     if store.base is not None:
         parts.append(store.base.by_name()[name].withColumn("load_month", F.lit("")))
     return reduce(DataFrame.unionByName, parts)
@@ -432,7 +427,7 @@ def read_with_load_month(store: ParquetWarehouse, name: str) -> DataFrame:
 # landed warehouse tables; the tests compare the load jobs with it.
 # ---------------------------------------------------------------------------
 
-_VALID_NEW_ROWS_SQL = f"""
+VALID_NEW_ROWS_SQL = f"""
 {loading.LOAD_BATCH_CTES_SQL},
 vc AS (SELECT * FROM nc WHERE country IS NULL OR length(country) <= 100),
 vp AS (SELECT * FROM np WHERE length(stock_code) <= 50 AND (description IS NULL OR length(description) <= 255)),
@@ -451,7 +446,7 @@ vi AS (SELECT * FROM ni
 """
 
 WAREHOUSE_LOAD_QUARANTINE_SQL = f"""
-{_VALID_NEW_ROWS_SQL}
+{VALID_NEW_ROWS_SQL}
 SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM vc) AS inserted_rows,
        (SELECT COUNT(*) FROM nc) - (SELECT COUNT(*) FROM vc) AS quarantined_rows
 UNION ALL SELECT 'products', (SELECT COUNT(*) FROM vp), (SELECT COUNT(*) FROM np) - (SELECT COUNT(*) FROM vp)
@@ -488,7 +483,7 @@ SELECT s.table_name, s.n + q.inserted_rows AS row_count FROM stored s JOIN q USI
 """
 
 REVENUE_BY_COUNTRY_AFTER_LOAD_SQL = f"""
-{_VALID_NEW_ROWS_SQL},
+{VALID_NEW_ROWS_SQL},
 ac AS (SELECT customer_id, country FROM wh_customers UNION ALL SELECT customer_id, country FROM vc),
 ap AS (SELECT stock_code, unit_price FROM wh_products UNION ALL SELECT stock_code, unit_price FROM vp),
 ao AS (SELECT invoice_no, customer_id FROM wh_orders UNION ALL SELECT invoice_no, customer_id FROM vo),

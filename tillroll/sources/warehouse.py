@@ -5,10 +5,13 @@ to a hidden staging folder first and published by renaming that folder to a
 new segment, so readers never see half an append. Segments are never changed,
 so stored rows never change either.
 
-Compaction writes the rows of all segments into one folder of larger files.
-Readers go by the newest record in ``<table>/_compactions``: it names that
-folder and the segments that it replaces, so they see either the old files or
-the new ones. Until the record is there, a compaction has no effect.
+Compaction and corrections write the rows of some folders anew, into one folder.
+Readers go by the newest record in ``<table>/_compactions``: it names the new
+folders and those that they replace, so readers see either the old files or
+the new ones. Until the record is there, a rewrite has no effect.
+
+Rows that a batch load added keep its id in a column beside the table's own,
+which only readers that ask for it see.
 
 A warehouse may also stand on given tables, which come before its segments and
 are only read: a load into it copies nothing.
@@ -23,6 +26,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.loading import BATCH
 from tillroll.sources import files
 from tillroll.specs import SPECS_BY_NAME, WAREHOUSE_SPECS, WarehouseTables
 
@@ -69,22 +73,23 @@ class ParquetWarehouse:
     # --- reading ---------------------------------------------------------------
 
     def _compaction(self, name: str) -> dict:
-        """The newest compaction record: the packed folder and all segments replaced so far."""
+        """The newest record: the rewritten folders in use and all folders replaced so far."""
         records = files.list_names(self.spark, f"{self.table_dir(name)}/{_RECORDS}")
         if not records:
-            return {"number": 0, "packed": None, "replaced": []}
+            return {"number": 0, "packed": [], "replaced": []}
         return json.loads(files.read_text(self.spark, f"{self.table_dir(name)}/{_RECORDS}/{records[-1]}"))
 
     def data_folders(self, name: str) -> list[str]:
         """The folders that hold the table's rows now, without those of ``base``."""
         record = self._compaction(name)
         segments = [n for n in files.list_names(self.spark, self.table_dir(name)) if n.startswith("seg=")]
-        current = [record["packed"]] if record["packed"] else []
-        current += [n for n in segments if n not in record["replaced"]]
+        current = record["packed"] + [n for n in segments if n not in record["replaced"]]
         return [f"{self.table_dir(name)}/{n}" for n in current]
 
-    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(SPECS_BY_NAME[name].schema).parquet(*folders)
+    def read_folders(self, name: str, folders: list[str], with_batch: bool = False) -> DataFrame:
+        """Their rows; ``with_batch`` adds the id of the batch that each came with, if any."""
+        schema = SPECS_BY_NAME[name].schema
+        return self.spark.read.schema(schema.add(BATCH, "string") if with_batch else schema).parquet(*folders)
 
     def read(self, name: str) -> DataFrame:
         folders = self.data_folders(name)
@@ -131,7 +136,7 @@ class ParquetWarehouse:
         for name, df in tables.by_name().items():
             self.append(name, df, segment)
 
-    # --- compacting ------------------------------------------------------------
+    # --- rewriting -------------------------------------------------------------
 
     def compact(self, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Rewrite the table's folders as one with files of about ``target_bytes``.
@@ -139,20 +144,30 @@ class ParquetWarehouse:
         Returns the replaced folders, which no reader opens any more. Segments
         appended meanwhile stay as they are.
         """
-        folders, record = self.data_folders(name), self._compaction(name)
+        folders = self.data_folders(name)
         if len(folders) < 2:
             return []
         n_files = math.ceil(sum(files.size(self.spark, f) for f in folders) / target_bytes)
+        self.replace(name, folders, self.read_folders(name, folders, with_batch=True).coalesce(max(1, n_files)))
+        return folders
+
+    def replace(self, name: str, folders: list[str], rows: DataFrame) -> None:
+        """Let ``rows`` take the place of those in ``folders``, in one step.
+
+        Fails, and changes nothing, if one of the folders was replaced meanwhile.
+        """
         packed = f"packed={uuid.uuid4().hex}"
-        self.read_folders(name, folders).coalesce(max(1, n_files)).write.parquet(f"{self.table_dir(name)}/{packed}")
+        rows.write.parquet(f"{self.table_dir(name)}/{packed}")
         self._made.add(f"{self.table_dir(name)}/{packed}")
-        number = record["number"] + 1
-        replaced = sorted({*record["replaced"], *(f.rsplit("/", 1)[-1] for f in folders)})
+        record, current = self._compaction(name), self.data_folders(name)
+        if not set(folders) <= set(current):
+            raise RuntimeError(f"{name} was rewritten by another job")
+        number, gone = record["number"] + 1, {f.rsplit("/", 1)[-1] for f in folders}
+        in_use = [n for n in record["packed"] if n not in gone] + [packed]
         written = f"{self.table_dir(name)}/_staging/{packed}.json"
-        files.write_text(self.spark, written, json.dumps({"number": number, "packed": packed, "replaced": replaced}))
-        # The rename is the moment at which readers change over; it fails if another compaction came first.
+        files.write_text(self.spark, written, json.dumps({"number": number, "packed": in_use, "replaced": sorted({*record["replaced"], *gone})}))
+        # The rename is the moment at which readers change over; it fails if another rewrite came first.
         files.rename(self.spark, written, f"{self.table_dir(name)}/{_RECORDS}/{number:08d}.json")
-        return folders
 
     def remove_replaced(self, folders: list[str]) -> None:
         """Delete replaced folders that this object wrote; older ones are left for the storage's own clean-up."""
