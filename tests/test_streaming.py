@@ -83,6 +83,20 @@ def test_streams_survive_a_restart(spark, landing):
     assert months == {1: 1, 2: 2}
 
 
+def test_monthly_count_keeps_one_first_sale_per_invoice(spark, tmp_path):
+    """Each micro-batch writes its invoices' earliest times, from an aggregation that Spark runs without Python."""
+    schema = spark.createDataFrame([], COLS).schema
+    for index in range(3):
+        _land(spark, f"{tmp_path}/in", index)
+    stream = read_folder_stream(spark, f"{tmp_path}/in/*", schema)
+    jobs.stream_monthly_order_count(stream, f"{tmp_path}/out", f"{tmp_path}/ck")
+    written = spark.read.parquet(f"{tmp_path}/out").select("invoice_no", "invoice_date").collect()
+    assert {(r.invoice_no, f"{r.invoice_date:%d.%m. %H:%M}") for r in written} == {
+        ("A", "30.01. 16:00"), ("B", "03.02. 09:00"), ("D", "04.02. 08:00")
+    }
+    assert len(written) == 3
+
+
 def test_days_spread_over_micro_batches_load_as_in_the_daily_replay(spark):
     """Two files of one day come in separate micro-batches, the second one after a restart."""
     line = lambda invoice, file, customer="7": (invoice, "P1", "PEN", "1", f"{file[8:10]}/2/2023 10:00", "1.00", customer, "Spain", file, 2)
