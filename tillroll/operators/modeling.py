@@ -74,55 +74,33 @@ def model_sales(lines: DataFrame, by: Sequence[str] = ()) -> WarehouseTables:
     )
 
 
-# Columns of a line that each table needs; the rest of its copy of the line stays empty.
-_TABLE_COLUMNS = {
-    "customers": ("customer_id", "country", "line"),
-    "products": ("stock_code", "description", "unit_price", "line"),
-    "orders": ("invoice_no", "first_customer", "invoice_date", "line"),
-    "order_items": ("invoice_no", "stock_code", "quantity"),
-}
+def sale_heads(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the lines of a sale have in common, once, with its first and last line number.
 
-
-def model_in_one_pass(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All four tables from one aggregation, tagged by ``table_name``.
-
-    The lines are read and cleaned once. Each gives one copy per table that
-    carries only what this table needs, and Spark combines the copies on the
-    map side before the single shuffle.
+    Customers and orders depend on nothing else of a line. Only numbers are
+    aggregated here, which takes Spark no sort.
     """
-    held = lines.withColumns({"first_customer": F.col("customer_id"), "line": line_order()})
-    columns = list(dict.fromkeys(c for needed in _TABLE_COLUMNS.values() for c in needed))
-    copies = [
-        value
-        for name, needed in _TABLE_COLUMNS.items()
-        for value in (F.lit(name), *[F.col(c) if c in needed else F.lit(None).cast(held.schema[c].dataType) for c in columns])
-    ]
-    copied = held.select(*by, F.stack(F.lit(len(_TABLE_COLUMNS)), *copies).alias("table_name", *columns))
-    return copied.groupBy(*by, "table_name", "customer_id", "stock_code", "invoice_no").agg(
-        F.max_by("country", F.when(F.col("country").isNotNull(), F.col("line"))).alias("country"),
-        F.max_by("description", F.when(F.col("description").isNotNull(), F.col("line"))).alias("description"),
-        F.max_by("unit_price", "line").alias("unit_price"),
-        F.min_by("first_customer", "line").alias("first_customer"),
-        F.min("invoice_date").alias("invoice_date"),
-        F.sum("quantity").alias("quantity"),
+    return lines.groupBy(*by, "invoice_no", "customer_id", "country", "invoice_date", "src_file").agg(
+        F.min("src_line").alias("first_line"), F.max("src_line").alias("last_line")
     )
 
 
-def split_tables(all_tables: DataFrame, by: Sequence[str] = ()) -> WarehouseTables:
-    """The four tables out of ``model_in_one_pass``; rows without a stock code make no product or item."""
-
-    def part(name: str) -> DataFrame:
-        return all_tables.where(F.col("table_name") == name)
+def model_by_parts(lines: DataFrame, heads: DataFrame, parts: int, by: Sequence[str] = ()) -> WarehouseTables:
+    """The same tables as ``model_sales``, from lines and their ``sale_heads``.
 
+    Lines are dealt over ``parts`` tasks before they are grouped, so that no
+    task has to hold all lines that one task of a scan reads, which may be many
+    million in compressed files. A hot stock code is still reduced in each part
+    first.
+    """
+    coded = lines.where(F.col("stock_code").isNotNull())
+    dealt = coded.select(*by, "stock_code", "description", "unit_price", *LINE_ORDER).repartition(parts, "src_file", "src_line")
+    items = coded.select(*by, "invoice_no", "stock_code", "quantity").repartition(parts, *by, "invoice_no", "stock_code")
     return WarehouseTables(
-        part("customers").select(*by, "customer_id", "country"),
-        part("products")
-        .where(F.col("stock_code").isNotNull())
-        .select(*by, "stock_code", F.nullif("description", F.lit("")).alias("description"), "unit_price"),
-        part("orders").select(*by, "invoice_no", F.col("first_customer").alias("customer_id"), "invoice_date"),
-        part("order_items")
-        .where(F.col("stock_code").isNotNull())
-        .select(*by, "invoice_no", "stock_code", F.col("quantity").cast("int").alias("quantity")),
+        build_customers(heads.withColumnRenamed("last_line", "src_line"), by),
+        build_products(dealt, by),
+        build_orders(heads.withColumnRenamed("first_line", "src_line"), by),
+        build_order_items(items, by),
     )
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from functools import reduce
 
@@ -25,7 +26,7 @@ from tillroll.functions import file_day, till_group
 from tillroll.operators import loading
 from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.operators.loading import BATCH
-from tillroll.operators.modeling import model_in_one_pass, split_tables
+from tillroll.operators.modeling import model_by_parts, sale_heads
 from tillroll.sources import files
 from tillroll.session import scratch_dir
 from tillroll.sources.staged_csv import read_staged_tables
@@ -54,20 +55,35 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Lines that one task groups while modelling.
+LINES_PER_TASK = 250_000
+
+
 def model_lines_once(lines: DataFrame, by=(), folder: str | None = None) -> WarehouseTables:
     """Model clean lines into the four tables, reading and cleaning the extract only once.
 
-    One aggregation builds all four tables; the result is written once, to
-    ``folder`` or else to a new one in the shared scratch area, which cuts the
-    lineage for the many jobs that read the tables afterwards. Nothing is
-    cached, so the extract may be far larger than the cluster's memory.
+    The clean lines are written first, so that each table reads only its own
+    columns of them; the tables are written too, to ``folder`` or else to a new
+    one in the shared scratch area, which cuts the lineage for the many jobs that
+    read them afterwards. Nothing is cached, so the extract may be far larger
+    than the cluster's memory.
     """
     spark = lines.sparkSession
     folder = folder or scratch_dir(spark, "modelled")
-    modelled = model_in_one_pass(lines, by=by)
-    modelled.write.mode("overwrite").partitionBy("table_name").parquet(folder)
-    # Given its schema, the result can be read even if no line survived cleaning.
-    return split_tables(spark.read.schema(modelled.schema).parquet(folder), by=by)
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        # Given its schema, the result can be read even if it has no row.
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    lines = written("lines", lines)
+    heads = written("heads", sale_heads(lines, by))
+    parts = math.ceil(lines.count() / LINES_PER_TASK) or 1
+    tables = model_by_parts(lines, heads, parts, by).by_name()
+    modelled = WarehouseTables(*[written(name, df) for name, df in tables.items()])
+    for name in ("lines", "heads"):
+        files.delete_own(spark, f"{folder}/{name}")
+    return modelled
 
 
 def plan_writer(folder: str):
