@@ -364,7 +364,8 @@ def lines_by_arrival_day(raw: DataFrame) -> DataFrame:
 def arrival_days(raw: DataFrame) -> list[str]:
     """Arrival days named by the extract files, ascending (one entry per day)."""
     day = F.date_format(file_day("src_file"), "yyyyMMdd")
-    return [r[0] for r in raw.select(day.alias("d")).where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
+    # Filters or distinct days in the same query would make Spark parse the name of every line instead of every file.
+    return sorted({r[0] for r in raw.select("src_file").distinct().select(day).collect()} - {None})
 
 
 def load_extracts_in_order(
