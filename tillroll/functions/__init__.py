@@ -1,6 +1,6 @@
 """Scalar column expressions used across the jobs."""
 
-from tillroll.functions.dates import file_day, month_start, till_group
+from tillroll.functions.dates import file_day, file_day_text, month_start, till_group
 from tillroll.functions.parsing import (
     UNICODE_WHITESPACE,
     missing_to_null,
@@ -14,6 +14,7 @@ from tillroll.functions.parsing import (
 __all__ = [
     "UNICODE_WHITESPACE",
     "file_day",
+    "file_day_text",
     "missing_to_null",
     "month_start",
     "parse_customer_id",
