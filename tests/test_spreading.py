@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.functions import file_day_text
 from tillroll.operators import loading, spreading
+from tillroll.operators.cleaning import annotate_lines
 from tillroll.plans import load_job
 from tillroll.specs import WAREHOUSE_SPECS, WarehouseTables
 
@@ -31,6 +33,13 @@ def items(spark):
     return spark.range(40).selectExpr("concat('A', id % 8) AS invoice_no", "concat('P', id) AS stock_code", "1 AS quantity")
 
 
+def test_filters_on_the_reason_do_not_parse_lines_again(spark):
+    names = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    raw = spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
+    kept = annotate_lines(raw.repartition(2)).where(F.col("StockCode").isNotNull() & F.col("reason").isNull()).select("_quantity")
+    assert "try_cast" not in "".join(line for line in _optimized(kept).splitlines() if "Filter" in line)
+
+
 def test_day_in_the_name_of_an_extract_file(spark):
     names = ["pos00_20220701.csv", "20240229.csv", "a_20230229.csv", "a_00000101.csv", "a_2022011T.csv", "a_2022011 .csv", "0220701.csv", "a_20220701.txt", None]
     found = spark.createDataFrame([(n,) for n in names], "f string").select(file_day_text("f"))

@@ -85,9 +85,9 @@ def annotate_lines(raw: DataFrame) -> DataFrame:
     invoice_date = parse_day_first_timestamp("InvoiceDate")
     quantity = parse_whole_number("Quantity")
     unit_price = parse_price("UnitPrice")
-    # The partition id is nondeterministic; because the filters below refer
-    # to it, Catalyst cannot push them beneath this projection, so every value
-    # is parsed once here instead of once in the filter and again after it.
+    # The partition id is nondeterministic; because the reason refers to it,
+    # Catalyst cannot push a filter on the reason beneath this projection, so
+    # every value is parsed once here instead of again for each part of a filter.
     typed = df.select(
         "*",
         customer_id.alias("_customer_id"),
@@ -108,12 +108,11 @@ def annotate_lines(raw: DataFrame) -> DataFrame:
             F.lit(BAD_QUANTITY_OR_PRICE),
         )
     )
-    return typed.withColumn("reason", reason)
+    return typed.withColumn("reason", F.when(F.col("_partition") >= 0, reason))
 
 
 def _kept(annotated: DataFrame, rejected: bool) -> DataFrame:
-    reason = F.col("reason").isNotNull() if rejected else F.col("reason").isNull()
-    return annotated.where(reason & (F.col("_partition") >= 0))
+    return annotated.where(F.col("reason").isNotNull() if rejected else F.col("reason").isNull())
 
 
 def clean_invoice_lines(raw: DataFrame) -> DataFrame:
