@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import file_day_text
 from tillroll.operators import loading, spreading
 from tillroll.operators.cleaning import annotate_lines
-from tillroll.plans import load_job
+from tillroll.plans import load_job, upkeep_job
 from tillroll.specs import WAREHOUSE_SPECS, WarehouseTables
 
 
@@ -54,3 +54,9 @@ def test_order_lines_are_planned_in_tasks_of_bounded_size(spark, items, small_ta
     assert _dealt(plan.order_items) == {4}
     assert {tuple(r.rules) for r in plan.order_items.collect()} == {(loading.ITEM_ORDER_MISSING, loading.ITEM_PRODUCT_MISSING)}
     plan.release()
+
+
+def test_changed_rows_count_repeats(spark, items):
+    twice = items.unionAll(items.where("stock_code = 'P3'"))
+    assert upkeep_job.changed_rows(items, items) == 0
+    assert upkeep_job.changed_rows(twice, items) == 1
