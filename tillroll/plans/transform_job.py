@@ -11,6 +11,7 @@ from tillroll.operators import profiling, quality
 from tillroll.operators.profiling import PROFILE_MODELLED_TABLES_SQL
 from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.plans.load_job import model_lines_once
+from tillroll.plans.upkeep_job import changed_rows
 from tillroll.session import scratch_dir
 from tillroll.sources import files
 from tillroll.sources.raw_csv import read_raw_csv
@@ -68,8 +69,7 @@ def staged_round_trip(spark: SparkSession, tables: WarehouseTables, staging_dir:
     rows = []
     for name, before, after in zip(TABLE_NAMES, tables, back):
         written = after.count()
-        mismatched = before.exceptAll(after).unionAll(after.exceptAll(before)).count()
-        rows.append((name, written, mismatched))
+        rows.append((name, written, changed_rows(before, after)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, mismatched_rows bigint")
 
 
