@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions import file_day_text
-from tillroll.operators import loading, spreading
+from tillroll.operators import loading, quality, spreading
 from tillroll.operators.cleaning import annotate_lines
+from tillroll.operators.upkeep import judge_stored_rows
 from tillroll.plans import load_job, upkeep_job
-from tillroll.specs import WAREHOUSE_SPECS, WarehouseTables
+from tillroll.specs import ORDER_ITEMS, ORDERS, WAREHOUSE_SPECS, WarehouseTables
 
 
 def _optimized(df) -> str:
@@ -56,6 +57,16 @@ def test_order_lines_are_planned_in_tasks_of_bounded_size(spark, items, small_ta
     plan.release()
 
 
+def test_stored_rows_are_judged_and_counted_in_tasks_of_bounded_size(spark, items, small_tasks):
+    orders = spark.createDataFrame([("A1", None, None)], ORDERS.schema)
+    products = spark.createDataFrame([("P1", None, None)], "stock_code string, description string, unit_price decimal(10,2)")
+    judged = judge_stored_rows(ORDER_ITEMS, items, {"orders": orders, "products": products})
+    assert _dealt(judged) == {4}
+    assert judged.where("reason = 'fit'").count() == 1
+    repeated = quality.repeated_key_rows(items.unionAll(items.limit(3)), ORDER_ITEMS.key)
+    assert _dealt(repeated) == {5} and repeated.first()[0] == 6
+
+
 def test_changed_rows_count_repeats(spark, items):
     twice = items.unionAll(items.where("stock_code = 'P3'"))
     assert upkeep_job.changed_rows(items, items) == 0

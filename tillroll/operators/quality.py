@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.modeling import MODELLED_TABLES_SQL
+from tillroll.operators.spreading import parts_for
 from tillroll.specs import SPECS_BY_NAME, TABLE_NAMES, WarehouseTables
 
 
@@ -31,8 +32,11 @@ def null_key_rows(df: DataFrame, key) -> DataFrame:
 
 
 def repeated_key_rows(df: DataFrame, key) -> DataFrame:
-    """One-row count of rows whose key occurs more than once."""
-    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1)
+    """One-row count of rows whose key occurs more than once; ``df`` is a stored table.
+
+    Hardly any key repeats, so keys are dealt over tasks of bounded size before they are grouped.
+    """
+    groups = df.select(*key).repartition(parts_for(df), *key).groupBy(*key).agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") > 1)
     return groups.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("violations"))
 
 
