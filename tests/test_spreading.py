@@ -57,6 +57,21 @@ def test_order_lines_are_planned_in_tasks_of_bounded_size(spark, items, small_ta
     plan.release()
 
 
+def test_order_lines_of_one_batch_are_planned_without_sorting_them_by_invoice(spark, items):
+    empty = WarehouseTables(*[spark.createDataFrame([], spec.schema) for spec in WAREHOUSE_SPECS])
+    orders = spark.createDataFrame([("A1", None, None), ("A2", None, None)], ORDERS.schema)
+    products = items.selectExpr("stock_code", "'tin' AS description", "CAST(1 AS decimal(10,2)) AS unit_price")
+    stored = empty._replace(orders=orders, products=products, order_items=items.where("stock_code = 'P1'"))
+    written = lambda name, df: df if name == "order_items" else spark.createDataFrame(df.collect(), df.schema)
+    plan = loading.plan_load(spark, load_job.with_batch(empty._replace(order_items=items)), stored, ["0"], materialize=written)
+    assert "Sort [invoice_no" not in plan.order_items._jdf.queryExecution().executedPlan().toString()
+    assert {(r.inserted, tuple(r.rules)): r["count"] for r in plan.order_items.groupBy("inserted", "rules").count().collect()} == {
+        (True, ()): 9,
+        (False, (loading.ITEM_ORDER_MISSING,)): 30,
+    }
+    plan.release()
+
+
 def test_stored_rows_are_judged_and_counted_in_tasks_of_bounded_size(spark, items, small_tasks):
     orders = spark.createDataFrame([("A1", None, None)], ORDERS.schema)
     products = spark.createDataFrame([("P1", None, None)], "stock_code string, description string, unit_price decimal(10,2)")

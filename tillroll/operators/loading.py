@@ -22,6 +22,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -153,8 +154,10 @@ class LoadPlan:
 
 def _rules(*checks: tuple[str, Column]) -> Column:
     """Names of the failing checks, in order; empty when the row is valid."""
-    flagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
-    return F.filter(flagged, lambda x: x.isNotNull())
+    fails = [F.coalesce(cond, F.lit(False)) for _, cond in checks]
+    flagged = F.array(*[F.when(fail, F.lit(name)) for fail, (name, _) in zip(fails, checks)])
+    # Most rows break no rule; only the others need their list of names filtered.
+    return F.when(reduce(Column.__or__, fails), F.filter(flagged, lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
 
 
 def _too_long(column: str, limit: int) -> Column:
@@ -287,24 +290,43 @@ def _plan_orders(
     return planned.select(*scope, BATCH, *SPECS_BY_NAME["orders"].columns, "inserted", "rules"), events
 
 
-def _plan_items(batch: DataFrame, target: WarehouseTables, orders: DataFrame, products: DataFrame, cascade: bool, scope: list[str], single: bool) -> DataFrame:
+def _item_rules(order_there: Column, product_there: Column) -> Column:
+    too_long = _too_long("invoice_no", 50) | _too_long("stock_code", 50)
+    return _rules((ITEM_ORDER_MISSING, ~order_there), (ITEM_PRODUCT_MISSING, ~product_there), (KEY_TOO_LONG, too_long))
+
+
+def _plan_items_of_one_batch(batch: DataFrame, target: WarehouseTables, orders: DataFrame, products: DataFrame, cascade: bool, batch_id: str) -> DataFrame:
+    """The new order lines of a single batch, which has one row per key.
+
+    New and stored lines of an invoice meet in one task of bounded size, where grouping
+    them by key finds those not stored yet: one shuffle and no sort.
+    """
+    parts, key = parts_for(batch, target.order_items), ["invoice_no", "stock_code"]
+    deal = lambda rows: rows.repartition(parts, "invoice_no")
+
+    def parents(new: DataFrame, stored: DataFrame, column: str, there: str) -> DataFrame:
+        ready = new.where("inserted") if cascade else new
+        return stored.select(column).unionAll(ready.select(column)).dropna().withColumn(there, F.lit(True))
+
+    held = target.order_items.select(*key, F.lit(None).cast("int").alias("quantity"), F.lit(True).alias("_held")).dropna(subset=key)
+    rows = deal(batch.select(*key, "quantity", F.lit(False).alias("_held")).unionAll(held))
+    events = rows.groupBy(*key).agg(F.max("quantity").alias("quantity"), F.bool_or("_held").alias("_held")).where("NOT _held")
+    # A task holds the few order numbers that it looks up, so order lines aren't sorted for it.
+    known = deal(parents(orders, target.orders, "invoice_no", "_order")).distinct().hint("shuffle_hash")
+    events = events.join(known, "invoice_no", "left").join(parents(products, target.products, "stock_code", "_product").distinct(), "stock_code", "left")
+    rules = _item_rules(F.col("_order").isNotNull(), F.col("_product").isNotNull())
+    # Rows with one key break the same rules, so no other row has a say in whether one is inserted.
+    return events.select(F.lit(batch_id).alias(BATCH), *key, "quantity", rules.alias("rules")).withColumn("inserted", F.size("rules") == 0)
+
+
+def _plan_items(batch: DataFrame, target: WarehouseTables, orders: DataFrame, products: DataFrame, cascade: bool, scope: list[str]) -> DataFrame:
     """The new order lines; all that concerns one invoice meets in one task, which has a bounded number of rows."""
     parts, key = parts_for(batch, target.order_items), ["invoice_no", "stock_code"]
     deal = lambda rows: rows.repartition(parts, "invoice_no")
     events = deal(batch).join(_stored_keys(target.order_items, *key, deal=deal), key, "left_anti")
     events = _with_parent(events, orders, target.orders, "invoice_no", "o", cascade, scope, deal)
     events = _with_parent(events, products, target.products, "stock_code", "p", cascade, scope)
-    events = events.withColumn(
-        "rules",
-        _rules(
-            (ITEM_ORDER_MISSING, ~_available("o")),
-            (ITEM_PRODUCT_MISSING, ~_available("p")),
-            (KEY_TOO_LONG, _too_long("invoice_no", 50) | _too_long("stock_code", 50)),
-        ),
-    ).drop("o_ready", "o_stored", "p_ready", "p_stored")
-    if single:
-        # Rows with one key break the same rules, so no other row has a say in whether one is inserted.
-        return events.withColumn("inserted", F.size("rules") == 0)
+    events = events.withColumn("rules", _item_rules(_available("o"), _available("p"))).drop("o_ready", "o_stored", "p_ready", "p_stored")
     return _first_valid(deal(events), [*scope, *key])
 
 
@@ -347,7 +369,11 @@ def plan_load(
         spark, batch.orders, target.orders, customers, target.customers, batches, cascade, past_watermark, by
     )
     orders = shape(orders_plan, "orders")
-    items = shape(_plan_items(batch.order_items, target, orders, products, cascade, by, len(batches) == 1), "order_items")
+    if len(batches) == 1 and not scope:
+        items = _plan_items_of_one_batch(batch.order_items, target, orders, products, cascade, batches[0])
+    else:
+        items = _plan_items(batch.order_items, target, orders, products, cascade, by)
+    items = shape(items, "order_items")
     return LoadPlan(customers, products, orders, items, (order_events,))
 
 
