@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import file_day_text
 from tillroll.operators import loading, quality, spreading
 from tillroll.operators.cleaning import annotate_lines
+from tillroll.operators.modeling import model_by_parts, sale_heads
 from tillroll.operators.upkeep import judge_stored_rows
 from tillroll.plans import load_job, upkeep_job
 from tillroll.specs import ORDER_ITEMS, ORDERS, WAREHOUSE_SPECS, WarehouseTables
@@ -72,6 +73,13 @@ def test_order_lines_of_one_batch_are_planned_without_sorting_them_by_invoice(sp
     plan.release()
 
 
+def test_heads_of_sales_are_grouped_in_tasks_of_bounded_size(spark):
+    names = "invoice_no string, stock_code string, description string, quantity int, invoice_date timestamp_ntz, unit_price decimal(10,2), customer_id bigint, country string, src_file string, src_line bigint"
+    lines = spark.createDataFrame([], names)
+    tables = model_by_parts(lines, sale_heads(lines).repartition(1), 7)
+    assert _dealt(tables.customers) == _dealt(tables.orders) == {7}
+
+
 def test_stored_rows_are_judged_and_counted_in_tasks_of_bounded_size(spark, items, small_tasks):
     orders = spark.createDataFrame([("A1", None, None)], ORDERS.schema)
     products = spark.createDataFrame([("P1", None, None)], "stock_code string, description string, unit_price decimal(10,2)")

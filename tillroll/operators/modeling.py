@@ -92,8 +92,9 @@ def model_by_parts(lines: DataFrame, heads: DataFrame, parts: int, by: Sequence[
     task has to hold all lines that one task of a scan reads, which may be many
     million in compressed files. A hot stock code is still reduced in each part
     first. The lines of an invoice stay together, so that later sums per invoice
-    find them in one task.
+    find them in one task, and so do its heads.
     """
+    heads = heads.repartition(parts, "invoice_no")
     coded = lines.where(F.col("stock_code").isNotNull())
     dealt = coded.select(*by, "stock_code", "description", "unit_price", *LINE_ORDER).repartition(parts, "src_file", "src_line")
     items = coded.select(*by, "invoice_no", "stock_code", "quantity").repartition(parts, *by, "invoice_no")
