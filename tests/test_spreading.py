@@ -11,7 +11,7 @@ from tillroll.functions import file_day_text
 from tillroll.operators import loading, quality, spreading
 from tillroll.operators.cleaning import annotate_lines
 from tillroll.operators.modeling import model_by_parts, sale_heads
-from tillroll.operators.upkeep import judge_stored_rows
+from tillroll.operators.upkeep import differences, fitting_now, judge_stored_rows, merge_order_lines, units_of_repeated_lines
 from tillroll.plans import load_job, upkeep_job
 from tillroll.specs import ORDER_ITEMS, ORDERS, WAREHOUSE_SPECS, WarehouseTables
 
@@ -94,3 +94,10 @@ def test_changed_rows_count_repeats(spark, items):
     twice = items.unionAll(items.where("stock_code = 'P3'"))
     assert upkeep_job.changed_rows(items, items) == 0
     assert upkeep_job.changed_rows(twice, items) == 1
+
+
+def test_units_of_repeated_lines_are_added_in_tasks_of_bounded_size(spark, items):
+    lines = items.selectExpr("'20240101' AS batch", "*", "'a_20240101.csv' AS src_file", "CAST(substr(stock_code, 2) AS bigint) AS src_line")
+    units = units_of_repeated_lines(lines.unionAll(lines.where("stock_code = 'P3'")), 7)
+    assert _dealt(units) == {7}
+    assert [tuple(r) for r in units.collect()] == [("20240101", "A3", "P3", 1)]
