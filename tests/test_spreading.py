@@ -101,3 +101,10 @@ def test_units_of_repeated_lines_are_added_in_tasks_of_bounded_size(spark, items
     units = units_of_repeated_lines(lines.unionAll(lines.where("stock_code = 'P3'")), 7)
     assert _dealt(units) == {7}
     assert [tuple(r) for r in units.collect()] == [("20240101", "A3", "P3", 1)]
+
+
+def test_missing_rows_are_looked_for_in_tasks_of_bounded_size(items, small_tasks):
+    stored = items.where("stock_code != 'P3'").selectExpr("invoice_no", "stock_code", "IF(stock_code = 'P4', 2, quantity) AS quantity")
+    found = differences(ORDER_ITEMS, items, stored.selectExpr("*").unionAll(stored.selectExpr("NULL", "stock_code", "quantity").limit(1)))
+    assert _dealt(found) == {8}
+    assert {tuple(r) for r in found.collect()} == {("A3", "P3", "missing"), ("A4", "P4", "quantity")}
