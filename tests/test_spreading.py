@@ -108,3 +108,10 @@ def test_missing_rows_are_looked_for_in_tasks_of_bounded_size(items, small_tasks
     found = differences(ORDER_ITEMS, items, stored.selectExpr("*").unionAll(stored.selectExpr("NULL", "stock_code", "quantity").limit(1)))
     assert _dealt(found) == {8}
     assert {tuple(r) for r in found.collect()} == {("A3", "P3", "missing"), ("A4", "P4", "quantity")}
+
+
+def test_order_lines_are_merged_in_tasks_of_bounded_size(spark, items, small_tasks):
+    spellings = spark.createDataFrame([("P1", "P9"), ("P9", "P9")], "stock_code string, kept string")
+    merged = merge_order_lines(items.withColumn("batch", F.lit("1")), spellings)
+    assert _dealt(merged) == {4}
+    assert merged.count() == 39 and merged.where("stock_code = 'P9'").first().quantity == 2
