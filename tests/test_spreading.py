@@ -115,3 +115,16 @@ def test_order_lines_are_merged_in_tasks_of_bounded_size(spark, items, small_tas
     merged = merge_order_lines(items.withColumn("batch", F.lit("1")), spellings)
     assert _dealt(merged) == {4}
     assert merged.count() == 39 and merged.where("stock_code = 'P9'").first().quantity == 2
+
+
+def test_rows_are_staged_in_tasks_of_bounded_size(items, small_tasks):
+    assert _dealt(load_job._by_group(items.withColumn("batch", F.lit("20240101")), True, 25, "stock_code")) == {3}
+
+
+def test_rows_are_joined_once_with_new_and_stored_parents(spark, items):
+    events = items.selectExpr("'2' AS batch", "stock_code")
+    new = spark.createDataFrame([("P1", "1", True), ("P2", "3", True), ("P3", "1", False)], "stock_code string, batch string, inserted boolean")
+    stored = spark.createDataFrame([("P2",), ("P4",), (None,)], "stock_code string")
+    found = loading._with_parent(events, new, stored, "stock_code", "p", True, [])
+    assert _optimized(found).count("Join LeftOuter") == 1
+    assert {r.stock_code for r in found.where(loading._available("p")).collect()} == {"P1", "P2", "P4"}

@@ -165,21 +165,25 @@ def _too_long(column: str, limit: int) -> Column:
 
 
 def _with_parent(events: DataFrame, new_rows: DataFrame, stored: DataFrame, key: str, prefix: str, cascade: bool, scope: list[str], deal: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """The events with whether their parent is stored, and the first batch from which a new row provides it.
+    """The events with the first batch from which their parent is there; for a stored parent it is empty text.
 
     With ``cascade`` a new parent only counts once it is valid (it will be
     inserted); otherwise any new parent row counts.
     """
-    ready_when = F.col("inserted") if cascade else F.lit(True)
-    ready = deal(new_rows).groupBy(*scope, key).agg(F.min(F.when(ready_when, F.col(BATCH))).alias(f"{prefix}_ready"))
-    held = _stored_keys(stored, key, deal=deal).withColumn(f"{prefix}_stored", F.lit(True))
-    return events.join(ready, [*scope, key], "left").join(held, key, "left")
+    ready = f"{prefix}_ready"
+    new = new_rows.select(*scope, key, F.when(F.col("inserted") if cascade else F.lit(True), F.col(BATCH)).alias(ready))
+    held = stored.select(key, F.lit("").alias(ready)).dropna()
+    first = lambda parents, *by: deal(parents).groupBy(*by, key).agg(F.min(ready).alias(ready))
+    if not scope:
+        return events.join(first(new.unionAll(held)), key, "left")
+    # Stored parents are there in every scope.
+    held = first(held).withColumnRenamed(ready, "_held")
+    return events.join(first(new, *scope), [*scope, key], "left").join(held, key, "left").withColumn(ready, F.coalesce("_held", ready)).drop("_held")
 
 
 def _available(prefix: str) -> Column:
-    return F.coalesce(F.col(f"{prefix}_stored"), F.lit(False)) | F.coalesce(
-        F.col(f"{prefix}_ready") <= F.col(BATCH), F.lit(False)
-    )
+    """Whether the parent is there when the batch is loaded; empty text sorts before every batch."""
+    return F.coalesce(F.col(f"{prefix}_ready") <= F.col(BATCH), F.lit(False))
 
 
 def _first_valid(events: DataFrame, key: list[str]) -> DataFrame:
@@ -250,7 +254,7 @@ def _plan_orders(
         .withColumn("cust_ok", cust_ok)
         .withColumn("len_ok", ~F.coalesce(_too_long("invoice_no", 50), F.lit(False)))
         .withColumn("valid_other", ~F.col("in_target") & F.col("cust_ok") & F.col("len_ok"))
-        .drop("c_ready", "c_stored")
+        .drop("c_ready")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
@@ -326,7 +330,7 @@ def _plan_items(batch: DataFrame, target: WarehouseTables, orders: DataFrame, pr
     events = deal(batch).join(_stored_keys(target.order_items, *key, deal=deal), key, "left_anti")
     events = _with_parent(events, orders, target.orders, "invoice_no", "o", cascade, scope, deal)
     events = _with_parent(events, products, target.products, "stock_code", "p", cascade, scope)
-    events = events.withColumn("rules", _item_rules(_available("o"), _available("p"))).drop("o_ready", "o_stored", "p_ready", "p_stored")
+    events = events.withColumn("rules", _item_rules(_available("o"), _available("p"))).drop("o_ready", "p_ready")
     return _first_valid(deal(events), [*scope, *key])
 
 

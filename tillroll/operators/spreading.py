@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 250_000
 
 
+def parts_for_rows(rows: int, per_task: int | None = None) -> int:
+    """Number of tasks for so many rows."""
+    return math.ceil(rows / (per_task or ROWS_PER_TASK)) or 1
+
+
 def parts_for(*tables: DataFrame, per_task: int | None = None) -> int:
     """Number of tasks for all rows of the tables, which are counted: give it stored tables."""
-    return math.ceil(sum(t.count() for t in tables) / (per_task or ROWS_PER_TASK)) or 1
+    return parts_for_rows(sum(t.count() for t in tables), per_task)

@@ -26,7 +26,7 @@ from tillroll.operators import loading
 from tillroll.operators.cleaning import clean_invoice_lines
 from tillroll.operators.loading import BATCH
 from tillroll.operators.modeling import model_by_parts, sale_heads
-from tillroll.operators.spreading import ROWS_PER_TASK, parts_for
+from tillroll.operators.spreading import ROWS_PER_TASK, parts_for, parts_for_rows
 from tillroll.sources import files
 from tillroll.session import scratch_dir
 from tillroll.sources.staged_csv import read_staged_tables
@@ -106,23 +106,25 @@ def _group_column():
     return F.when((F.length(b) == 8) & b.rlike("^[0-9]+$"), F.substring(b, 1, 6)).otherwise(b)
 
 
-def _by_group(df: DataFrame, many_batches: bool, *key: str) -> DataFrame:
-    """Spread rows for a write partitioned by commit group.
+def _by_group(df: DataFrame, many_batches: bool, rows: int, *key: str) -> DataFrame:
+    """Spread ``rows`` rows for a write partitioned by commit group.
 
     With many batches, range partitioning on (batch, key) keeps each group in
-    few files while a large group still spreads over many tasks.
+    few files while a large group still spreads over many tasks. The write sorts
+    the rows of a task, so their number is bounded.
     """
-    df = df.repartitionByRange(BATCH, *key) if many_batches else df
+    df = df.repartitionByRange(parts_for_rows(rows), BATCH, *key) if many_batches else df
     return df.withColumn(GROUP, _group_column())
 
 
-def _stage(plan: loading.LoadPlan, stage_dir: str, many_batches: bool) -> None:
+def _stage(plan: loading.LoadPlan, stage_dir: str, many_batches: bool, counts: dict[tuple[str, str], list[int]]) -> None:
     """Write inserted rows per table and set-aside rows, partitioned by commit group."""
     for name, df in plan.by_name().items():
         rows = df.where(F.col("inserted")).select(BATCH, *SPECS_BY_NAME[name].columns)
-        rows = _by_group(rows, many_batches, *SPECS_BY_NAME[name].key)
+        inserted = sum(n for (_, table), (n, _) in counts.items() if table == name)
+        rows = _by_group(rows, many_batches, inserted, *SPECS_BY_NAME[name].key)
         rows.write.mode("overwrite").partitionBy(GROUP).parquet(f"{stage_dir}/{name}")
-    q = _by_group(loading.quarantine_rows(plan), many_batches, "table_name", "row_key")
+    q = _by_group(loading.quarantine_rows(plan), many_batches, sum(aside for _, aside in counts.values()), "table_name", "row_key")
     q.write.mode("overwrite").partitionBy(GROUP).parquet(f"{stage_dir}/{QUARANTINE}")
 
 
@@ -248,8 +250,8 @@ def load_batches(
         pending = WarehouseTables(*[df.where(F.col(BATCH) >= F.lit(first)) for df in batch])
         stage_dir = f"{work_dir}/stage-{uuid.uuid4().hex[:8]}"
         plan = loading.plan_load(spark, pending, store.tables(), todo, cascade=True, materialize=plan_writer(stage_dir), past_watermark=past_watermark)
-        _stage(plan, stage_dir, len(todo) > 1)
         counts = _plan_counts(plan)
+        _stage(plan, stage_dir, len(todo) > 1, counts)
         plan.release()
         files.write_text(spark, f"{progress_dir}/{load_tag}-{first}{PLAN_SUFFIX}", _plan_record(stage_dir, load_tag, todo, counts))
         publish(spark, store, stage_dir, counts, todo, progress_dir, load_tag, tables)
@@ -339,7 +341,7 @@ def validated_load(spark: SparkSession, store, batch: WarehouseTables, work_dir:
     }
     total = sum(by_table.values())
     if total == 0:
-        _stage(plan, stage_dir, False)
+        _stage(plan, stage_dir, False, counts)
         tag = uuid.uuid4().hex[:8]
         publish(spark, store, stage_dir, counts, [SINGLE_BATCH], f"{work_dir}/progress-{tag}", tag)
     else:
