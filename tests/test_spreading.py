@@ -110,6 +110,14 @@ def test_missing_rows_are_looked_for_in_tasks_of_bounded_size(items, small_tasks
     assert {tuple(r) for r in found.collect()} == {("A3", "P3", "missing"), ("A4", "P4", "quantity")}
 
 
+def test_rows_set_aside_are_judged_in_tasks_of_bounded_size(spark, items, small_tasks):
+    orders = spark.createDataFrame([("A1", None, None)], ORDERS.schema)
+    tables = {"orders": orders, "products": items.select("stock_code"), "order_items": items.where("stock_code = 'P1'")}
+    judged = fitting_now(ORDER_ITEMS, items.withColumn("batch", F.lit("1")), tables)
+    assert _dealt(judged) == {5}
+    assert {r.stock_code for r in judged.where("fits").collect()} == {"P9", "P17", "P25", "P33"}
+
+
 def test_order_lines_are_merged_in_tasks_of_bounded_size(spark, items, small_tasks):
     spellings = spark.createDataFrame([("P1", "P9"), ("P9", "P9")], "stock_code string, kept string")
     merged = merge_order_lines(items.withColumn("batch", F.lit("1")), spellings)
